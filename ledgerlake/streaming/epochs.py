@@ -1,0 +1,55 @@
+"""Epoch tables: append-only folders of micro-batch outputs with commit records."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
+                .json(f"{root}/_commits"))
+    except AnalysisException:
+        return None
+
+
+def committed(spark: SparkSession, root: str, epoch: int) -> bool:
+    records = _records(spark, root)
+    return records is not None and records.where(F.col("epoch") == epoch).limit(1).count() > 0
+
+
+def commit_epoch(root: str, epoch: int, parts: dict[str, DataFrame]) -> None:
+    """Write each part of one epoch to a fresh folder, then one commit record."""
+    spark = next(iter(parts.values())).sparkSession
+    attempt = uuid.uuid4().hex
+    rows = []
+    for name, df in parts.items():
+        path = f"{root}/{name}/e{epoch:012d}-{attempt}"
+        df.write.mode("errorifexists").parquet(path)
+        rows.append((epoch, name, path))
+    (spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists")
+     .json(f"{root}/_commits/e{epoch:012d}-{attempt}"))
+
+
+def read_part(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+    """All committed epochs of one part (empty when none); one attempt per epoch."""
+    records = _records(spark, root)
+    paths = []
+    if records is not None:
+        chosen = (records.where(F.col("part") == part).groupBy("epoch")
+                  .agg(F.min("path").alias("path")).collect())
+        paths = [r["path"] for r in chosen]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
