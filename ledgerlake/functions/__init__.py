@@ -1,5 +1,4 @@
-"""Column expressions shared by the jobs. All run inside the JVM except
-``percent_text``, which formats already aggregated values."""
+"""Column expressions shared by the jobs; all run inside the JVM."""
 
 from ledgerlake.functions.attachments import attachment_state, data_uri, is_pdf
 from ledgerlake.functions.categories import category_clean, category_position, is_known_category

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.dates import date_label
 
@@ -22,29 +18,37 @@ def money_text(amount: Column) -> Column:
     return F.concat(F.lit("R$ "), F.translate(F.format_number(amount, 2), ",.", ".,"))
 
 
-def _percent_values(values: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None or pd.isna(v):
-            return None
-        rounded = Decimal(float(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-        if rounded == 0:
-            rounded = Decimal("0.00")
-        return f"{rounded}%"
-    return values.map(one)
-
+def _cents_half_away(x: Column) -> Column:
+    """``x`` (a non-negative double) times 100, rounded half away from zero on its
+    exact binary value, as a long.
 
-_percent_udf = F.pandas_udf(_percent_values, T.StringType())
+    ``p = x * 100`` is rounded once; Dekker's error-free product gives the exact
+    rounding error ``e`` of that multiplication (pure double arithmetic, no
+    fused multiply-add needed). Only when ``p`` lands exactly on ``k + 0.5`` does
+    the sign of ``e`` decide: above the tie, below it, or an exact tie (away
+    from zero)."""
+    p = x * F.lit(100.0)
+    c = x * F.lit(134217729.0)  # 2^27 + 1 splits x into two 26-bit halves
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(100.0) - p) + lo * F.lit(100.0)
+    k = F.floor(p)
+    frac = p - k
+    up = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
+    return (k + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
 def percent_text(pct: Column) -> Column:
     """``25.00%``: the exact binary value of a double rounded to two decimals,
     halves away from zero, '-' only when the rounded value is below zero.
 
-    Java's formatter rounds the shortest decimal form instead of the exact value,
-    so this one formatting step runs as an Arrow-batched pandas UDF. It is meant
-    for aggregated series (one value per ledger and month), not raw rows.
-    """
-    return _percent_udf(pct)
+    Formatting with ``%.2f`` would round the shortest decimal form of the double
+    instead (1.005 is really 1.00499..., so the right answer is ``1.00%``)."""
+    cents = _cents_half_away(F.abs(pct))
+    body = F.concat((cents / 100).cast("long").cast("string"), F.lit("."),
+                    F.lpad((cents % 100).cast("string"), 2, "0"), F.lit("%"))
+    sign = F.when((pct < 0) & (cents > 0), F.lit("-")).otherwise(F.lit(""))
+    return F.when(pct.isNotNull(), F.concat(sign, body))
 
 
 def expense_label(name: Column, amount: Column, date: Column, category: Column) -> Column:

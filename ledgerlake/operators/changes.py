@@ -33,8 +33,14 @@ _EDIT_FIELDS = ["name", "amount", "date", "category", "notes", "is_paid", "payme
 
 def submissions(inserts: DataFrame) -> DataFrame:
     """One row per (ledger_id, request_id): the delivery with the lowest batch_id,
-    then the earliest submitted_at. Retries and late copies count once."""
-    first = F.min(F.struct("batch_id", "submitted_at", *_SUBMISSION_PAYLOAD)).alias("_f")
+    then the earliest submitted_at. Retries and late copies count once.
+
+    Deliveries that tie on both but differ in content are resolved
+    deterministically: a delivery that passes validation first, then by the
+    remaining fields in column order (NULL first)."""
+    invalid = validation_error(F.col("name"), F.col("amount")).isNotNull()
+    first = F.min(F.struct("batch_id", "submitted_at", invalid.alias("_invalid"),
+                           *_SUBMISSION_PAYLOAD)).alias("_f")
     return (inserts.groupBy(*SUBMISSION).agg(first)
             .select(*SUBMISSION, *[F.col(f"_f.{c}").alias(c)
                                    for c in ["batch_id", "submitted_at", *_SUBMISSION_PAYLOAD]]))

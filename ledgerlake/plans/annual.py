@@ -69,3 +69,161 @@ def day_category_pivot(spark: SparkSession, base_dir: str, year: int = DEFAULT_Y
 
 def annual_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return annual.annual_report(read_expenses(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+MONTHLY_SERIES_SQL = """
+SELECT ledger_id, year(date)::INT AS year, month(date)::INT AS month,
+       COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date IS NOT NULL GROUP BY ledger_id, year(date), month(date)
+"""
+
+MONTHLY_CHANGES_SQL = f"""
+WITH m AS ({MONTHLY_SERIES_SQL}),
+l AS (SELECT *, lag(total) OVER (PARTITION BY ledger_id, year ORDER BY month) AS prev FROM m)
+SELECT ledger_id, year, month, total,
+       CASE WHEN prev IS NULL THEN 0.0
+            WHEN prev = 0 AND total = 0 THEN 0.0
+            WHEN prev = 0 THEN NULL
+            ELSE (total::DOUBLE / prev::DOUBLE - 1.0) * 100.0 END AS pct,
+       COALESCE(total - prev, 0)::DECIMAL(18,2) AS change
+FROM l
+"""
+
+YEAR_2024_MONTHLY_TOTALS_SQL = """
+SELECT ledger_id, month(date)::INT AS month, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date >= DATE '2024-01-01' AND date < DATE '2025-01-01'
+GROUP BY ledger_id, month(date)
+"""
+
+MONTHLY_AVERAGE_SQL = f"""
+WITH m AS ({MONTHLY_SERIES_SQL})
+SELECT ledger_id, year, COUNT(*)::INT AS months, SUM(total)::DOUBLE / COUNT(*) AS average
+FROM m GROUP BY ledger_id, year
+"""
+
+MONTHLY_PCT_CHANGE_SQL = f"SELECT ledger_id, year, month, total, pct FROM ({MONTHLY_CHANGES_SQL})"
+
+MONTHLY_VALUE_CHANGE_SQL = f"""
+SELECT ledger_id, year, month, change,
+       CASE WHEN change > 0 THEN 'increase' WHEN change < 0 THEN 'decrease' ELSE 'unchanged' END AS direction,
+       abs(change)::DECIMAL(18,2) AS size
+FROM ({MONTHLY_CHANGES_SQL})
+"""
+
+PERCENT_TEXT_SQL = f"""
+SELECT ledger_id, year, month,
+       CASE WHEN pct IS NULL THEN NULL
+            WHEN round(pct, 2) = 0 THEN '0.00%'
+            ELSE printf('%.2f', round(pct, 2)) || '%' END AS pct_text
+FROM ({MONTHLY_CHANGES_SQL})
+"""
+
+FORECAST_SQL = f"""
+WITH c AS ({MONTHLY_CHANGES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ledger_id, year ORDER BY month DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY ledger_id, year) AS n FROM c),
+g AS (SELECT ledger_id, year, MAX(n) AS n,
+             SUM(total) FILTER (WHERE rn <= 3) AS t3,
+             MAX(pct) FILTER (WHERE rn = 3) AS g_old, MAX(pct) FILTER (WHERE rn = 2) AS g_mid,
+             MAX(pct) FILTER (WHERE rn = 1) AS g_new,
+             COUNT(*) FILTER (WHERE rn <= 3 AND pct IS NULL) AS nulls
+      FROM r GROUP BY ledger_id, year)
+SELECT ledger_id, year,
+       CASE WHEN n < 3 OR nulls > 0 THEN NULL
+            ELSE (t3::DOUBLE / 3) * (1.0 + (((0.0 + g_old) + g_mid) + g_new) / 3 / 100.0) END AS forecast,
+       CASE WHEN n < 3 THEN 'insufficient_data' WHEN nulls > 0 THEN 'undefined_growth' ELSE 'ok' END AS status
+FROM g
+"""
+
+CATEGORY_YEAR_TOTALS_SQL = """
+SELECT ledger_id, year(date)::INT AS year, category, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date IS NOT NULL AND category IS NOT NULL
+GROUP BY ledger_id, year(date), category
+"""
+
+CATEGORY_YEAR_RANKS_SQL = f"""
+SELECT *, (row_number() OVER (PARTITION BY ledger_id, year ORDER BY total DESC, category ASC))::INT AS position
+FROM ({CATEGORY_YEAR_TOTALS_SQL})
+"""
+
+CATEGORY_YEAR_SHARE_SQL = f"""
+SELECT ledger_id, year, category, total,
+       CASE WHEN SUM(total) OVER (PARTITION BY ledger_id, year) = 0 THEN NULL
+            ELSE 100.0 * total::DOUBLE / (SUM(total) OVER (PARTITION BY ledger_id, year))::DOUBLE END AS share
+FROM ({CATEGORY_YEAR_TOTALS_SQL})
+"""
+
+TOP_CATEGORY_SQL = f"""
+SELECT ledger_id, year, category, total FROM ({CATEGORY_YEAR_RANKS_SQL}) WHERE position = 1
+"""
+
+NONRENT_CATEGORY_YEAR_TOTALS_SQL = """
+SELECT ledger_id, year(date)::INT AS year, category, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date IS NOT NULL AND category IS NOT NULL AND category <> 'Aluguel'
+GROUP BY ledger_id, year(date), category
+"""
+
+TOP_NONRENT_CATEGORY_SQL = f"""
+SELECT ledger_id, year, category, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY ledger_id, year ORDER BY total DESC, category ASC) AS rn
+  FROM ({NONRENT_CATEGORY_YEAR_TOTALS_SQL})) WHERE rn = 1
+"""
+
+SAVING_TIP_FLAGS_SQL = f"""
+SELECT ledger_id, year, category, category IN ('Energia', 'Água', 'Internet') AS has_tip
+FROM ({TOP_NONRENT_CATEGORY_SQL})
+"""
+
+NONRENT_DAY_SUMS_SQL = """
+SELECT ledger_id, date, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS day_sum
+FROM expenses WHERE date IS NOT NULL AND category IS NOT NULL AND category <> 'Aluguel'
+GROUP BY ledger_id, date
+"""
+
+DAILY_SPIKE_SQL = f"""
+WITH d AS ({NONRENT_DAY_SUMS_SQL}),
+y AS (SELECT ledger_id, year(date)::INT AS year, COUNT(*) AS days, SUM(day_sum) AS s, MAX(day_sum) AS peak
+      FROM d GROUP BY ledger_id, year(date))
+SELECT y.ledger_id, y.year, y.days::INT AS days, y.s::DOUBLE / y.days AS mean, y.peak::DECIMAL(18,2) AS peak,
+       (SELECT MIN(d.date) FROM d WHERE d.ledger_id = y.ledger_id AND year(d.date) = y.year
+          AND d.day_sum = y.peak) AS peak_date,
+       y.peak * y.days * 2 > y.s * 3 AS alert
+FROM y
+"""
+
+YEAR_2024_DAY_CATEGORY_SQL = """
+SELECT ledger_id, date, strftime(date, '%d/%m') AS day_label,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Água'), 0)::DECIMAL(18,2) AS agua,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Energia'), 0)::DECIMAL(18,2) AS energia,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Internet'), 0)::DECIMAL(18,2) AS internet,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Alimentação'), 0)::DECIMAL(18,2) AS alimentacao,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Transporte'), 0)::DECIMAL(18,2) AS transporte,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Saúde'), 0)::DECIMAL(18,2) AS saude,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Educação'), 0)::DECIMAL(18,2) AS educacao,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Lazer'), 0)::DECIMAL(18,2) AS lazer,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Roupas'), 0)::DECIMAL(18,2) AS roupas,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Trabalho'), 0)::DECIMAL(18,2) AS trabalho,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Viagem'), 0)::DECIMAL(18,2) AS viagem,
+  COALESCE(SUM(amount) FILTER (WHERE category = 'Outros'), 0)::DECIMAL(18,2) AS outros,
+  COALESCE(SUM(amount) FILTER (WHERE category NOT IN ('Água', 'Energia', 'Internet', 'Alimentação',
+    'Transporte', 'Saúde', 'Educação', 'Lazer', 'Roupas', 'Trabalho', 'Viagem', 'Outros')), 0)
+    ::DECIMAL(18,2) AS unlisted,
+  COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS day_total
+FROM expenses
+WHERE date >= DATE '2024-01-01' AND date < DATE '2025-01-01' AND category IS NOT NULL AND category <> 'Aluguel'
+GROUP BY ledger_id, date
+"""
+
+ANNUAL_REPORT_SQL = f"""
+WITH a AS ({MONTHLY_AVERAGE_SQL}), t AS ({TOP_CATEGORY_SQL}), n AS ({TOP_NONRENT_CATEGORY_SQL}),
+s AS ({DAILY_SPIKE_SQL}), f AS ({FORECAST_SQL})
+SELECT a.ledger_id, a.year, a.months, a.average AS monthly_average,
+       t.category AS top_category, t.total AS top_total, n.category AS top_nonrent, n.total AS nonrent_total,
+       CASE WHEN n.category IS NULL THEN NULL ELSE n.category IN ('Energia', 'Água', 'Internet') END AS tip,
+       s.mean AS spike_mean, s.peak AS spike_max, s.peak_date AS spike_date, s.alert AS spike_alert,
+       f.forecast, f.status AS forecast_status
+FROM a LEFT JOIN t USING (ledger_id, year) LEFT JOIN n USING (ledger_id, year)
+LEFT JOIN s USING (ledger_id, year) LEFT JOIN f USING (ledger_id, year)
+"""

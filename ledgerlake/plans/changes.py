@@ -104,3 +104,141 @@ def ledger_change_apply(spark: SparkSession, base_dir: str, warehouse: str | Non
 def ledger_write(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the stored ledger as a new version and return it read back."""
     return versions.commit_next(read_expenses(spark, base_dir), _root(spark, warehouse, "ledger"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+CATEGORY_TOKENS_SQL = "'(" + "|".join(S.CATEGORY_TOKENS) + ") '"
+
+# Ties on (batch_id, submitted_at): a valid delivery first, then the other fields, NULL first.
+DELIVERY_ORDER_SQL = """batch_id, submitted_at,
+    (name IS NULL OR name = '' OR amount IS NULL OR amount <= 0),
+    name NULLS FIRST, amount NULLS FIRST, date NULLS FIRST, category NULLS FIRST, notes NULLS FIRST,
+    attachment_name NULLS FIRST, attachment_type NULLS FIRST, attachment_data NULLS FIRST"""
+
+FIRST_DELIVERIES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ledger_id, request_id ORDER BY {DELIVERY_ORDER_SQL}) AS rn
+  FROM expense_inserts) WHERE rn = 1
+"""
+
+SUBMISSION_ERRORS_SQL = f"""
+SELECT ledger_id, request_id,
+       CASE WHEN name IS NULL OR name = '' THEN 'name_required'
+            WHEN amount IS NULL OR amount <= 0 THEN 'amount_not_positive' END AS error
+FROM ({FIRST_DELIVERIES_SQL})
+"""
+
+CLEANED_CATEGORIES_SQL = f"""
+SELECT DISTINCT category, regexp_replace(category, {CATEGORY_TOKENS_SQL}, '', 'g') AS cleaned
+FROM expense_inserts WHERE category IS NOT NULL
+"""
+
+SUBMITTED_DAYS_SQL = """
+SELECT DISTINCT date AS submitted_date, (date AT TIME ZONE 'UTC')::DATE AS day
+FROM expense_inserts WHERE date IS NOT NULL
+"""
+
+ACCEPTED_SUBMISSIONS_SQL = f"""
+SELECT substr(sha256(ledger_id::VARCHAR || ':' || request_id), 1, 24) AS id, ledger_id, name, amount,
+       (date AT TIME ZONE 'UTC')::DATE AS date,
+       regexp_replace(category, {CATEGORY_TOKENS_SQL}, '', 'g') AS category,
+       COALESCE(notes, '') AS notes, false AS is_paid, NULL::DATE AS payment_date,
+       attachment_name, attachment_type, attachment_data, request_id
+FROM ({FIRST_DELIVERIES_SQL})
+WHERE NOT (name IS NULL OR name = '') AND NOT (amount IS NULL OR amount <= 0)
+"""
+
+DISTINCT_EDITS_SQL = "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM expense_edits) WHERE rn = 1"
+
+CLASSIFIED_EDITS_SQL = f"""
+SELECT e.*,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM expenses x WHERE x.ledger_id = e.ledger_id AND x.id = e.id)
+         THEN 'unknown_expense'
+       WHEN e.amount IS NULL THEN 'null_amount'
+       WHEN e.amount < 0 THEN 'negative_amount' END AS reason
+FROM ({DISTINCT_EDITS_SQL}) e
+"""
+
+EDIT_REJECTS_SQL = f"SELECT seq, ledger_id, id, reason FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NOT NULL"
+
+WINNING_EDITS_SQL = f"""
+WITH acc AS (SELECT * FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NULL)
+SELECT ledger_id, id, COUNT(*)::BIGINT AS edits, MAX(seq) AS winning_seq,
+       MAX(seq) FILTER (WHERE attachment_data IS NOT NULL) AS attachment_seq
+FROM acc GROUP BY ledger_id, id
+"""
+
+EDITED_LEDGER_SQL = f"""
+WITH acc AS (SELECT * FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_id, id ORDER BY seq DESC) AS r FROM acc)
+      WHERE r = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_id, id ORDER BY seq DESC) AS r FROM acc
+                     WHERE attachment_data IS NOT NULL) WHERE r = 1)
+SELECT x.id, x.ledger_id,
+  CASE WHEN w.seq IS NULL THEN x.name ELSE w.name END AS name,
+  CASE WHEN w.seq IS NULL THEN x.amount ELSE w.amount END AS amount,
+  CASE WHEN w.seq IS NULL THEN x.date ELSE w.date END AS date,
+  CASE WHEN w.seq IS NULL THEN x.category ELSE regexp_replace(w.category, {CATEGORY_TOKENS_SQL}, '', 'g') END
+    AS category,
+  CASE WHEN w.seq IS NULL THEN x.notes ELSE w.notes END AS notes,
+  CASE WHEN w.seq IS NULL THEN x.is_paid ELSE w.is_paid END AS is_paid,
+  CASE WHEN w.seq IS NULL THEN x.payment_date WHEN w.is_paid THEN w.payment_date END AS payment_date,
+  CASE WHEN a.seq IS NULL THEN x.attachment_name ELSE a.attachment_name END AS attachment_name,
+  CASE WHEN a.seq IS NULL THEN x.attachment_type ELSE a.attachment_type END AS attachment_type,
+  CASE WHEN a.seq IS NULL THEN x.attachment_data ELSE a.attachment_data END AS attachment_data
+FROM expenses x
+LEFT JOIN w ON w.ledger_id = x.ledger_id AND w.id = x.id
+LEFT JOIN a ON a.ledger_id = x.ledger_id AND a.id = x.id
+"""
+
+EDIT_PAYMENT_STATUS_SQL = """
+SELECT DISTINCT seq, is_paid, CASE WHEN is_paid THEN payment_date END AS payment_date FROM expense_edits
+"""
+
+FIRST_EXPENSE_BY_NAME_SQL = """
+WITH n AS (SELECT DISTINCT ledger_id, name FROM expense_edits WHERE name IS NOT NULL),
+f AS (SELECT ledger_id, name, MIN(id) AS id FROM expenses WHERE name IS NOT NULL GROUP BY ledger_id, name)
+SELECT n.ledger_id, n.name, f.id, x.date, x.amount
+FROM n JOIN f ON f.ledger_id = n.ledger_id AND f.name = n.name
+JOIN expenses x ON x.ledger_id = f.ledger_id AND x.id = f.id
+"""
+
+LEDGER_AFTER_DELETES_SQL = """
+SELECT x.* FROM expenses x
+WHERE NOT EXISTS (SELECT 1 FROM expense_deletes d WHERE d.ledger_id = x.ledger_id AND d.id = x.id)
+"""
+
+DELETED_PER_LEDGER_SQL = """
+WITH m AS (SELECT x.ledger_id FROM expenses x
+           WHERE EXISTS (SELECT 1 FROM expense_deletes d WHERE d.ledger_id = x.ledger_id AND d.id = x.id))
+SELECT l.ledger_id, (SELECT COUNT(*) FROM m WHERE m.ledger_id = l.ledger_id)::BIGINT AS removed
+FROM (SELECT DISTINCT ledger_id FROM expense_deletes) l
+"""
+
+CHANGE_SUMMARY_SQL = f"""
+WITH acc AS (SELECT * FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_id, id ORDER BY seq DESC) AS r FROM acc)
+      WHERE r = 1),
+old AS (
+  SELECT x.ledger_id, w.seq IS NOT NULL AS edited,
+         EXISTS (SELECT 1 FROM expense_deletes d WHERE d.ledger_id = x.ledger_id AND d.id = x.id) AS deleted,
+         CASE WHEN w.seq IS NULL THEN x.amount ELSE w.amount END AS amount
+  FROM expenses x LEFT JOIN w ON w.ledger_id = x.ledger_id AND w.id = x.id),
+u AS (
+  SELECT ledger_id, 1 AS before, edited::INT AS edited, deleted::INT AS deleted, 0 AS inserted,
+         CASE WHEN NOT deleted THEN amount END AS amount FROM old
+  UNION ALL
+  SELECT ledger_id, 0, 0, 0, 1, amount FROM ({ACCEPTED_SUBMISSIONS_SQL}))
+SELECT ledger_id, SUM(before)::BIGINT AS rows_before, SUM(edited)::BIGINT AS edited,
+       SUM(deleted)::BIGINT AS deleted, SUM(inserted)::BIGINT AS inserted,
+       (SUM(before) - SUM(deleted) + SUM(inserted))::BIGINT AS rows_after,
+       COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS amount_after
+FROM u GROUP BY ledger_id
+"""
+
+LEDGER_WITH_PERIODS_SQL = """
+SELECT id, ledger_id, name, amount, date, category, notes, is_paid, payment_date,
+       attachment_name, attachment_type, attachment_data, year(date)::INT AS year, month(date)::INT AS month
+FROM expenses
+"""

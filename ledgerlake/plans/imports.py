@@ -26,3 +26,68 @@ def ledger_import_export(spark: SparkSession, base_dir: str, warehouse: str | No
     exports.quarantine(docs).write.mode("errorifexists").parquet(f"{root}/quarantine")
     exports.import_ledger(docs).write.mode("errorifexists").parquet(f"{root}/ledger")
     return spark.read.parquet(f"{root}/ledger")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+PARSED_LINES_SQL = """
+WITH l AS (SELECT *, json_valid(line) AS ok FROM expense_docs),
+v AS (
+  SELECT *, CASE WHEN ok THEN json_type(line) = 'OBJECT'
+                 AND COALESCE(json_type(json_extract(line, '$._id."$oid"')) = 'VARCHAR', false)
+            ELSE false END AS valid
+  FROM l),
+f AS (
+  SELECT *,
+    CASE WHEN valid THEN json_extract(line, '$.amount') END AS a,
+    CASE WHEN valid THEN json_extract(line, '$.date') END AS d,
+    CASE WHEN valid THEN json_extract(line, '$.payment_date') END AS pd
+  FROM v),
+p AS (
+  SELECT *,
+    CASE WHEN json_type(a) IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN TRY_CAST(a::VARCHAR AS DECIMAL(18,2))
+         WHEN json_type(a) = 'VARCHAR' THEN TRY_CAST(replace(a ->> '$', ',', '.') AS DECIMAL(18,2)) END AS amount,
+    CASE WHEN json_type(d) = 'OBJECT' THEN TRY_CAST(left(d ->> '$."$date"', 10) AS DATE)
+         WHEN json_type(d) = 'VARCHAR' THEN COALESCE(try_strptime(d ->> '$', '%Y-%m-%d')::DATE,
+                                                     try_strptime(d ->> '$', '%d/%m/%Y')::DATE) END AS date,
+    CASE WHEN json_type(pd) = 'OBJECT' THEN TRY_CAST(left(pd ->> '$."$date"', 10) AS DATE)
+         WHEN json_type(pd) = 'VARCHAR' THEN COALESCE(try_strptime(pd ->> '$', '%Y-%m-%d')::DATE,
+                                                      try_strptime(pd ->> '$', '%d/%m/%Y')::DATE) END
+      AS payment_date
+  FROM f)
+SELECT *,
+  COALESCE(a IS NOT NULL AND json_type(a) <> 'NULL' AND json_type(a) NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+           AND amount IS NULL, false) AS bad_amount,
+  date IS NULL AS bad_date
+FROM p
+"""
+
+AMOUNT_READINGS_SQL = f"""
+SELECT source_file, line_no, a::VARCHAR AS raw, amount FROM ({PARSED_LINES_SQL})
+WHERE valid AND a IS NOT NULL
+"""
+
+IMPORT_ERRORS_SQL = f"""
+SELECT source_file, COUNT(*)::BIGINT AS lines, count_if(NOT valid)::BIGINT AS invalid,
+       count_if(valid AND bad_amount)::BIGINT AS bad_amount, count_if(valid AND bad_date)::BIGINT AS bad_date
+FROM ({PARSED_LINES_SQL}) GROUP BY source_file
+"""
+
+IMPORTED_LEDGER_SQL = f"""
+WITH t AS (
+  SELECT line ->> '$._id."$oid"' AS id,
+         COALESCE(TRY_CAST(json_extract(line, '$.ledger_id')::VARCHAR AS BIGINT), 0) AS ledger_id,
+         line ->> '$.name' AS name, amount, date, line ->> '$.category' AS category,
+         COALESCE(line ->> '$.notes', '') AS notes,
+         COALESCE(TRY_CAST(json_extract(line, '$.is_paid')::VARCHAR AS BOOLEAN), false) AS is_paid,
+         payment_date, line ->> '$.attachment_name' AS attachment_name,
+         line ->> '$.attachment_type' AS attachment_type,
+         from_base64(line ->> '$.attachment_data."$binary".base64') AS attachment_data,
+         list_filter([CASE WHEN bad_amount THEN 'bad_amount' END, CASE WHEN bad_date THEN 'bad_date' END],
+                     lambda e: e IS NOT NULL) AS errors,
+         exported_at, source_file, line_no
+  FROM ({PARSED_LINES_SQL}) WHERE valid)
+SELECT * EXCLUDE (exported_at, source_file, line_no, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM t) WHERE rn = 1
+"""

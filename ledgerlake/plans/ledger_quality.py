@@ -48,3 +48,77 @@ def approx_distinct_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_daily_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_daily_spend_quantiles(read_expenses(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+ATTACHMENT_STATE_SQL = """
+CASE WHEN attachment_data IS NULL OR octet_length(attachment_data) = 0 THEN 'none'
+     WHEN attachment_type IS NULL THEN 'invalid_type'
+     WHEN contains(attachment_type, 'image') THEN 'image'
+     WHEN contains(attachment_type, 'pdf') THEN 'pdf'
+     ELSE 'unsupported' END
+"""
+
+QUALITY_AUDIT_SQL = """
+SELECT ledger_id, COUNT(*)::BIGINT AS rows,
+  count_if(amount IS NULL)::BIGINT AS null_amount,
+  count_if(date IS NULL)::BIGINT AS null_date,
+  count_if(category IS NULL)::BIGINT AS null_category,
+  count_if(category IS NOT NULL AND category NOT IN ('Água', 'Energia', 'Aluguel', 'Internet', 'Alimentação',
+    'Transporte', 'Saúde', 'Educação', 'Lazer', 'Roupas', 'Trabalho', 'Viagem', 'Outros'))::BIGINT
+    AS unknown_category,
+  count_if(amount = 0)::BIGINT AS zero_amount,
+  count_if(name IS NULL OR name = '')::BIGINT AS empty_name,
+  count_if(is_paid AND payment_date IS NULL)::BIGINT AS paid_no_date,
+  count_if(NOT is_paid AND payment_date IS NOT NULL)::BIGINT AS unpaid_with_date
+FROM expenses GROUP BY ledger_id
+"""
+
+CATEGORY_RESOLVE_SQL = """
+WITH c AS (SELECT category, COUNT(*)::BIGINT AS rows FROM expenses GROUP BY category),
+k AS (SELECT ['Água', 'Energia', 'Aluguel', 'Internet', 'Alimentação', 'Transporte', 'Saúde', 'Educação',
+              'Lazer', 'Roupas', 'Trabalho', 'Viagem', 'Outros'] AS known)
+SELECT category, COALESCE(category, 'Outros') AS resolved,
+       list_position(known, COALESCE(category, 'Outros')) IS NOT NULL AS is_known,
+       COALESCE(list_position(known, COALESCE(category, 'Outros')) - 1, 13)::INT AS position, rows
+FROM c, k
+"""
+
+REPEATED_EXPENSES_SQL = """
+SELECT ledger_id, name, amount, date, category, COUNT(*)::BIGINT AS copies,
+       list_sort(list(id)) AS ids, MIN(id) AS first_id
+FROM expenses GROUP BY ledger_id, name, amount, date, category HAVING COUNT(*) >= 2
+"""
+
+RETRIED_REQUESTS_SQL = """
+SELECT ledger_id, request_id, COUNT(*)::BIGINT AS deliveries, COUNT(DISTINCT batch_id)::BIGINT AS batches,
+       MIN(batch_id) AS first_batch, MAX(batch_id) AS last_batch
+FROM expense_inserts GROUP BY ledger_id, request_id HAVING COUNT(*) >= 2
+"""
+
+ATTACHMENT_CLASSIFY_SQL = f"""
+SELECT id, ledger_id, {ATTACHMENT_STATE_SQL} AS state,
+       COALESCE(octet_length(attachment_data), 0)::BIGINT AS bytes
+FROM expenses
+"""
+
+ATTACHMENT_STATE_COUNTS_SQL = f"""
+SELECT ledger_id, {ATTACHMENT_STATE_SQL} AS state, COUNT(*)::BIGINT AS expenses,
+       COALESCE(SUM(octet_length(attachment_data)), 0)::BIGINT AS bytes
+FROM expenses GROUP BY ALL
+"""
+
+PDF_EXPORT_SQL = f"""
+SELECT id, ledger_id, COALESCE(attachment_name, 'Anexo') AS file_name,
+       'data:application/octet-stream;base64,' || base64(attachment_data) AS data_uri
+FROM expenses WHERE {ATTACHMENT_STATE_SQL} = 'pdf'
+"""
+
+MARCH_2024_GALLERY_SQL = f"""
+SELECT ledger_id, id, {ATTACHMENT_STATE_SQL} AS state,
+       CASE WHEN {ATTACHMENT_STATE_SQL} = 'pdf' THEN COALESCE(attachment_name, 'Anexo') END AS file_name,
+       CASE WHEN {ATTACHMENT_STATE_SQL} = 'pdf'
+            THEN 'data:application/octet-stream;base64,' || base64(attachment_data) END AS data_uri
+FROM expenses WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+"""

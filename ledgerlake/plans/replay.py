@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerlake import schema as S
 from ledgerlake.operators import changes
+from ledgerlake.plans.changes import FIRST_DELIVERIES_SQL
 from ledgerlake.session import warehouse_dir
 from ledgerlake.sources.tables import read_table
 
@@ -116,3 +117,23 @@ def ledger_batch_replay(spark: SparkSession, base_dir: str, warehouse: str | Non
     inserts = read_table(spark, base_dir, "expense_inserts")
     root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/replay-{uuid.uuid4().hex}"
     return replay_batches(ledger, inserts, root)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+BATCH_REPLAY_SQL = f"""
+WITH s AS (
+  SELECT *, NOT (name IS NULL OR name = '' OR amount IS NULL OR amount <= 0) AS ok
+  FROM ({FIRST_DELIVERIES_SQL})),
+per AS (
+  SELECT b.batch_id, COUNT(s.request_id) FILTER (WHERE s.ok) AS accepted,
+         COUNT(s.request_id) FILTER (WHERE NOT s.ok) AS rejected,
+         COALESCE(SUM(s.amount) FILTER (WHERE s.ok), 0) AS amount
+  FROM (SELECT DISTINCT batch_id FROM expense_inserts) b LEFT JOIN s ON s.batch_id = b.batch_id
+  GROUP BY b.batch_id),
+base AS (SELECT COUNT(*) AS n, COALESCE(SUM(amount), 0) AS a FROM expenses)
+SELECT batch_id, accepted::BIGINT AS accepted, rejected::BIGINT AS rejected,
+       (base.n + SUM(accepted) OVER (ORDER BY batch_id))::BIGINT AS rows_after,
+       (base.a + SUM(amount) OVER (ORDER BY batch_id))::DECIMAL(18,2) AS amount_after
+FROM per, base
+"""

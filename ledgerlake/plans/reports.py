@@ -99,3 +99,140 @@ def distinct_names(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONT
 
 def expenses_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.expenses_newest_first(read_expenses(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----
+
+MONEY_TEXT_SQL = (
+    "CASE WHEN {a} IS NULL THEN NULL ELSE 'R$ ' || CASE WHEN {a} < 0 THEN '-' ELSE '' END"
+    " || replace(format('{{:,}}', floor(abs({a}))::BIGINT), ',', '.')"
+    " || ',' || lpad(((abs({a}) * 100) % 100)::BIGINT::VARCHAR, 2, '0') END")
+
+LEDGER_COLUMNS_SQL = ("id, ledger_id, name, amount, date, category, notes, is_paid, payment_date, "
+                      "attachment_name, attachment_type, attachment_data")
+
+LEDGER_SCAN_SQL = f"SELECT {LEDGER_COLUMNS_SQL} FROM expenses"
+
+MARCH_2024_ROWS_SQL = f"""
+SELECT {LEDGER_COLUMNS_SQL} FROM expenses
+WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+"""
+
+YEAR_2023_ROWS_SQL = f"""
+SELECT {LEDGER_COLUMNS_SQL} FROM expenses
+WHERE date >= DATE '2023-01-01' AND date < DATE '2024-01-01'
+"""
+
+NON_RENT_ROWS_SQL = f"SELECT {LEDGER_COLUMNS_SQL} FROM expenses WHERE category IS DISTINCT FROM 'Aluguel'"
+
+DATE_PARTS_SQL = """
+SELECT id, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day FROM expenses
+"""
+
+DATE_LABELS_SQL = """
+SELECT id, strftime(date, '%d/%m/%Y') AS full, strftime(date, '%d/%m') AS short FROM expenses
+"""
+
+MONEY_TEXT_PER_EXPENSE_SQL = f"SELECT id, {MONEY_TEXT_SQL.format(a='amount')} AS text FROM expenses"
+
+EXPENSE_LABEL_SQL = f"""
+SELECT id,
+  name || ' - ' || {MONEY_TEXT_SQL.format(a='amount')} || ' - ' || strftime(date, '%d/%m/%Y')
+  || CASE WHEN category IS NULL THEN '' ELSE ' (' || category || ')' END AS label
+FROM expenses
+"""
+
+MONTHLY_TOTALS_SQL = """
+SELECT ledger_id, year(date)::INT AS year, month(date)::INT AS month,
+       month(date)::VARCHAR || '/' || year(date)::VARCHAR AS label,
+       COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date IS NOT NULL
+GROUP BY ledger_id, year(date), month(date)
+"""
+
+CATEGORY_TOTALS_ALL_MONTHS_SQL = """
+SELECT ledger_id, year(date)::INT AS year, month(date)::INT AS month, category,
+       COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total, COUNT(*)::BIGINT AS rows
+FROM expenses WHERE date IS NOT NULL
+GROUP BY ledger_id, year(date), month(date), category
+"""
+
+DAILY_TOTALS_ALL_HISTORY_SQL = """
+SELECT ledger_id, date, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total,
+       COALESCE(SUM(amount) FILTER (WHERE category IS NOT NULL AND category <> 'Aluguel'), 0)::DECIMAL(18,2)
+         AS nonrent_total,
+       COUNT(*)::BIGINT AS rows
+FROM expenses WHERE date IS NOT NULL
+GROUP BY ledger_id, date
+"""
+
+PLATFORM_MONTHLY_TOTALS_SQL = """
+SELECT year(date)::INT AS year, month(date)::INT AS month,
+       COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total,
+       COUNT(DISTINCT ledger_id)::BIGINT AS ledgers, COUNT(*)::BIGINT AS expenses,
+       COALESCE(SUM(amount) FILTER (WHERE NOT is_paid), 0)::DECIMAL(18,2) AS unpaid_total
+FROM expenses WHERE date IS NOT NULL
+GROUP BY year(date), month(date)
+"""
+
+MARCH_2024_CATEGORY_TOTALS_SQL = """
+SELECT ledger_id, category, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+GROUP BY ledger_id, category
+"""
+
+MARCH_2024_DAILY_TOTALS_SQL = """
+SELECT ledger_id, day(date)::INT AS day, COALESCE(SUM(amount), 0)::DECIMAL(18,2) AS total
+FROM expenses WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+GROUP BY ledger_id, day(date)
+"""
+
+MARCH_2024_CATEGORY_SHARE_SQL = f"""
+WITH t AS ({MARCH_2024_CATEGORY_TOTALS_SQL})
+SELECT ledger_id, category, total,
+       CASE WHEN SUM(total) OVER (PARTITION BY ledger_id) = 0 THEN NULL
+            ELSE 100.0 * total::DOUBLE / (SUM(total) OVER (PARTITION BY ledger_id))::DOUBLE END AS share
+FROM t
+"""
+
+MARCH_2024_PAID_UNPAID_SQL = """
+SELECT ledger_id,
+       COALESCE(SUM(amount) FILTER (WHERE is_paid), 0)::DECIMAL(18,2) AS paid_total,
+       COALESCE(SUM(amount) FILTER (WHERE NOT is_paid), 0)::DECIMAL(18,2) AS unpaid_total,
+       COUNT(*) FILTER (WHERE NOT is_paid)::BIGINT AS unpaid_count
+FROM expenses WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+GROUP BY ledger_id
+"""
+
+MARCH_2024_SUMMARY_SQL = f"""
+WITH s AS (
+  SELECT ledger_id,
+         COUNT(*) FILTER (WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01')::BIGINT AS expense_count,
+         COALESCE(SUM(amount) FILTER (WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'), 0)
+           ::DECIMAL(18,2) AS total
+  FROM expenses GROUP BY ledger_id)
+SELECT ledger_id, expense_count, total, {MONEY_TEXT_SQL.format(a='total')} AS total_text FROM s
+"""
+
+MARCH_2024_STATEMENT_SQL = """
+SELECT ledger_id, id, (row_number() OVER (PARTITION BY ledger_id ORDER BY date DESC, id ASC))::INT AS position,
+       name, amount, category, strftime(date, '%d/%m/%Y') AS date_text, is_paid,
+       strftime(payment_date, '%d/%m/%Y') AS payment_text, notes
+FROM expenses WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'
+"""
+
+MARCH_2024_DISTINCT_NAMES_SQL = """
+WITH n AS (
+  SELECT ledger_id, name, MAX(date) AS last_date FROM expenses
+  WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01' AND name IS NOT NULL
+  GROUP BY ledger_id, name)
+SELECT ledger_id, name, last_date,
+       (row_number() OVER (PARTITION BY ledger_id ORDER BY last_date DESC, name ASC))::INT AS position
+FROM n
+"""
+
+NEWEST_FIRST_POSITIONS_SQL = """
+SELECT ledger_id, id, date,
+       (row_number() OVER (PARTITION BY ledger_id ORDER BY date DESC NULLS LAST, id ASC))::BIGINT AS position
+FROM expenses
+"""

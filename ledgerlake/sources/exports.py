@@ -138,14 +138,23 @@ def import_ledger(docs: DataFrame) -> DataFrame:
     return latest_documents(typed_documents(docs)).select(*S.EXPENSE_COLUMNS, "errors")
 
 
+# The text of a top-level JSON number value of "amount" in the raw line. A VARIANT
+# keeps a number's value but not its spelling (1232.0 comes back as 1232), so the
+# raw text of numbers is taken from the line itself. Inside JSON strings quotes are
+# escaped, so an unescaped "amount" followed by ':' is the key.
+_RAW_NUMBER_AMOUNT = r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
 def amount_parse(docs: DataFrame) -> DataFrame:
     """Each valid line with an amount field (null included): the raw JSON text of
-    the amount and its reading as cents-exact decimal."""
+    the amount (strings keep their quotes) and its reading as cents-exact decimal."""
     lines = parse_lines(docs).where(F.col("valid"))
     value = _field("amount")
     amount, _ = amount_of(value)
+    raw = F.when(_is_number(_kind(value)), F.regexp_extract(F.col("line"), _RAW_NUMBER_AMOUNT, 1)) \
+        .otherwise(F.to_json(value))
     return (lines.where(value.isNotNull())
-            .select("source_file", "line_no", F.to_json(value).alias("raw"), amount.alias("amount")))
+            .select("source_file", "line_no", raw.alias("raw"), amount.alias("amount")))
 
 
 def import_error_summary(docs: DataFrame) -> DataFrame:

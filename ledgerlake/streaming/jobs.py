@@ -202,35 +202,64 @@ def read_unmatched_receipts(spark: SparkSession, output: str) -> DataFrame:
 
 # ---- running monthly totals -------------------------------------------------------
 
+SEEN = T.StructType([
+    T.StructField("ledger_id", T.LongType()), T.StructField("request_id", T.StringType()),
+    T.StructField("_best", T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("submitted_at", T.TimestampType()),
+        T.StructField("invalid", T.BooleanType()), T.StructField("amount", S.MONEY),
+        T.StructField("date", T.TimestampType())]))])
+
 MONTHLY = T.StructType([
     T.StructField("ledger_id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("total", S.MONEY),
-    T.StructField("submissions", T.LongType()), T.StructField("epoch", T.LongType())])
+    T.StructField("submissions", T.LongType())])
+
+
+def _contribution(best: str, sign: int) -> list:
+    day = utc_date(F.col(f"{best}.date"))
+    return [F.col("ledger_id"), F.year(day).alias("year"), F.month(day).alias("month"),
+            (F.col(f"{best}.amount") * sign).alias("amount"), F.lit(sign).alias("n")]
 
 
 def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
                          trigger_once: bool = True) -> StreamingQuery:
-    """Running totals of accepted submissions per ledger and month, kept in the
-    stream's state store: submissions are de-duplicated by (ledger_id,
-    request_id) in state, and no watermark is set, so late rows always count.
-    Each epoch commits the totals it updated."""
-    subs = inserts.dropDuplicates(["ledger_id", "request_id"])
-    accepted = subs.where(changes.validation_error(F.col("name"), F.col("amount")).isNull())
-    day = utc_date(F.col("date"))
-    totals = accepted.groupBy("ledger_id", F.year(day).alias("year"), F.month(day).alias("month")).agg(
-        F.sum("amount").cast(S.MONEY).alias("total"), F.count(F.lit(1)).alias("submissions"))
-
+    """Running totals of accepted submissions per ledger and month.
+
+    State is two epoch tables: the best delivery seen so far per submission
+    (lowest batch_id, then submitted_at, valid first) and signed per-month deltas.
+    When a delivery that ranks before an already counted one arrives late, the old
+    contribution is taken back and the new one added, so the totals always equal
+    the rule applied to everything seen, whatever the arrival order. No watermark
+    is set: no row is ever dropped for lateness."""
     def process(batch: DataFrame, epoch: int) -> None:
-        if committed(batch.sparkSession, output, epoch):
+        spark = batch.sparkSession
+        if committed(spark, output, epoch):
             return
-        commit_epoch(output, epoch, {"totals": batch.withColumn("epoch", F.lit(epoch).cast("bigint"))})
-    return _start(totals, process, checkpoint, trigger_once, output_mode="update")
+        subs = changes.submissions(batch).select(
+            "ledger_id", "request_id",
+            F.struct("batch_id", "submitted_at",
+                     changes.validation_error(F.col("name"), F.col("amount")).isNotNull().alias("invalid"),
+                     "amount", "date").alias("_new"))
+        prev = (read_part(spark, output, "seen", SEEN).groupBy("ledger_id", "request_id")
+                .agg(F.min("_best").alias("_old")))
+        joined = subs.join(prev, ["ledger_id", "request_id"], "left")
+        changed = (joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old")))
+                   .persist())
+        added = changed.where(~F.col("_new.invalid")).select(*_contribution("_new", 1))
+        removed = changed.where(F.col("_old").isNotNull() & ~F.col("_old.invalid")).select(
+            *_contribution("_old", -1))
+        deltas = added.unionByName(removed).groupBy("ledger_id", "year", "month").agg(
+            F.sum("amount").cast(S.MONEY).alias("total"), F.sum("n").cast("bigint").alias("submissions"))
+        seen = changed.select("ledger_id", "request_id", F.col("_new").alias("_best"))
+        commit_epoch(output, epoch, {"seen": seen, "totals": deltas})
+        changed.unpersist()
+    return _start(inserts, process, checkpoint, trigger_once)
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The latest committed value of every (ledger, year, month)."""
+    """Current totals: the sum of all committed deltas, months with a submission."""
     deltas = read_part(spark, output, "totals", MONTHLY)
-    latest = F.max_by(F.struct("total", "submissions"), "epoch").alias("_l")
-    return deltas.groupBy("ledger_id", "year", "month").agg(latest).select(
-        "ledger_id", "year", "month", F.col("_l.total").alias("total"),
-        F.col("_l.submissions").alias("submissions"))
+    return (deltas.groupBy("ledger_id", "year", "month")
+            .agg(F.coalesce(F.sum("total"), F.lit(0)).cast(S.MONEY).alias("total"),
+                 F.sum("submissions").cast("bigint").alias("submissions"))
+            .where(F.col("submissions") > 0))
