@@ -49,7 +49,7 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     """JSON-lines export files landing in ``folder``, as (source_file, line_no,
     exported_at, line) rows; each file is read whole so lines keep their numbers
     and the file's modification time stands for its export time."""
-    files = (spark.readStream.option("wholetext", "true").text(folder)
+    files = (spark.readStream.format("text").option("wholetext", True).load(folder)
              .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_modification_time").alias("exported_at"),
                      F.col("value")))
