@@ -7,6 +7,12 @@ the rows are range-partitioned on the full sort key (group first, then the order
 columns), so one group spreads over many tasks, exactly like a global ``orderBy``.
 Each task numbers its rows in order; a small table of per-task, per-group row
 counts turns those local numbers into positions within the group.
+
+The numbered rows are checkpointed (written once to the shared checkpoint
+folder) before they are used twice. Two independent range shuffles would each
+sample their own partition bounds, and the per-task numbers would no longer line
+up; the checkpoint also cuts the lineage, so a lost executor never recomputes the
+sort.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import shared_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row below
 
 
@@ -24,14 +32,17 @@ def ordered_positions(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     """Add ``name``: the 1-based position of each row within ``group`` by ``order``.
 
     ``order`` must make the order total (end it with a unique column), otherwise
-    tied rows get an arbitrary but distinct position.
+    tied rows get an arbitrary but distinct position. Group columns must not be
+    NULL. Runs one job at call time (the checkpoint).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    shared_dir(spark)
     tagged = (
         ranged.withColumn("_tag", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_tag"), _ROW_BITS))
         .withColumn("_row", F.col("_tag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )

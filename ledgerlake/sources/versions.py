@@ -70,8 +70,7 @@ def write_version(ledger: DataFrame, root: str, version: int) -> str:
     order = ["year", "month", "ledger_id", "id"]
     (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
-    rows = spark.read.schema(LEDGER_VERSION).parquet(path).count()
-    record = spark.createDataFrame([(version, path, rows)], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, path, None)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/{COMMITS}/v{version:09d}-{uuid.uuid4().hex}")
     return path
 

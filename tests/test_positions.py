@@ -33,3 +33,16 @@ def test_hot_group_spreads_over_tasks(spark):
     assert len(per_task) > 1
     assert ranked.where("position = 1").first()["k"] == 19999
     assert ranked.agg(F.max("position")).first()[0] == 20000
+
+
+def test_positions_hold_when_range_bounds_are_sampled(spark):
+    # Enough rows over enough input partitions that the range bounds come from a
+    # random sample rather than from every row.
+    df = (spark.range(0, 120000, numPartitions=12)
+          .select((F.col("id") % 5).alias("ledger_id"), F.sha2(F.col("id").cast("string"), 256).alias("id"),
+                  F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 900).cast("int")).alias("date")))
+    order = [F.col("date").desc(), F.col("id").asc()]
+    got = ordered_positions(df, ["ledger_id"], order, num_partitions=16)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("ledger_id").orderBy(*order)))
+    bad = got.join(want, ["ledger_id", "id"]).where(F.col("position") != F.col("want")).count()
+    assert bad == 0
