@@ -1,11 +1,14 @@
 """Skew-safe positions against a plain window, with one very large group."""
 
+import os
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.positions import ordered_positions
+from ledgerlake.plans import reports
+from tests.helpers import assert_same, duck
 
 
 def test_positions_match_row_number(spark):
@@ -35,14 +38,25 @@ def test_hot_group_spreads_over_tasks(spark):
     assert ranked.agg(F.max("position")).first()[0] == 20000
 
 
-def test_positions_hold_when_range_bounds_are_sampled(spark):
-    # Enough rows over enough input partitions that the range bounds come from a
-    # random sample rather than from every row.
-    df = (spark.range(0, 120000, numPartitions=12)
-          .select((F.col("id") % 5).alias("ledger_id"), F.sha2(F.col("id").cast("string"), 256).alias("id"),
-                  F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 900).cast("int")).alias("date")))
+def test_positions_hold_when_range_bounds_are_sampled(spark, scratch):
+    # One large file, so the range bounds come from a random sample of its rows
+    # rather than from every row, and a payload column that only the output needs,
+    # so the per-task counts are planned over fewer columns than the rows.
+    (spark.range(0, 120000, numPartitions=4)
+     .select((F.col("id") % 5).alias("ledger_id"), F.sha2(F.col("id").cast("string"), 256).alias("id"),
+             F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 900).cast("int")).alias("date"),
+             F.col("id").cast("string").alias("payload"))
+     .coalesce(1).write.parquet(f"{scratch}/rows"))
+    df = spark.read.parquet(f"{scratch}/rows")
     order = [F.col("date").desc(), F.col("id").asc()]
     got = ordered_positions(df, ["ledger_id"], order, num_partitions=16)
     want = df.withColumn("want", F.row_number().over(Window.partitionBy("ledger_id").orderBy(*order)))
-    bad = got.join(want, ["ledger_id", "id"]).where(F.col("position") != F.col("want")).count()
-    assert bad == 0
+    bad = got.join(want.drop("payload"), ["ledger_id", "id"]).where(F.col("position") != F.col("want"))
+    assert bad.count() == 0
+
+
+def test_period_statement_on_the_larger_tables(spark):
+    # At this size the range bounds are sampled and the statement's payload columns
+    # are pruned differently in the two uses of the numbered rows.
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(reports.period_statement(spark, base), duck(base), reports.MARCH_2024_STATEMENT_SQL)
