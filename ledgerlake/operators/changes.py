@@ -64,9 +64,10 @@ def expense_id(ledger_id: Column, request_id: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws(":", ledger_id.cast("string"), request_id), 256), 1, 24)
 
 
-def as_ledger_rows(subs: DataFrame) -> DataFrame:
+def as_ledger_rows(subs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted submissions as ledger rows: cleaned category, UTC calendar date,
-    notes '' when NULL, unpaid, no payment date; ``request_id`` kept."""
+    notes '' when NULL, unpaid, no payment date; ``request_id`` and the ``keep``
+    columns carried along."""
     return subs.select(
         expense_id(F.col("ledger_id"), F.col("request_id")).alias("id"),
         "ledger_id", "name", "amount",
@@ -75,7 +76,7 @@ def as_ledger_rows(subs: DataFrame) -> DataFrame:
         F.coalesce(F.col("notes"), F.lit("")).alias("notes"),
         F.lit(False).alias("is_paid"),
         F.lit(None).cast("date").alias("payment_date"),
-        *S.ATTACHMENT_COLUMNS, "request_id")
+        *S.ATTACHMENT_COLUMNS, "request_id", *keep)
 
 
 class InsertResult(NamedTuple):

@@ -112,12 +112,20 @@ SELECT ledger_id, year, month, change,
 FROM ({MONTHLY_CHANGES_SQL})
 """
 
+# Exact half-away rounding of a double's binary value: x*100 is rounded once, and
+# Dekker's error-free product gives the exact error, which decides a landed tie.
 PERCENT_TEXT_SQL = f"""
+WITH c AS (SELECT ledger_id, year, month, pct, abs(pct) AS x FROM ({MONTHLY_CHANGES_SQL})),
+s AS (SELECT *, x * 100.0 AS p, x * 134217729.0 AS cx FROM c),
+h AS (SELECT *, cx - (cx - x) AS hi FROM s),
+e AS (SELECT *, (hi * 100.0 - p) + (x - hi) * 100.0 AS err, floor(p) AS k FROM h),
+r AS (SELECT *, (k + CASE WHEN p - k > 0.5 OR (p - k = 0.5 AND err >= 0) THEN 1 ELSE 0 END)::BIGINT AS cents
+      FROM e)
 SELECT ledger_id, year, month,
        CASE WHEN pct IS NULL THEN NULL
-            WHEN round(pct, 2) = 0 THEN '0.00%'
-            ELSE printf('%.2f', round(pct, 2)) || '%' END AS pct_text
-FROM ({MONTHLY_CHANGES_SQL})
+            ELSE CASE WHEN pct < 0 AND cents > 0 THEN '-' ELSE '' END
+                 || (cents // 100)::VARCHAR || '.' || lpad((cents % 100)::VARCHAR, 2, '0') || '%' END AS pct_text
+FROM r
 """
 
 FORECAST_SQL = f"""

@@ -1,10 +1,11 @@
 """Replay insert batches onto the stored ledger, one committed version per batch.
 
 Inserts only ever append, so version ``b`` is the stored ledger plus the rows
-appended by batches up to ``b``. The appended rows of all batches are written in
-one partitioned pass (``batch_id=<b>`` folders) instead of rewriting the whole
-ledger once per batch; versions are then committed in ascending batch order, each
-commit record naming the delta folders it includes and the ledger size after it.
+appended by batches up to ``b``. The appended rows of all pending batches are
+written in one partitioned pass (``batch_id=<b>`` folders) instead of rewriting
+the whole ledger once per batch; then one small write commits a record per batch,
+in ascending batch order, naming the delta folders that version includes and the
+ledger size after it.
 
 A stopped replay resumes after its last committed batch: committed batches are
 skipped and their running totals are taken from the last commit record.
@@ -32,7 +33,7 @@ REPLAY_COMMIT = T.StructType([
     T.StructField("rejected", T.LongType()),
     T.StructField("rows_after", T.LongType()),
     T.StructField("amount_after", S.MONEY),
-    T.StructField("deltas", T.StringType()),
+    T.StructField("deltas", T.StringType()),   # the delta folder this batch's rows went to
 ])
 
 
@@ -43,8 +44,7 @@ def batch_outcomes(ledger: DataFrame, inserts: DataFrame) -> tuple[DataFrame, Da
     add nothing."""
     subs = changes.submissions(inserts).withColumn(
         "error", changes.validation_error(F.col("name"), F.col("amount")))
-    accepted = changes.as_ledger_rows(subs.where(F.col("error").isNull())).join(
-        subs.select("ledger_id", "request_id", "batch_id"), ["ledger_id", "request_id"])
+    accepted = changes.as_ledger_rows(subs.where(F.col("error").isNull()), keep=("batch_id",))
     appended = accepted.join(ledger.select("ledger_id", "id"), ["ledger_id", "id"], "left_anti")
     per_batch = subs.groupBy("batch_id").agg(
         F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("accepted"),
@@ -81,34 +81,37 @@ def replay_batches(ledger: DataFrame, inserts: DataFrame, root: str) -> DataFram
          .repartition("batch_id", "ledger_id", "id")
          .write.mode("errorifexists").partitionBy("batch_id").parquet(deltas))
         if done:
-            last = done[-1]
-            rows, amount, folders = last["rows_after"], last["amount_after"], last["deltas"]
+            rows, amount = done[-1]["rows_after"], done[-1]["amount_after"]
         else:
             base = ledger.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a")).first()
-            rows, folders = base["n"], ""
+            rows = base["n"]
             amount = base["a"] if base["a"] is not None else Decimal("0.00")
+        records = []
         for r in pending:
             rows += r["accepted"]
             amount += r["amount"] if r["amount"] is not None else Decimal("0.00")
-            folders = ",".join(p for p in [folders, f"{deltas}/batch_id={r['batch_id']}"] if p)
-            record = spark.createDataFrame(
-                [(r["batch_id"], r["accepted"], r["rejected"], rows, amount, folders)], REPLAY_COMMIT)
-            record.coalesce(1).write.mode("errorifexists").json(
-                f"{root}/_commits/b{r['batch_id']:012d}-{uuid.uuid4().hex}")
+            records.append((r["batch_id"], r["accepted"], r["rejected"], rows, amount, deltas))
+        # One write commits the versions of every pending batch, in batch order.
+        spark.createDataFrame(records, REPLAY_COMMIT).coalesce(1).write.mode("errorifexists").json(
+            f"{root}/_commits/b{pending[0]['batch_id']:012d}-{uuid.uuid4().hex}")
     return (spark.read.schema(REPLAY_COMMIT).option("recursiveFileLookup", "true")
             .json(f"{root}/_commits")
             .dropDuplicates(["batch_id"]).drop("deltas"))
 
 
+_DELTA = T.StructType(S.EXPENSE_FIELDS + [T.StructField("batch_id", T.LongType())])
+
+
 def read_replayed_version(spark: SparkSession, ledger: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """The ledger as of ``batch_id``: the stored rows plus that version's deltas."""
-    record = [r for r in _commits(spark, root) if r["batch_id"] == batch_id]
-    if not record:
+    """The ledger as of ``batch_id``: the stored rows plus the rows appended by
+    batches up to it (a partition filter on the delta folders)."""
+    records = _commits(spark, root)
+    if batch_id not in {r["batch_id"] for r in records}:
         raise ValueError(f"batch {batch_id} has no committed version under {root}")
-    folders = [p for p in record[0]["deltas"].split(",") if p]
     out = ledger.select(*S.EXPENSE_COLUMNS)
-    if folders:
-        out = out.unionByName(spark.read.schema(S.EXPENSES).parquet(*folders).select(*S.EXPENSE_COLUMNS))
+    for delta_root in sorted({r["deltas"] for r in records if r["batch_id"] <= batch_id}):
+        appended = spark.read.schema(_DELTA).parquet(delta_root).where(F.col("batch_id") <= batch_id)
+        out = out.unionByName(appended.select(*S.EXPENSE_COLUMNS))
     return out
 
 

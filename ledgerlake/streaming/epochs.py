@@ -1,4 +1,9 @@
-"""Epoch tables: append-only folders of micro-batch outputs with commit records."""
+"""Epoch tables: append-only folders of micro-batch outputs with commit records.
+
+An ``EpochLog`` reads the commit records once when a stream starts (after a
+restart that is what tells it which epochs are done) and then keeps track of its
+own commits, so a micro-batch costs no extra pass over the records.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT = T.StructType([
@@ -16,40 +20,57 @@ _COMMIT = T.StructType([
 ])
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame | None:
+def _load(spark: SparkSession, root: str) -> dict[int, dict[str, str]]:
     try:
-        return (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
-                .json(f"{root}/_commits"))
+        rows = (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
+                .json(f"{root}/_commits").collect())
     except AnalysisException:
-        return None
+        return {}
+    done: dict[int, dict[str, str]] = {}
+    for r in sorted(rows, key=lambda r: (r["epoch"], r["path"])):
+        done.setdefault(r["epoch"], {}).setdefault(r["part"], r["path"])
+    return done
+
+
+class EpochLog:
+    """Committed epochs of one output folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.done = _load(spark, root)
+
+    def committed(self, epoch: int) -> bool:
+        return epoch in self.done
+
+    def commit(self, epoch: int, parts: dict[str, DataFrame]) -> None:
+        """Write each part of one epoch to a fresh folder, then one commit record."""
+        attempt = uuid.uuid4().hex
+        rows = []
+        for name, df in parts.items():
+            path = f"{self.root}/{name}/e{epoch:012d}-{attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((epoch, name, path))
+        (self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.root}/_commits/e{epoch:012d}-{attempt}"))
+        self.done[epoch] = {name: path for _, name, path in rows}
+
+    def read(self, part: str, schema: T.StructType) -> DataFrame:
+        """All committed epochs of one part (empty when none)."""
+        paths = [p[part] for _, p in sorted(self.done.items()) if part in p]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def committed(spark: SparkSession, root: str, epoch: int) -> bool:
-    records = _records(spark, root)
-    return records is not None and records.where(F.col("epoch") == epoch).limit(1).count() > 0
+    return EpochLog(spark, root).committed(epoch)
 
 
 def commit_epoch(root: str, epoch: int, parts: dict[str, DataFrame]) -> None:
-    """Write each part of one epoch to a fresh folder, then one commit record."""
     spark = next(iter(parts.values())).sparkSession
-    attempt = uuid.uuid4().hex
-    rows = []
-    for name, df in parts.items():
-        path = f"{root}/{name}/e{epoch:012d}-{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((epoch, name, path))
-    (spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists")
-     .json(f"{root}/_commits/e{epoch:012d}-{attempt}"))
+    EpochLog(spark, root).commit(epoch, parts)
 
 
 def read_part(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
-    """All committed epochs of one part (empty when none); one attempt per epoch."""
-    records = _records(spark, root)
-    paths = []
-    if records is not None:
-        chosen = (records.where(F.col("part") == part).groupBy("epoch")
-                  .agg(F.min("path").alias("path")).collect())
-        paths = [r["path"] for r in chosen]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return EpochLog(spark, root).read(part, schema)

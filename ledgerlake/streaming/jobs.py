@@ -19,7 +19,7 @@ from ledgerlake import schema as S
 from ledgerlake.functions import utc_date
 from ledgerlake.operators import changes
 from ledgerlake.sources import exports, receipts
-from ledgerlake.streaming.epochs import commit_epoch, committed, read_part
+from ledgerlake.streaming.epochs import EpochLog, read_part
 
 
 def _start(stream: DataFrame, process, checkpoint: str, trigger_once: bool,
@@ -61,40 +61,40 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- inserts ------------------------------------------------------------------
 
-ACCEPTED = T.StructType(S.EXPENSE_FIELDS + [T.StructField("request_id", T.StringType())])
-REJECTED = T.StructType([
-    T.StructField("ledger_id", T.LongType()), T.StructField("request_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("error", T.StringType())])
+DECIDED = T.StructType(S.EXPENSE_FIELDS + [
+    T.StructField("request_id", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("error", T.StringType())])
 
 
 def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str,
                         trigger_once: bool = True) -> StreamingQuery:
-    """Append each accepted submission exactly once; rejects go to a side table.
+    """Append each accepted submission exactly once; rejects are kept beside them.
+
+    A submission already decided in a committed epoch is skipped, so retries in
+    later batches and replays after a restart add nothing."""
+    log = EpochLog(inserts.sparkSession, output)
 
-    A submission already accepted or rejected in a committed epoch is skipped, so
-    retries in later batches and replays after a restart add nothing."""
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, output, epoch):
+        if log.committed(epoch):
             return
         subs = changes.submissions(batch).withColumn(
             "error", changes.validation_error(F.col("name"), F.col("amount")))
-        seen = (read_part(spark, output, "accepted", ACCEPTED).select("ledger_id", "request_id")
-                .unionByName(read_part(spark, output, "rejected", REJECTED).select("ledger_id", "request_id")))
-        fresh = subs.join(seen, ["ledger_id", "request_id"], "left_anti").persist()
-        accepted = changes.as_ledger_rows(fresh.where(F.col("error").isNull()))
-        rejected = fresh.where(F.col("error").isNotNull()).select("ledger_id", "request_id", "batch_id", "error")
-        commit_epoch(output, epoch, {"accepted": accepted, "rejected": rejected})
-        fresh.unpersist()
+        seen = log.read("submissions", DECIDED).select("ledger_id", "request_id")
+        fresh = subs.join(seen, ["ledger_id", "request_id"], "left_anti")
+        rows = changes.as_ledger_rows(fresh, keep=("batch_id", "error"))
+        log.commit(epoch, {"submissions": rows.select(*[f.name for f in DECIDED.fields])})
     return _start(inserts, process, checkpoint, trigger_once)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    return read_part(spark, output, "accepted", ACCEPTED)
+    """Accepted submissions as ledger rows, with request_id."""
+    decided = read_part(spark, output, "submissions", DECIDED)
+    return decided.where(F.col("error").isNull()).select(*S.EXPENSE_COLUMNS, "request_id")
 
 
 def read_ingest_rejects(spark: SparkSession, output: str) -> DataFrame:
-    return read_part(spark, output, "rejected", REJECTED)
+    decided = read_part(spark, output, "submissions", DECIDED)
+    return decided.where(F.col("error").isNotNull()).select("ledger_id", "request_id", "batch_id", "error")
 
 
 # ---- edits --------------------------------------------------------------------
@@ -113,14 +113,15 @@ def start_edit_apply(edits: DataFrame, ledger: DataFrame, output: str, checkpoin
                      trigger_once: bool = True) -> StreamingQuery:
     """Resolve each micro-batch of edits against the ledger's keys and commit the
     per-expense winners; a lower seq arriving later never beats a higher one."""
+    log = EpochLog(edits.sparkSession, output)
+
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, output, epoch):
+        if log.committed(epoch):
             return
         classified = changes.classified_edits(ledger, batch).persist()
         resolved = changes.resolve_edits(classified.where(F.col("reason").isNull())).drop("edits")
         rejected = classified.where(F.col("reason").isNotNull()).select("seq", "ledger_id", "id", "reason")
-        commit_epoch(output, epoch, {"resolved": resolved, "rejected": rejected})
+        log.commit(epoch, {"resolved": resolved, "rejected": rejected})
         classified.unpersist()
     return _start(edits, process, checkpoint, trigger_once)
 
@@ -146,12 +147,13 @@ def start_export_import(docs: DataFrame, output: str, checkpoint: str,
                         trigger_once: bool = True) -> StreamingQuery:
     """Type each micro-batch of export lines, keep its latest version of each
     document, and quarantine unreadable lines."""
+    log = EpochLog(docs.sparkSession, output)
+
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, output, epoch):
+        if log.committed(epoch):
             return
         latest = exports.latest_documents(exports.typed_documents(batch), keep_origin=True)
-        commit_epoch(output, epoch, {"documents": latest, "quarantine": exports.quarantine(batch)})
+        log.commit(epoch, {"documents": latest, "quarantine": exports.quarantine(batch)})
     return _start(docs, process, checkpoint, trigger_once)
 
 
@@ -177,15 +179,15 @@ def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, check
     """Keep the newest supported file per expense across micro-batches; files
     without a matching expense go to a side table."""
     keys = ledger.select("ledger_id", "id")
+    log = EpochLog(files.sparkSession, output)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, output, epoch):
+        if log.committed(epoch):
             return
         described = receipts.describe_files(batch).persist()
         newest = receipts.newest_supported(described)
         unmatched = described.join(keys, ["ledger_id", "id"], "left_anti").select("path", "ledger_id", "id")
-        commit_epoch(output, epoch, {"newest": newest, "unmatched": unmatched})
+        log.commit(epoch, {"newest": newest, "unmatched": unmatched})
         described.unpersist()
     return _start(files, process, checkpoint, trigger_once)
 
@@ -231,16 +233,17 @@ def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
     contribution is taken back and the new one added, so the totals always equal
     the rule applied to everything seen, whatever the arrival order. No watermark
     is set: no row is ever dropped for lateness."""
+    log = EpochLog(inserts.sparkSession, output)
+
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, output, epoch):
+        if log.committed(epoch):
             return
         subs = changes.submissions(batch).select(
             "ledger_id", "request_id",
             F.struct("batch_id", "submitted_at",
                      changes.validation_error(F.col("name"), F.col("amount")).isNotNull().alias("invalid"),
                      "amount", "date").alias("_new"))
-        prev = (read_part(spark, output, "seen", SEEN).groupBy("ledger_id", "request_id")
+        prev = (log.read("seen", SEEN).groupBy("ledger_id", "request_id")
                 .agg(F.min("_best").alias("_old")))
         joined = subs.join(prev, ["ledger_id", "request_id"], "left")
         changed = (joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old")))
@@ -251,7 +254,7 @@ def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
         deltas = added.unionByName(removed).groupBy("ledger_id", "year", "month").agg(
             F.sum("amount").cast(S.MONEY).alias("total"), F.sum("n").cast("bigint").alias("submissions"))
         seen = changed.select("ledger_id", "request_id", F.col("_new").alias("_best"))
-        commit_epoch(output, epoch, {"seen": seen, "totals": deltas})
+        log.commit(epoch, {"seen": seen, "totals": deltas})
         changed.unpersist()
     return _start(inserts, process, checkpoint, trigger_once)
 
