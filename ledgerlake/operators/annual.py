@@ -23,6 +23,7 @@ from ledgerlake import schema as S
 from ledgerlake.functions import day_label
 from ledgerlake.operators.filters import filter_year, nonrent_categorized
 from ledgerlake.operators.reports import dated, money_sum, share
+from ledgerlake.session import shared_dir
 
 # Advice shown for the categories that have one (wording is ours).
 SAVING_TIPS = {
@@ -211,25 +212,35 @@ def annual_report(ledger: DataFrame) -> DataFrame:
     """One row per ledger-year with a dated row: month count and average, top
     categories with and without rent, saving tip, daily spike and forecast.
 
-    All parts come from one pre-aggregation to (ledger, date, category) grain, so
-    the ledger is scanned once; the per-year parts are joined on (ledger_id, year).
+    The ledger is scanned once, into sums per (ledger, date, category), and that
+    much smaller table is checkpointed, because its three uses (months,
+    categories, days) would otherwise each push their own filters into it and
+    rescan the ledger. Runs the checkpoint job at call time.
     """
+    shared_dir(ledger.sparkSession)
     grain = (dated(ledger).groupBy("ledger_id", "date", "category")
-             .agg(F.sum("amount").alias("amount")))
-    series = monthly_series(grain)
-    changes = monthly_changes(series)
-    base = monthly_average(series).withColumnRenamed("average", "monthly_average")
-    fc = forecast(changes).withColumnRenamed("status", "forecast_status")
-    top = top_category(grain).withColumnRenamed("category", "top_category") \
-        .withColumnRenamed("total", "top_total")
-    nonrent = top_category_excluding_rent(grain).withColumnRenamed("category", "top_nonrent") \
-        .withColumnRenamed("total", "nonrent_total")
+             .agg(F.sum("amount").alias("amount"))).checkpoint(eager=True)
+    keys = ["ledger_id", "year"]
+
+    changes = monthly_changes(monthly_series(grain))
+    per_year = forecast(changes).join(monthly_average(changes), keys).withColumnRenamed(
+        "average", "monthly_average").withColumnRenamed("status", "forecast_status")
+
+    totals = category_totals_by_year(grain)
+    best = F.struct(F.negative(F.col("total")).alias("neg"), F.col("category").alias("category"))
+    tops = totals.groupBy(*keys).agg(
+        F.min(best).alias("_t"), F.min(F.when(F.col("category") != F.lit(S.RENT), best)).alias("_n"))
+    tops = tops.select(
+        *keys, F.col("_t.category").alias("top_category"),
+        F.negative(F.col("_t.neg")).cast(S.MONEY).alias("top_total"),
+        F.col("_n.category").alias("top_nonrent"),
+        F.negative(F.col("_n.neg")).cast(S.MONEY).alias("nonrent_total"))
+
     spikes = spike_alert(nonrent_day_sums(grain)).select(
-        "ledger_id", "year", F.col("mean").alias("spike_mean"), F.col("peak").alias("spike_max"),
+        *keys, F.col("mean").alias("spike_mean"), F.col("peak").alias("spike_max"),
         F.col("peak_date").alias("spike_date"), F.col("alert").alias("spike_alert"))
-    keys = ["ledger_id", "year"]
-    out = (base.join(top, keys, "left").join(nonrent, keys, "left")
-           .join(spikes, keys, "left").join(fc, keys, "left"))
+
+    out = per_year.join(tops, keys, "left").join(spikes, keys, "left")
     tip = F.when(F.col("top_nonrent").isNotNull(), F.col("top_nonrent").isin(S.TIP_CATEGORIES))
     return out.select(
         "ledger_id", "year", "months", "monthly_average", "top_category", "top_total",

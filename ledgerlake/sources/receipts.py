@@ -78,11 +78,14 @@ def attach_receipts(ledger: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def receipt_outcomes(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file: ``no_expense``, ``unsupported``, ``superseded`` or ``attached``."""
-    described = describe_files(files.select("path", "modificationTime", "length", "content"))
+    """Per file: ``no_expense``, ``unsupported``, ``superseded`` or ``attached``.
+    File contents are never read."""
+    described = describe_files(files.select("path", "modificationTime", "length"))
     keys = ledger.select("ledger_id", "id").withColumn("_exists", F.lit(True))
-    winners = winning_files(described).select("ledger_id", "id", F.col("path").alias("_winner"))
-    tagged = (described.drop("content").join(keys, ["ledger_id", "id"], "left")
+    newest = F.min(F.struct(F.negative(F.unix_micros("modificationTime")).alias("neg"), F.col("path")))
+    winners = (described.where(F.col("supported")).groupBy("ledger_id", "id")
+               .agg(newest.alias("_w")).select("ledger_id", "id", F.col("_w.path").alias("_winner")))
+    tagged = (described.join(keys, ["ledger_id", "id"], "left")
               .join(winners, ["ledger_id", "id"], "left"))
     outcome = (F.when(F.col("_exists").isNull(), F.lit("no_expense"))
                .when(~F.col("supported"), F.lit("unsupported"))

@@ -20,7 +20,9 @@ def test_month_filter_reaches_the_scan(spark, small_dir):
 ])
 def test_reports_never_read_attachment_bytes(spark, small_dir, job):
     p = plan(job(spark, small_dir))
-    assert "ReadSchema" in p and "attachment_data" not in p
+    assert "attachment_data" not in p
+    if "FileScan" in p:
+        assert "ReadSchema" in p
 
 
 @pytest.mark.parametrize("job", [
@@ -33,6 +35,6 @@ def test_no_python_in_the_plan(spark, small_dir, job):
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p and "PythonUDF" not in p
 
 
-def test_positions_use_range_partitioning(spark, small_dir):
+def test_positions_read_the_checkpointed_rows(spark, small_dir):
     p = plan(reports.expenses_newest_first(spark, small_dir))
-    assert "rangepartitioning" in p.lower()
+    assert "ExistingRDD" in p and "FileScan" not in p
