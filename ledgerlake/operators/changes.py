@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
 from ledgerlake.functions import category_clean, utc_date
+from ledgerlake.operators.filters import filter_month
 from ledgerlake.operators.reports import money_sum
 
 KEY = ["ledger_id", "id"]
@@ -189,14 +190,20 @@ def edit_expenses(ledger: DataFrame, edits: DataFrame) -> EditResult:
     return EditResult(apply_resolved(ledger, resolved), rejected)
 
 
-def lookup_by_name(ledger: DataFrame, names: DataFrame) -> DataFrame:
+def lookup_by_name(ledger: DataFrame, names: DataFrame, month: int | None = None,
+                   year: int | None = None) -> DataFrame:
     """For each distinct (ledger_id, name) asked for, the ledger's expense with
-    exactly that name and the lowest id, with its date and amount.
+    exactly that name and the lowest id, with its date and amount. With
+    ``month`` and ``year``, only expenses of that month are candidates (the
+    month the name was picked from), so a recurring expense of another month is
+    never chosen.
 
     The ledger is first reduced to one candidate per (ledger_id, name) by an
     aggregation, so a name repeated thousands of times in a large ledger is
     combined map-side instead of landing in one join task."""
     wanted = names.where(F.col("name").isNotNull()).select("ledger_id", "name").distinct()
+    if month is not None and year is not None:
+        ledger = filter_month(ledger, month, year)
     first = (ledger.where(F.col("name").isNotNull())
              .groupBy("ledger_id", "name").agg(F.min(F.struct("id", "date", "amount")).alias("_f")))
     return (first.join(wanted, ["ledger_id", "name"], "inner")

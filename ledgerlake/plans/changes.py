@@ -49,14 +49,16 @@ def add_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None
     accepted submissions as ledger rows (rejects are ``InsertResult.rejected``)."""
     ledger, inserts = _inputs(spark, base_dir, "expenses", "expense_inserts")
     result = changes.add_expenses(ledger, inserts)
-    versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_after_inserts"))
+    versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_after_inserts"),
+                         side={"rejected": result.rejected})
     return result.accepted.select(*S.EXPENSE_COLUMNS, "request_id")
 
 
 def edit_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
     result = changes.edit_expenses(ledger, edits)
-    written = versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_after_edits"))
+    written = versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_after_edits"),
+                                   side={"rejected": result.rejected})
     return written.select(*S.EXPENSE_COLUMNS)
 
 
@@ -82,7 +84,8 @@ def lookup_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
 def delete_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     ledger, deletes = _inputs(spark, base_dir, "expenses", "expense_deletes")
     written = versions.commit_next(changes.delete_expenses(ledger, deletes),
-                                   _root(spark, warehouse, "ledger_after_deletes"))
+                                   _root(spark, warehouse, "ledger_after_deletes"),
+                                   side={"removed": changes.deleted_count(ledger, deletes)})
     return written.select(*S.EXPENSE_COLUMNS)
 
 
@@ -97,8 +100,10 @@ def ledger_change_apply(spark: SparkSession, base_dir: str, warehouse: str | Non
     ledger, inserts, edits, deletes = _inputs(
         spark, base_dir, "expenses", "expense_inserts", "expense_edits", "expense_deletes")
     result = changes.apply_changes(ledger, inserts, edits, deletes)
-    versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_changes"))
-    return result.summary
+    versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_changes"),
+                         side={"summary": result.summary, "rejected_inserts": result.rejected_inserts,
+                               "rejected_edits": result.rejected_edits})
+    return versions.read_side(spark, _root(spark, warehouse, "ledger_changes"), "summary")
 
 
 def ledger_write(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:

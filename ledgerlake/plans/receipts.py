@@ -15,7 +15,10 @@ def receipt_folder_ingest(spark: SparkSession, base_dir: str, warehouse: str | N
     ledger = read_expenses(spark, base_dir)
     files = read_table(spark, base_dir, "receipt_files")
     root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/ledger_with_receipts"
-    written = versions.commit_next(receipts.attach_receipts(ledger, files), root)
+    report = receipts.receipt_outcomes(ledger, files)
+    written = versions.commit_next(
+        receipts.attach_receipts(ledger, files), root,
+        side={"unattached": report.where(report.outcome.isin("unsupported", "no_expense"))})
     return written.select(*S.EXPENSE_COLUMNS)
 
 

@@ -78,7 +78,7 @@ def replay_batches(ledger: DataFrame, inserts: DataFrame, root: str) -> DataFram
         deltas = f"{root}/deltas-{uuid.uuid4().hex}"
         todo = [r["batch_id"] for r in pending]
         (appended.where(F.col("batch_id").isin(todo)).select(*S.EXPENSE_COLUMNS, "batch_id")
-         .repartition("batch_id", "ledger_id", "id")
+         .hint("rebalance", "batch_id")
          .write.mode("errorifexists").partitionBy("batch_id").parquet(deltas))
         if done:
             rows, amount = done[-1]["rows_after"], done[-1]["amount_after"]

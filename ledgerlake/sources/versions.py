@@ -57,19 +57,27 @@ def with_period_columns(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
 
 
-def write_version(ledger: DataFrame, root: str, version: int) -> str:
+def write_version(ledger: DataFrame, root: str, version: int,
+                  side: dict[str, DataFrame] | None = None) -> str:
     """Write ``ledger`` as ``version`` under ``root`` and commit it; returns its path.
 
-    Rows are range-partitioned on (year, month, ledger_id, id) before the write, so
-    each task covers a narrow span of months (few files per task, no task holding
-    a hot ledger alone) and files come out sorted for min/max pruning.
+    The ``rebalance`` hint shuffles rows by (year, month) in one pass and lets
+    adaptive execution split a month that is too large over several tasks and
+    merge small ones, so each month gets few files and no task holds a hot month
+    alone. Files are sorted by ledger and id for min/max pruning on read.
+
+    ``side`` outputs (rejects, counts, reports) are written inside the version as
+    hidden ``_<name>`` folders, which ledger reads skip, and become visible with
+    the same commit record.
     """
     spark = ledger.sparkSession
     path = f"{root}/v{version:09d}-{uuid.uuid4().hex}"
     keyed = with_period_columns(ledger.select(*S.EXPENSE_COLUMNS))
     order = ["year", "month", "ledger_id", "id"]
-    (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    (keyed.hint("rebalance", "year", "month").sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
+    for name, df in (side or {}).items():
+        df.write.mode("errorifexists").parquet(f"{path}/_{name}")
     record = spark.createDataFrame([(version, path, None)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/{COMMITS}/v{version:09d}-{uuid.uuid4().hex}")
     return path
@@ -85,8 +93,20 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if latest is None else read_version(spark, latest[1])
 
 
-def commit_next(ledger: DataFrame, root: str) -> DataFrame:
-    """Write ``ledger`` as the next version under ``root`` and return it read back."""
+def commit_next(ledger: DataFrame, root: str, side: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write ``ledger`` (and its side outputs) as the next version under ``root``
+    and return the ledger read back."""
     spark = ledger.sparkSession
-    path = write_version(ledger, root, next_version(spark, root))
+    path = write_version(ledger, root, next_version(spark, root), side)
     return read_version(spark, path)
+
+
+def read_side(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A side output of the newest committed version, or None."""
+    latest = latest_commit(spark, root)
+    if latest is None:
+        return None
+    try:
+        return spark.read.parquet(f"{latest[1]}/_{name}")
+    except AnalysisException:
+        return None

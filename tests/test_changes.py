@@ -150,3 +150,21 @@ def test_replay_resumes_after_last_committed_batch(spark, scratch):
     assert out[3]["amount_after"] == Decimal("5613.00")  # 5610 stored + 1 + 2
     assert read_replayed_version(spark, g, root, 2).count() == 17
     assert read_replayed_version(spark, g, root, 1).count() == 16
+
+
+def test_change_jobs_commit_side_outputs_with_the_version(spark, small_dir, scratch):
+    from ledgerlake.plans import changes as jobs
+    from ledgerlake.plans import receipts as receipt_jobs
+    summary = jobs.ledger_change_apply(spark, small_dir, warehouse=scratch)
+    assert summary.count() > 0
+    for name in ("summary", "rejected_inserts", "rejected_edits"):
+        assert versions.read_side(spark, f"{scratch}/ledger_changes", name) is not None
+    # hidden side folders never show up as ledger rows
+    ledger_rows = versions.read_latest(spark, f"{scratch}/ledger_changes").count()
+    assert ledger_rows == summary.agg(F.sum("rows_after")).first()[0]
+    jobs.delete_expenses_batch(spark, small_dir, warehouse=scratch)
+    removed = versions.read_side(spark, f"{scratch}/ledger_after_deletes", "removed")
+    assert removed.columns == ["ledger_id", "removed"]
+    receipt_jobs.receipt_folder_ingest(spark, small_dir, warehouse=scratch)
+    unattached = versions.read_side(spark, f"{scratch}/ledger_with_receipts", "unattached")
+    assert set(r["outcome"] for r in unattached.collect()) <= {"unsupported", "no_expense"}

@@ -99,6 +99,8 @@ def test_lookup_by_name_takes_lowest_id(spark, g):
     names = spark.createDataFrame([(1, "Power"), (1, "Nothing"), (1, None)], "ledger_id long, name string")
     got = changes.lookup_by_name(g, names).collect()
     assert [(r["name"], r["id"]) for r in got] == [("Power", "02")]
+    april = changes.lookup_by_name(g, names, month=4, year=2024).collect()
+    assert [(r["name"], r["id"]) for r in april] == [("Power", "06")]
 
 
 def test_top_category_tie_goes_to_code_point_order(g):
