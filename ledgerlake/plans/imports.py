@@ -62,9 +62,14 @@ SELECT *,
 FROM p
 """
 
-AMOUNT_READINGS_SQL = f"""
-SELECT source_file, line_no, a::VARCHAR AS raw, amount FROM ({PARSED_LINES_SQL})
-WHERE valid AND a IS NOT NULL
+AMOUNT_READINGS_SQL = """
+WITH o AS (
+  SELECT source_file, line_no, json_extract(line, '$.amount') AS a
+  FROM expense_docs WHERE json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT')
+SELECT source_file, line_no, a::VARCHAR AS raw,
+  CASE WHEN json_type(a) IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN TRY_CAST(a::VARCHAR AS DECIMAL(18,2))
+       WHEN json_type(a) = 'VARCHAR' THEN TRY_CAST(replace(a ->> '$', ',', '.') AS DECIMAL(18,2)) END AS amount
+FROM o WHERE a IS NOT NULL
 """
 
 IMPORT_ERRORS_SQL = f"""

@@ -146,9 +146,11 @@ _RAW_NUMBER_AMOUNT = r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def amount_parse(docs: DataFrame) -> DataFrame:
-    """Each valid line with an amount field (null included): the raw JSON text of
-    the amount (strings keep their quotes) and its reading as cents-exact decimal."""
-    lines = parse_lines(docs).where(F.col("valid"))
+    """Each line that is a JSON object with an amount field (null included): the
+    raw JSON text of the amount (strings keep their quotes) and its reading as
+    cents-exact decimal. An ``_id`` is not needed here."""
+    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    lines = parse_lines(docs).where(is_object)
     value = _field("amount")
     amount, _ = amount_of(value)
     raw = F.when(_is_number(_kind(value)), F.regexp_extract(F.col("line"), _RAW_NUMBER_AMOUNT, 1)) \

@@ -53,7 +53,7 @@ def test_quarantine_and_error_summary(spark):
 def test_amount_readings_keep_raw_text(spark):
     got = {r["line_no"]: (r["raw"], r["amount"]) for r in exports.amount_parse(docs(spark, LINES)).collect()}
     assert got == {1: ("12.5", Decimal("12.50")), 2: ('"12,50"', Decimal("12.50")), 3: ('"1.234,56"', None),
-                   4: ("1232.0", Decimal("1232.00")), 5: ("null", None)}
+                   4: ("1232.0", Decimal("1232.00")), 5: ("null", None), 7: ("1", Decimal("1.00"))}
 
 
 def test_latest_export_wins(spark):
