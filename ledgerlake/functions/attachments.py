@@ -21,10 +21,6 @@ def attachment_state(data: Column, mime: Column) -> Column:
     )
 
 
-def is_pdf(data: Column, mime: Column) -> Column:
-    return attachment_state(data, mime) == F.lit("pdf")
-
-
 def data_uri(data: Column) -> Column:
     """A download URI with standard padded base64 and no line breaks.
 

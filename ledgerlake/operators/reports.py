@@ -37,13 +37,6 @@ def dated(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("date").isNotNull())
 
 
-def with_date_parts(ledger: DataFrame) -> DataFrame:
-    """Add year, month and day of month (NULL for a NULL date)."""
-    return (ledger.withColumn("year", F.year("date"))
-            .withColumn("month", F.month("date"))
-            .withColumn("day", F.dayofmonth("date")))
-
-
 # ---- whole-history totals -------------------------------------------------
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:

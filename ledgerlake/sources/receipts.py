@@ -18,7 +18,11 @@ _PATH_TAIL = r"([^/]*)/([^/]*)/([^/]*)$"
 
 
 def read_receipt_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as one row of the binaryFile schema."""
+    """Every file under ``root`` as one row of the binaryFile schema.
+
+    Spark's binaryFile source does not list zero-byte files; a listing that
+    includes them (as a table in the same schema) can be passed to the jobs
+    instead of this reader."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .load(root).select("path", "modificationTime", "length", "content"))
 

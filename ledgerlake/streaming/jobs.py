@@ -41,8 +41,8 @@ def read_stream_table(spark: SparkSession, folder: str, schema: T.StructType,
 
 def read_receipt_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Files landing in the receipt folder, as a stream in the binaryFile schema."""
-    return (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(folder).select("path", "modificationTime", "length", "content"))
+    return (spark.readStream.format("binaryFile").schema(S.RECEIPT_FILES)
+            .option("recursiveFileLookup", "true").load(folder))
 
 
 def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:

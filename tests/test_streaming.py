@@ -133,3 +133,17 @@ def test_export_stream_reads_json_lines_files(spark, scratch):
     assert [(r["id"], r["amount"]) for r in got] == [("c1", Decimal("3.50"))]
     q = epochs.read_part(spark, f"{scratch}/out", "quarantine", jobs.QUARANTINE).collect()
     assert [r["line_no"] for r in q] == [2]
+
+
+def test_receipt_stream_from_a_real_folder(spark, scratch):
+    from tests.test_receipts import write
+    g = golden(spark)
+    t0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc).timestamp()
+    folder = f"{scratch}/landing"
+    write(folder, "1/02/first.PDF", b"%PDF-1", t0)
+    write(folder, "1/02/second.png", b"\x89PNG", t0 + 10)
+    stream = jobs.read_receipt_stream(spark, folder)
+    run(jobs.start_receipt_ingest(stream, g, f"{scratch}/out", f"{scratch}/ckpt"))
+    rows = {r["id"]: r for r in jobs.read_receipted_ledger(spark, g, f"{scratch}/out").collect()}
+    assert (rows["02"]["attachment_name"], rows["02"]["attachment_type"]) == ("second.png", "image/png")
+    assert bytes(rows["02"]["attachment_data"]) == b"\x89PNG"
