@@ -32,6 +32,22 @@ _EDIT_FIELDS = ["name", "amount", "date", "category", "notes", "is_paid", "payme
 
 # ---- inserts ------------------------------------------------------------------
 
+def best_delivery(inserts: DataFrame) -> DataFrame:
+    """(ledger_id, request_id, ``_f``): the submission's best delivery as a struct
+    ordered by batch_id, submitted_at, validity, then the other fields.
+
+    ``min`` of the struct is associative, so the same expression serves a batch
+    aggregation (combined map-side) and a streaming aggregation (kept in state)."""
+    invalid = validation_error(F.col("name"), F.col("amount")).isNotNull()
+    first = F.min(F.struct("batch_id", "submitted_at", invalid.alias("_invalid"), *_SUBMISSION_PAYLOAD))
+    return inserts.groupBy(*SUBMISSION).agg(first.alias("_f"))
+
+
+def flatten_delivery(best: DataFrame) -> DataFrame:
+    return best.select(*SUBMISSION, *[F.col(f"_f.{c}").alias(c)
+                                      for c in ["batch_id", "submitted_at", *_SUBMISSION_PAYLOAD]])
+
+
 def submissions(inserts: DataFrame) -> DataFrame:
     """One row per (ledger_id, request_id): the delivery with the lowest batch_id,
     then the earliest submitted_at. Retries and late copies count once.
@@ -39,12 +55,7 @@ def submissions(inserts: DataFrame) -> DataFrame:
     Deliveries that tie on both but differ in content are resolved
     deterministically: a delivery that passes validation first, then by the
     remaining fields in column order (NULL first)."""
-    invalid = validation_error(F.col("name"), F.col("amount")).isNotNull()
-    first = F.min(F.struct("batch_id", "submitted_at", invalid.alias("_invalid"),
-                           *_SUBMISSION_PAYLOAD)).alias("_f")
-    return (inserts.groupBy(*SUBMISSION).agg(first)
-            .select(*SUBMISSION, *[F.col(f"_f.{c}").alias(c)
-                                   for c in ["batch_id", "submitted_at", *_SUBMISSION_PAYLOAD]]))
+    return flatten_delivery(best_delivery(inserts))
 
 
 def validation_error(name: Column, amount: Column) -> Column:

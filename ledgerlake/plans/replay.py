@@ -94,6 +94,8 @@ def replay_batches(ledger: DataFrame, inserts: DataFrame, root: str) -> DataFram
         # One write commits the versions of every pending batch, in batch order.
         spark.createDataFrame(records, REPLAY_COMMIT).coalesce(1).write.mode("errorifexists").json(
             f"{root}/_commits/b{pending[0]['batch_id']:012d}-{uuid.uuid4().hex}")
+    if not pending and not done:
+        return spark.createDataFrame([], REPLAY_COMMIT).drop("deltas")
     return (spark.read.schema(REPLAY_COMMIT).option("recursiveFileLookup", "true")
             .json(f"{root}/_commits")
             .dropDuplicates(["batch_id"]).drop("deltas"))

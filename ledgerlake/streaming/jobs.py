@@ -63,38 +63,50 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 DECIDED = T.StructType(S.EXPENSE_FIELDS + [
     T.StructField("request_id", T.StringType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("error", T.StringType())])
+    T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
 def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str,
                         trigger_once: bool = True) -> StreamingQuery:
-    """Append each accepted submission exactly once; rejects are kept beside them.
-
-    A submission already decided in a committed epoch is skipped, so retries in
-    later batches and replays after a restart add nothing."""
+    """Decide every submission exactly once, whatever the arrival order.
+
+    The best delivery per (ledger_id, request_id) is a streaming aggregation kept
+    in Spark's state store, so a micro-batch costs work in proportion to its own
+    size. Each epoch commits the submissions it touched, as ledger rows with their
+    verdict; readers take each submission's latest committed row. Retries and
+    replays after a restart therefore never append a submission twice, and a late
+    delivery that ranks first replaces the earlier choice."""
     log = EpochLog(inserts.sparkSession, output)
+    best = changes.best_delivery(inserts)
 
     def process(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
-        subs = changes.submissions(batch).withColumn(
+        subs = changes.flatten_delivery(batch).withColumn(
             "error", changes.validation_error(F.col("name"), F.col("amount")))
-        seen = log.read("submissions", DECIDED).select("ledger_id", "request_id")
-        fresh = subs.join(seen, ["ledger_id", "request_id"], "left_anti")
-        rows = changes.as_ledger_rows(fresh, keep=("batch_id", "error"))
+        rows = (changes.as_ledger_rows(subs, keep=("batch_id", "error"))
+                .withColumn("epoch", F.lit(epoch).cast("bigint")))
         log.commit(epoch, {"submissions": rows.select(*[f.name for f in DECIDED.fields])})
-    return _start(inserts, process, checkpoint, trigger_once)
+    return _start(best, process, checkpoint, trigger_once, output_mode="update")
+
+
+def _decided(spark: SparkSession, output: str) -> DataFrame:
+    """Each submission's latest committed row."""
+    rows = read_part(spark, output, "submissions", DECIDED)
+    cols = [f.name for f in DECIDED.fields if f.name not in ("ledger_id", "request_id", "epoch")]
+    latest = F.max_by(F.struct(*cols), "epoch").alias("_l")
+    return rows.groupBy("ledger_id", "request_id").agg(latest).select(
+        "ledger_id", "request_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """Accepted submissions as ledger rows, with request_id."""
-    decided = read_part(spark, output, "submissions", DECIDED)
-    return decided.where(F.col("error").isNull()).select(*S.EXPENSE_COLUMNS, "request_id")
+    return _decided(spark, output).where(F.col("error").isNull()).select(*S.EXPENSE_COLUMNS, "request_id")
 
 
 def read_ingest_rejects(spark: SparkSession, output: str) -> DataFrame:
-    decided = read_part(spark, output, "submissions", DECIDED)
-    return decided.where(F.col("error").isNotNull()).select("ledger_id", "request_id", "batch_id", "error")
+    return (_decided(spark, output).where(F.col("error").isNotNull())
+            .select("ledger_id", "request_id", "batch_id", "error"))
 
 
 # ---- edits --------------------------------------------------------------------

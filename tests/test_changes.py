@@ -168,3 +168,17 @@ def test_change_jobs_commit_side_outputs_with_the_version(spark, small_dir, scra
     receipt_jobs.receipt_folder_ingest(spark, small_dir, warehouse=scratch)
     unattached = versions.read_side(spark, f"{scratch}/ledger_with_receipts", "unattached")
     assert set(r["outcome"] for r in unattached.collect()) <= {"unsupported", "no_expense"}
+
+
+def test_replay_of_no_batches_is_empty(spark, scratch):
+    out = replay_batches(golden(spark), inserts(spark, []), f"{scratch}/replay")
+    assert out.count() == 0 and out.columns == ["batch_id", "accepted", "rejected", "rows_after", "amount_after"]
+
+
+def test_empty_change_batches_keep_the_ledger(spark):
+    g = golden(spark)
+    result = changes.apply_changes(g, inserts(spark, []), edits(spark, []),
+                                   spark.createDataFrame([], S.EXPENSE_DELETES))
+    assert result.ledger.count() == 15
+    s = {r["ledger_id"]: (r["rows_before"], r["rows_after"], r["edited"]) for r in result.summary.collect()}
+    assert s == {1: (7, 7, 0), 2: (3, 3, 0), 3: (4, 4, 0), 4: (1, 1, 0)}

@@ -147,3 +147,24 @@ def test_receipt_stream_from_a_real_folder(spark, scratch):
     rows = {r["id"]: r for r in jobs.read_receipted_ledger(spark, g, f"{scratch}/out").collect()}
     assert (rows["02"]["attachment_name"], rows["02"]["attachment_type"]) == ("second.png", "image/png")
     assert bytes(rows["02"]["attachment_data"]) == b"\x89PNG"
+
+
+def test_insert_stream_late_better_delivery_wins(spark, scratch):
+    batch = inserts(spark, [
+        {"batch_id": 2, "ledger_id": 1, "request_id": "a", "name": "A", "amount": None},
+        {"batch_id": 1, "ledger_id": 1, "request_id": "a", "name": "A", "amount": 4},
+        {"batch_id": 1, "ledger_id": 1, "request_id": "b", "name": "B", "amount": 1},
+        {"batch_id": 3, "ledger_id": 1, "request_id": "b", "name": "", "amount": 1},
+    ])
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(batch.where("batch_id = 2"), landing)
+    stream = jobs.read_stream_table(spark, landing, S.EXPENSE_INSERTS, max_files_per_trigger=1)
+    run(jobs.start_insert_ingest(stream, out, ckpt))
+    assert [r["request_id"] for r in jobs.read_ingest_rejects(spark, out).collect()] == ["a"]
+    land(batch.where("batch_id = 1"), landing)
+    land(batch.where("batch_id = 3"), landing)
+    stream = jobs.read_stream_table(spark, landing, S.EXPENSE_INSERTS, max_files_per_trigger=1)
+    run(jobs.start_insert_ingest(stream, out, ckpt))
+    got = {r["request_id"]: r["amount"] for r in jobs.read_ingested(spark, out).collect()}
+    assert got == {"a": Decimal("4.00"), "b": Decimal("1.00")}
+    assert jobs.read_ingest_rejects(spark, out).count() == 0
