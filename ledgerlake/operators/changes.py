@@ -102,7 +102,7 @@ def add_expenses(ledger: DataFrame, inserts: DataFrame) -> InsertResult:
     subs = submissions(inserts).withColumn("error", validation_error(F.col("name"), F.col("amount")))
     accepted = as_ledger_rows(subs.where(F.col("error").isNull()))
     rejected = subs.where(F.col("error").isNotNull()).select(*SUBMISSION, "batch_id", "error")
-    appended = accepted.join(ledger.select(*KEY), KEY, "left_anti")
+    appended = accepted.join(ledger.select(*KEY), KEY, "left_anti").select(*accepted.columns)
     new_ledger = ledger.select(*S.EXPENSE_COLUMNS).unionByName(appended.select(*S.EXPENSE_COLUMNS))
     return InsertResult(accepted, rejected, appended, new_ledger)
 
@@ -229,8 +229,9 @@ def delete_keys(deletes: DataFrame) -> DataFrame:
 
 
 def delete_expenses(ledger: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Rows named by no request (exact, case-sensitive match on both keys)."""
-    return ledger.join(delete_keys(deletes), KEY, "left_anti")
+    """Rows named by no request (exact, case-sensitive match on both keys), in the
+    ledger's own column order."""
+    return ledger.join(delete_keys(deletes), KEY, "left_anti").select(*ledger.columns)
 
 
 def deleted_count(ledger: DataFrame, deletes: DataFrame) -> DataFrame:
