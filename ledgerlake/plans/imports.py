@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import warehouse_dir
@@ -20,11 +23,16 @@ def import_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_import_export(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Typed ledger from the export. The quarantined lines and the typed ledger are
     written under ``warehouse``; the typed ledger is returned as read back."""
-    import uuid
     docs = read_table(spark, base_dir, "expense_docs")
     root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/import-{uuid.uuid4().hex}"
-    exports.quarantine(docs).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    exports.import_ledger(docs).write.mode("errorifexists").parquet(f"{root}/ledger")
+    # Both outputs come from one parse of every line, kept on executor disk for
+    # the two writes (a lost block is parsed again from the export).
+    parsed = exports.parse_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        exports.quarantine(docs, parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
+        exports.import_ledger(docs, parsed).write.mode("errorifexists").parquet(f"{root}/ledger")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{root}/ledger")
 
 

@@ -83,10 +83,10 @@ def date_of(value: Column) -> Column:
             .when(kind == F.lit("STRING"), from_text))
 
 
-def typed_documents(docs: DataFrame) -> DataFrame:
+def typed_documents(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every valid line as a typed ledger row with ``errors`` and its origin
-    (source_file, line_no, exported_at)."""
-    lines = parse_lines(docs).where(F.col("valid"))
+    (source_file, line_no, exported_at). ``parsed`` reuses ``parse_lines(docs)``."""
+    lines = (parsed if parsed is not None else parse_lines(docs)).where(F.col("valid"))
     amount, bad_amount = amount_of(_field("amount"))
     date = date_of(_field("date"))
     bad_date = date.isNull()
@@ -112,9 +112,10 @@ def typed_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(docs: DataFrame) -> DataFrame:
+def quarantine(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Lines that are not a JSON object with ``_id.$oid``, with file and line number."""
-    return parse_lines(docs).where(~F.col("valid")).select("source_file", "line_no", "exported_at", "line")
+    lines = parsed if parsed is not None else parse_lines(docs)
+    return lines.where(~F.col("valid")).select("source_file", "line_no", "exported_at", "line")
 
 
 _DOC_PAYLOAD = [c for c in S.EXPENSE_COLUMNS if c != "id"] + ["errors"]
@@ -133,9 +134,9 @@ def latest_documents(typed: DataFrame, keep_origin: bool = False) -> DataFrame:
         "id", *[F.col(f"_b.{c}").alias(c) for c in _DOC_PAYLOAD + kept])
 
 
-def import_ledger(docs: DataFrame) -> DataFrame:
+def import_ledger(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The typed ledger (with ``errors``) from raw export lines."""
-    return latest_documents(typed_documents(docs)).select(*S.EXPENSE_COLUMNS, "errors")
+    return latest_documents(typed_documents(docs, parsed)).select(*S.EXPENSE_COLUMNS, "errors")
 
 
 # The text of a top-level JSON number value of "amount" in the raw line. A VARIANT
