@@ -12,7 +12,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlake",
     """A session with the settings these jobs assume.
 
     UTC session time zone, adaptive execution (partition coalescing, skew-join
-    splitting, runtime broadcast only under the size threshold) and no web UI.
+    splitting, runtime broadcast only under the size threshold), RocksDB for
+    streaming state, and no web UI.
     On a cluster pass ``master=None`` and size ``shuffle_partitions`` to the data.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -27,6 +28,10 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlake",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state (best delivery per submission) grows with the number of
+        # submissions; RocksDB keeps it off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():
