@@ -1,7 +1,7 @@
 """Annual analysis: monthly series and their change, forecast, top categories,
 saving tip, daily spike alert and the day x category matrix.
 
-Rules kept from the dashboard this library replaces:
+Rules of the analysis:
 
 * A year's series holds only months that have rows; gaps are skipped, never
   filled with 0, and December never precedes the next January.

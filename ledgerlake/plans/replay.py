@@ -67,7 +67,7 @@ def _commits(spark: SparkSession, root: str) -> list:
 def replay_batches(ledger: DataFrame, inserts: DataFrame, root: str) -> DataFrame:
     """Commit one version per batch under ``root``; returns the commit records.
 
-    Only per-batch summaries (one row per batch) reach the driver."""
+    Only per-batch summaries (one row per batch) reach the Spark driver."""
     spark = ledger.sparkSession
     done = _commits(spark, root)
     done_batches = {r["batch_id"] for r in done}

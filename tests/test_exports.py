@@ -65,3 +65,16 @@ def test_latest_export_wins(spark):
                      dt.datetime(2024, 2, 1, tzinfo=UTC), "export/b.jsonl")
     assert exports.import_ledger(older.union(newer)).first()["amount"] == Decimal("2.00")
     assert exports.import_ledger(older.union(newer).union(same_time)).first()["amount"] == Decimal("3.00")
+
+
+def test_import_job_writes_quarantine_and_ledger(spark, odd_dir, scratch):
+    import glob
+
+    from ledgerlake.plans import imports as jobs
+    ledger = jobs.ledger_import_export(spark, odd_dir, warehouse=scratch)
+    run = glob.glob(f"{scratch}/import-*")
+    assert len(run) == 1
+    quarantined = spark.read.parquet(f"{run[0]}/quarantine")
+    summary = jobs.import_error_summary(spark, odd_dir).agg({"invalid": "sum"}).first()[0]
+    assert quarantined.count() == summary > 0
+    assert ledger.count() == ledger.select("id").distinct().count()
