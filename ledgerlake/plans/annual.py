@@ -12,62 +12,82 @@ from ledgerlake.sources.tables import read_expenses
 
 
 def monthly_totals_year(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One year's spending per ledger and month, rent included: the annual bar chart."""
     return annual.monthly_totals_year(read_expenses(spark, base_dir), year)
 
 
 def monthly_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average monthly spending per ledger-year over the months that have expenses."""
     return annual.monthly_average(annual.monthly_series(read_expenses(spark, base_dir)))
 
 
 def monthly_pct_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's total and its percent change against the previous month with
+    expenses in the same year."""
     changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
     return changes.select("ledger_id", "year", "month", "total", "pct")
 
 
 def monthly_value_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's change in reais against the previous month with expenses, with
+    its direction and size."""
     changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
     return annual.monthly_value_change(changes)
 
 
 def percent_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's percent change as text with two decimals, ``25.00%``."""
     changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
     return changes.select("ledger_id", "year", "month", percent_text(F.col("pct")).alias("pct_text"))
 
 
 def next_month_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of the month after each ledger-year's last month with expenses, from the
+    last three months and their growth, with a status."""
     changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
     return annual.forecast(changes)
 
 
 def category_totals_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories per ledger-year ranked by spending, rent included."""
     return annual.category_totals_year(read_expenses(spark, base_dir))
 
 
 def category_share_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's percentage of a ledger-year's categorized spending: the annual pie."""
     return annual.category_share_year(read_expenses(spark, base_dir))
 
 
 def top_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The costliest category per ledger-year, rent included."""
     return annual.top_category(read_expenses(spark, base_dir))
 
 
 def top_category_excluding_rent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The costliest non-rent category per ledger-year, with its total."""
     return annual.top_category_excluding_rent(read_expenses(spark, base_dir))
 
 
 def saving_tip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A saving tip for ledger-years whose costliest non-rent category is water, power or
+    internet."""
     return annual.saving_tip(read_expenses(spark, base_dir))
 
 
 def daily_spike_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger-years whose costliest non-rent day exceeds 1.5 times the mean such day, with
+    that day."""
     return annual.daily_spike_alert(read_expenses(spark, base_dir))
 
 
 def day_category_pivot(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One year's day x category matrix of non-rent spending per ledger: the stacked daily
+    chart."""
     return annual.day_category_pivot(read_expenses(spark, base_dir), year)
 
 
 def annual_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole annual analysis, one row per ledger-year."""
     return annual.annual_report(read_expenses(spark, base_dir))
 
 

@@ -27,10 +27,12 @@ def _inputs(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 
 
 def expense_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first validation rule each submission breaks (or NULL), before insertion."""
     return changes.expense_validate(read_table(spark, base_dir, "expense_inserts"))
 
 
 def category_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each submitted category label with its form tokens removed."""
     from ledgerlake.functions import category_clean as clean
     cats = read_table(spark, base_dir, "expense_inserts").select("category").where(
         F.col("category").isNotNull()).distinct()
@@ -38,6 +40,7 @@ def category_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each submitted date reduced to its UTC calendar date."""
     from ledgerlake.functions import utc_date
     dates = read_table(spark, base_dir, "expense_inserts").select(
         F.col("date").alias("submitted_date")).where(F.col("submitted_date").isNotNull()).distinct()
@@ -55,6 +58,8 @@ def add_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None
 
 
 def edit_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Apply all edits to the stored ledger as a new version (rejects committed beside
+    it); returns the edited ledger."""
     ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
     result = changes.edit_expenses(ledger, edits)
     written = versions.commit_next(result.ledger, _root(spark, warehouse, "ledger_after_edits"),
@@ -63,25 +68,31 @@ def edit_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | Non
 
 
 def edit_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edits that change nothing, with the reason."""
     ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
     return changes.edit_rejects(ledger, edits)
 
 
 def latest_edit_per_expense(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each edited expense, the winning edit and the edit supplying the attachment."""
     ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
     return changes.latest_edit_per_expense(ledger, edits)
 
 
 def payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each edit's payment date, kept only when the edit marks the expense as paid."""
     return changes.edit_payment_status(read_table(spark, base_dir, "expense_edits"))
 
 
 def lookup_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each name an edit refers to, the ledger's first expense with exactly that name."""
     ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
     return changes.lookup_by_name(ledger, edits)
 
 
 def delete_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Remove the requested expenses as a new version (removal counts committed beside
+    it); returns the remaining ledger."""
     ledger, deletes = _inputs(spark, base_dir, "expenses", "expense_deletes")
     written = versions.commit_next(changes.delete_expenses(ledger, deletes),
                                    _root(spark, warehouse, "ledger_after_deletes"),
@@ -90,6 +101,7 @@ def delete_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | N
 
 
 def deleted_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ledger that asked for deletions, the stored expenses really removed."""
     ledger, deletes = _inputs(spark, base_dir, "expenses", "expense_deletes")
     return changes.deleted_count(ledger, deletes)
 

@@ -13,10 +13,13 @@ from ledgerlake.sources.tables import read_table
 
 
 def amount_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each export line's raw amount text and its reading as cents-exact decimal."""
     return exports.amount_parse(read_table(spark, base_dir, "expense_docs"))
 
 
 def import_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export file: lines, unreadable lines, and documents with unreadable amount or
+    date."""
     return exports.import_error_summary(read_table(spark, base_dir, "expense_docs"))
 
 

@@ -10,43 +10,56 @@ from ledgerlake.sources.tables import read_expenses, read_table
 
 
 def ledger_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ledger, the stored rows breaking each field rule: a data-quality report."""
     return quality.ledger_quality_audit(read_expenses(spark, base_dir))
 
 
 def category_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored category with its resolved value, whether it is known, its list
+    position and its row count."""
     return quality.category_resolve(read_expenses(spark, base_dir))
 
 
 def repeated_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of expenses entered more than once (same ledger, name, amount, date and
+    category) with their ids."""
     return quality.repeated_expenses(read_expenses(spark, base_dir))
 
 
 def retried_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert submissions delivered more than once, with how often and in which batches."""
     return quality.retried_requests(read_table(spark, base_dir, "expense_inserts"))
 
 
 def attachment_classify(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every expense's attachment state (none, image, pdf, unsupported, invalid type)
+    and size."""
     return attachments.attachment_classify(read_expenses(spark, base_dir))
 
 
 def attachment_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ledger and attachment state, the expenses and their total bytes."""
     return attachments.attachment_state_counts(read_expenses(spark, base_dir))
 
 
 def attachment_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored PDF receipt as a download data URI with its file name."""
     return attachments.attachment_export(read_expenses(spark, base_dir))
 
 
 def receipt_gallery_export(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                            year: int = DEFAULT_YEAR) -> DataFrame:
+    """One month's expenses with attachment state and a download link per PDF."""
     return attachments.receipt_gallery(read_expenses(spark, base_dir), month, year)
 
 
 def approx_distinct_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct expense names per ledger-year, cheap on very large ledgers."""
     return approx.approx_distinct_names(read_expenses(spark, base_dir))
 
 
 def approx_daily_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of day totals per ledger-year."""
     return approx.approx_daily_spend_quantiles(read_expenses(spark, base_dir))
 
 

@@ -12,6 +12,8 @@ from ledgerlake.sources.tables import read_expenses, read_table
 
 
 def receipt_folder_ingest(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Attach the newest supported receipt per expense as a new ledger version (files
+    left unattached committed beside it); returns the new ledger."""
     ledger = read_expenses(spark, base_dir)
     files = read_table(spark, base_dir, "receipt_files")
     root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/ledger_with_receipts"
@@ -23,6 +25,7 @@ def receipt_folder_ingest(spark: SparkSession, base_dir: str, warehouse: str | N
 
 
 def receipt_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each receipt file's outcome: attached, superseded, unsupported or no expense."""
     ledger = read_expenses(spark, base_dir)
     files = read_table(spark, base_dir, "receipt_files")
     return receipts.receipt_outcomes(ledger, files)

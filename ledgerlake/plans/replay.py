@@ -118,6 +118,9 @@ def read_replayed_version(spark: SparkSession, ledger: DataFrame, root: str, bat
 
 
 def ledger_batch_replay(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replay every insert batch onto the stored ledger, one committed version per
+    batch; returns per batch the accepted and rejected submissions and the ledger's
+    size and total after it."""
     ledger = read_table(spark, base_dir, "expenses")
     inserts = read_table(spark, base_dir, "expense_inserts")
     root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/replay-{uuid.uuid4().hex}"

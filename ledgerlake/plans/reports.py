@@ -17,66 +17,84 @@ def ledger_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_month(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                  year: int = DEFAULT_YEAR) -> DataFrame:
+    """The expenses dated in one calendar month (all columns, all ledgers)."""
     return filters.filter_month(read_expenses(spark, base_dir), month, year)
 
 
 def filter_year(spark: SparkSession, base_dir: str, year: int = 2023) -> DataFrame:
+    """The expenses dated in one calendar year (all columns, all ledgers)."""
     return filters.filter_year(read_expenses(spark, base_dir), year)
 
 
 def exclude_rent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every expense except those whose category is exactly ``Aluguel`` (rent); rows
+    without a category stay, for the non-rent analyses."""
     return filters.exclude_rent(read_expenses(spark, base_dir))
 
 
 def date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year, month and day of month of every expense date, the keys of all period reports."""
     return reports.date_parts(read_expenses(spark, base_dir))
 
 
 def date_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every expense date as ``dd/MM/yyyy`` and ``dd/MM`` for display."""
     return reports.date_labels(read_expenses(spark, base_dir))
 
 
 def money_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every amount as Brazilian money text, ``R$ 1.234,50``."""
     return reports.money_format(read_expenses(spark, base_dir))
 
 
 def expense_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-line label shown when picking expenses: ``name - R$ amount - date (category)``."""
     return reports.expense_labels(read_expenses(spark, base_dir))
 
 
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending per ledger and calendar month over all history, labelled ``M/YYYY``."""
     return reports.monthly_totals(read_expenses(spark, base_dir))
 
 
 def category_totals_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending and row count per ledger, month and category over all history, so
+    every monthly breakdown comes from one pass."""
     return reports.category_totals_all_months(read_expenses(spark, base_dir))
 
 
 def daily_totals_all_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending per ledger and calendar day, with its non-rent categorized part."""
     return reports.daily_totals_all_history(read_expenses(spark, base_dir))
 
 
 def platform_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spending per calendar month across all ledgers, with active ledgers, expenses
+    and the unpaid part."""
     return reports.platform_monthly_totals(read_expenses(spark, base_dir))
 
 
 def category_totals_month(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                           year: int = DEFAULT_YEAR) -> DataFrame:
+    """One month's spending per ledger and category; no category is its own group."""
     return reports.category_totals_month(read_expenses(spark, base_dir), month, year)
 
 
 def daily_totals_month(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                        year: int = DEFAULT_YEAR) -> DataFrame:
+    """One month's spending per ledger and day of month; empty days are absent."""
     return reports.daily_totals_month(read_expenses(spark, base_dir), month, year)
 
 
 def category_share_month(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                          year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each category's percentage of a ledger's month, the numbers behind the category pie."""
     return reports.category_share_month(read_expenses(spark, base_dir), month, year)
 
 
 def paid_unpaid_totals(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                        year: int = DEFAULT_YEAR) -> DataFrame:
+    """One month's spending per ledger split into paid and still unpaid."""
     return reports.paid_unpaid_totals(read_expenses(spark, base_dir), month, year)
 
 
@@ -89,15 +107,18 @@ def period_summary(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONT
 
 def period_statement(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                      year: int = DEFAULT_YEAR) -> DataFrame:
+    """One month's expenses per ledger, newest first, with display dates: the statement."""
     return reports.period_statement(read_expenses(spark, base_dir), month, year)
 
 
 def distinct_names(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
                    year: int = DEFAULT_YEAR) -> DataFrame:
+    """A month's distinct expense names per ledger, most recent first, as offered for editing."""
     return reports.distinct_names(read_expenses(spark, base_dir), month, year)
 
 
 def expenses_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The position of every expense in its ledger, newest first, the order all lists use."""
     return reports.expenses_newest_first(read_expenses(spark, base_dir))
 
 
