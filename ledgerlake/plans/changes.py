@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import functions
 from ledgerlake import schema as S
 from ledgerlake.operators import changes
 from ledgerlake.session import warehouse_dir
@@ -33,18 +34,16 @@ def expense_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each submitted category label with its form tokens removed."""
-    from ledgerlake.functions import category_clean as clean
     cats = read_table(spark, base_dir, "expense_inserts").select("category").where(
         F.col("category").isNotNull()).distinct()
-    return cats.select("category", clean(F.col("category")).alias("cleaned"))
+    return cats.select("category", functions.category_clean(F.col("category")).alias("cleaned"))
 
 
 def date_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each submitted date reduced to its UTC calendar date."""
-    from ledgerlake.functions import utc_date
     dates = read_table(spark, base_dir, "expense_inserts").select(
         F.col("date").alias("submitted_date")).where(F.col("submitted_date").isNotNull()).distinct()
-    return dates.select("submitted_date", utc_date(F.col("submitted_date")).alias("day"))
+    return dates.select("submitted_date", functions.utc_date(F.col("submitted_date")).alias("day"))
 
 
 def add_expenses_batch(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Ragged export lines. The documents are made up for the test."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
+from ledgerlake.plans import imports as jobs
 from ledgerlake.sources import exports
 
 UTC = dt.timezone.utc
@@ -68,9 +70,6 @@ def test_latest_export_wins(spark):
 
 
 def test_import_job_writes_quarantine_and_ledger(spark, odd_dir, scratch):
-    import glob
-
-    from ledgerlake.plans import imports as jobs
     ledger = jobs.ledger_import_export(spark, odd_dir, warehouse=scratch)
     run = glob.glob(f"{scratch}/import-*")
     assert len(run) == 1
