@@ -36,9 +36,11 @@ def ordered_positions(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     NULL. Runs one job at call time (the checkpoint).
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count adaptive execution may merge adjacent ranges,
+    # which keeps them in order.
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     shared_dir(spark)
     tagged = (
         ranged.withColumn("_tag", F.monotonically_increasing_id())
