@@ -140,6 +140,13 @@ def accepted_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     return classified_edits(ledger, edits).where(F.col("reason").isNull()).drop("reason")
 
 
+def usable_edits(edits: DataFrame) -> DataFrame:
+    """Distinct edits whose amount is usable (not NULL, not negative). Whether the
+    addressed expense exists is left to the join that applies them: an edit of an
+    unknown key simply matches nothing, so no pass over the ledger is spent on it."""
+    return distinct_edits(edits).where(F.col("amount").isNotNull() & (F.col("amount") >= 0))
+
+
 def resolve_edits(accepted: DataFrame) -> DataFrame:
     """Per edited expense: the number of edits, the winning (highest-seq) edit's
     fields, and the attachment of the highest-seq edit that carries one."""
@@ -165,8 +172,9 @@ def edit_payment_status(edits: DataFrame) -> DataFrame:
         "seq", "is_paid", payment_status(F.col("is_paid"), F.col("payment_date")).alias("payment_date"))
 
 
-def apply_resolved(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Overlay resolved edits on the ledger: one output row per ledger row."""
+def apply_resolved(ledger: DataFrame, resolved: DataFrame, flag: str | None = None) -> DataFrame:
+    """Overlay resolved edits on the ledger: one output row per ledger row. With
+    ``flag``, a boolean column of that name tells which rows an edit reached."""
     joined = ledger.join(resolved.drop("edits"), KEY, "left")
     hit = F.col("_w").isNotNull()
     def w(c: str) -> Column:
@@ -186,6 +194,8 @@ def apply_resolved(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
             cols.append(F.when(F.col("_a").isNotNull(), F.col(f"_a.{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
+    if flag:
+        cols.append(hit.alias(flag))
     return joined.select(*cols)
 
 
@@ -195,10 +205,10 @@ class EditResult(NamedTuple):
 
 
 def edit_expenses(ledger: DataFrame, edits: DataFrame) -> EditResult:
-    classified = classified_edits(ledger, edits)
-    resolved = resolve_edits(classified.where(F.col("reason").isNull()))
-    rejected = classified.where(F.col("reason").isNotNull()).select("seq", "ledger_id", "id", "reason")
-    return EditResult(apply_resolved(ledger, resolved), rejected)
+    """The edited ledger and the rejected edits. The ledger is joined once with the
+    resolved edits; only the rejects report checks the edits against its keys."""
+    resolved = resolve_edits(usable_edits(edits))
+    return EditResult(apply_resolved(ledger, resolved), edit_rejects(ledger, edits))
 
 
 def lookup_by_name(ledger: DataFrame, names: DataFrame, month: int | None = None,
@@ -258,18 +268,18 @@ def apply_changes(ledger: DataFrame, inserts: DataFrame, edits: DataFrame,
 
     Edits apply to stored rows only (a row inserted in the same batch cannot be
     edited before it has an id), and a deleted row counts as edited when an
-    accepted edit addressed it. The summary is one aggregation over the tagged
-    union of old and inserted rows, so no per-ledger join is needed."""
-    classified = classified_edits(ledger, edits)
-    resolved = resolve_edits(classified.where(F.col("reason").isNull()))
-    edited = apply_resolved(ledger, resolved)
-    flags = resolved.select(*KEY, F.lit(True).alias("_edited"))
+    accepted edit addressed it. Edits and deletes meet the ledger in joins on the
+    same key, so the ledger is shuffled once for both. The summary is one
+    aggregation over the tagged union of old and inserted rows, so no per-ledger
+    join is needed."""
+    edited = apply_resolved(ledger, resolve_edits(usable_edits(edits)), flag="_edited")
     gone = delete_keys(deletes).withColumn("_deleted", F.lit(True))
-    tagged = (edited.join(flags, KEY, "left").join(gone, KEY, "left")
-              .withColumn("_edited", F.coalesce(F.col("_edited"), F.lit(False)))
+    tagged = (edited.join(gone, KEY, "left")
               .withColumn("_deleted", F.coalesce(F.col("_deleted"), F.lit(False))))
     kept = tagged.where(~F.col("_deleted")).select(*S.EXPENSE_COLUMNS)
-    inserted = add_expenses(kept, inserts)
+    # New ids are checked against the stored keys, not against the joined result,
+    # so the append needs no second pass through the edit and delete joins.
+    inserted = add_expenses(ledger, inserts)
     new_rows = inserted.appended.select(*S.EXPENSE_COLUMNS)
     new_ledger = kept.unionByName(new_rows)
 
@@ -288,5 +298,4 @@ def apply_changes(ledger: DataFrame, inserts: DataFrame, edits: DataFrame,
         money_sum("amount").alias("amount_after"))
         .withColumn("rows_after", F.col("rows_before") - F.col("deleted") + F.col("inserted"))
         .select("ledger_id", "rows_before", "edited", "deleted", "inserted", "rows_after", "amount_after"))
-    rejected_edits = classified.where(F.col("reason").isNotNull()).select("seq", "ledger_id", "id", "reason")
-    return ChangeResult(new_ledger, summary, inserted.rejected, rejected_edits)
+    return ChangeResult(new_ledger, summary, inserted.rejected, edit_rejects(ledger, edits))

@@ -116,25 +116,29 @@ def _resolved_schema(spark: SparkSession) -> T.StructType:
     return changes.resolve_edits(empty).drop("edits").schema
 
 
-EDIT_REJECTED = T.StructType([
+EDIT_SEEN = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("ledger_id", T.LongType()),
-    T.StructField("id", T.StringType()), T.StructField("reason", T.StringType())])
+    T.StructField("id", T.StringType()), T.StructField("amount", S.MONEY)])
 
 
-def start_edit_apply(edits: DataFrame, ledger: DataFrame, output: str, checkpoint: str,
+def start_edit_apply(edits: DataFrame, output: str, checkpoint: str,
                      trigger_once: bool = True) -> StreamingQuery:
-    """Resolve each micro-batch of edits against the ledger's keys and commit the
-    per-expense winners; a lower seq arriving later never beats a higher one."""
+    """Resolve each micro-batch of edits and commit the per-expense winners; a
+    lower seq arriving later never beats a higher one.
+
+    A micro-batch costs work in proportion to its own size: winners come from the
+    edits alone (an edit of an unknown expense matches nothing when the ledger is
+    read), and the edits' keys are kept so that the rejects report can check them
+    against the ledger when it is read."""
     log = EpochLog(edits.sparkSession, output)
 
     def process(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
-        classified = changes.classified_edits(ledger, batch).persist()
-        resolved = changes.resolve_edits(classified.where(F.col("reason").isNull())).drop("edits")
-        rejected = classified.where(F.col("reason").isNotNull()).select("seq", "ledger_id", "id", "reason")
-        log.commit(epoch, {"resolved": resolved, "rejected": rejected})
-        classified.unpersist()
+        distinct = changes.distinct_edits(batch).persist()
+        resolved = changes.resolve_edits(changes.usable_edits(distinct)).drop("edits")
+        log.commit(epoch, {"resolved": resolved, "edits": distinct.select("seq", "ledger_id", "id", "amount")})
+        distinct.unpersist()
     return _start(edits, process, checkpoint, trigger_once)
 
 
@@ -145,6 +149,12 @@ def read_edited_ledger(spark: SparkSession, ledger: DataFrame, output: str) -> D
     return changes.apply_resolved(ledger, merged)
 
 
+def read_edit_rejects(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
+    """Every committed edit that changes nothing, with its reason."""
+    seen = read_part(spark, output, "edits", EDIT_SEEN)
+    return changes.edit_rejects(ledger, seen)
+
+
 # ---- export documents -----------------------------------------------------------
 
 def _documents_schema(spark: SparkSession) -> T.StructType:

@@ -70,11 +70,13 @@ def test_edit_stream_out_of_order(spark, scratch):
     for seq in (9, 1, 5):
         land(batch.where(F.col("seq") == seq), landing)
     stream = jobs.read_stream_table(spark, landing, S.EXPENSE_EDITS, max_files_per_trigger=1)
-    run(jobs.start_edit_apply(stream, g, out, ckpt))
+    run(jobs.start_edit_apply(stream, out, ckpt))
     row = jobs.read_edited_ledger(spark, g, out).where("id = '02'").first()
     assert (row["name"], row["attachment_name"]) == ("latest", "a.pdf")
     batch_row = changes.edit_expenses(g, batch).ledger.where("id = '02'").first()
     assert row == batch_row
+    assert [(r["seq"], r["reason"]) for r in jobs.read_edit_rejects(spark, g, out).collect()] == [
+        (5, "negative_amount")]
 
 
 def test_monthly_totals_take_back_a_late_better_delivery(spark, scratch):
