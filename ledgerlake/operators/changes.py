@@ -102,7 +102,7 @@ def add_expenses(ledger: DataFrame, inserts: DataFrame) -> InsertResult:
     subs = submissions(inserts).withColumn("error", validation_error(F.col("name"), F.col("amount")))
     accepted = as_ledger_rows(subs.where(F.col("error").isNull()))
     rejected = subs.where(F.col("error").isNotNull()).select(*SUBMISSION, "batch_id", "error")
-    appended = accepted.join(ledger.select(*KEY), KEY, "left_anti").select(*accepted.columns)
+    appended = accepted.join(existing_keys(ledger, accepted), KEY, "left_anti").select(*accepted.columns)
     new_ledger = ledger.select(*S.EXPENSE_COLUMNS).unionByName(appended.select(*S.EXPENSE_COLUMNS))
     return InsertResult(accepted, rejected, appended, new_ledger)
 
@@ -120,13 +120,20 @@ def edit_reason(known: Column, amount: Column) -> Column:
             .when(amount < 0, F.lit("negative_amount")))
 
 
-def classified_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every distinct edit with ``reason`` (NULL when accepted).
+def existing_keys(ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """The (ledger_id, id) keys of ``batch`` that the ledger holds.
+
+    The ledger's keys are semi-joined with the batch's distinct keys, so when the
+    batch is small adaptive execution broadcasts it and the ledger is scanned
+    without being shuffled; the result is at most the batch's size."""
+    return ledger.select(*KEY).join(batch.select(*KEY).distinct(), KEY, "left_semi")
 
-    Existence is a left join against the ledger's keys, which are unique, so no
-    key is hot."""
-    keys = ledger.select(*KEY).withColumn("_known", F.lit(True))
-    tagged = distinct_edits(edits).join(keys, KEY, "left")
+
+def classified_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every distinct edit with ``reason`` (NULL when accepted)."""
+    edits = distinct_edits(edits)
+    keys = existing_keys(ledger, edits).withColumn("_known", F.lit(True))
+    tagged = edits.join(keys, KEY, "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return tagged.withColumn("reason", edit_reason(known, F.col("amount"))).drop("_known")
 

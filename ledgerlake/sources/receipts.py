@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
+from ledgerlake.operators.changes import existing_keys
 
 # File extension (lower case) -> MIME type stored with the attachment.
 MIME_TYPES = {"pdf": "application/pdf", "png": "image/png", "jpg": "image/jpeg", "jpeg": "image/jpeg"}
@@ -85,7 +86,8 @@ def receipt_outcomes(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Per file: ``no_expense``, ``unsupported``, ``superseded`` or ``attached``.
     File contents are never read."""
     described = describe_files(files.select("path", "modificationTime", "length"))
-    keys = ledger.select("ledger_id", "id").withColumn("_exists", F.lit(True))
+    keys = existing_keys(ledger, described.where(F.col("ledger_id").isNotNull())).withColumn(
+        "_exists", F.lit(True))
     newest = F.min(F.struct(F.negative(F.unix_micros("modificationTime")).alias("neg"), F.col("path")))
     winners = (described.where(F.col("supported")).groupBy("ledger_id", "id")
                .agg(newest.alias("_w")).select("ledger_id", "id", F.col("_w.path").alias("_winner")))

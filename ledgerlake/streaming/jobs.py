@@ -200,7 +200,6 @@ def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, check
                          trigger_once: bool = True) -> StreamingQuery:
     """Keep the newest supported file per expense across micro-batches; files
     without a matching expense go to a side table."""
-    keys = ledger.select("ledger_id", "id")
     log = EpochLog(files.sparkSession, output)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -208,7 +207,8 @@ def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, check
             return
         described = receipts.describe_files(batch).persist()
         newest = receipts.newest_supported(described)
-        unmatched = described.join(keys, ["ledger_id", "id"], "left_anti").select("path", "ledger_id", "id")
+        known = changes.existing_keys(ledger, described)
+        unmatched = described.join(known, ["ledger_id", "id"], "left_anti").select("path", "ledger_id", "id")
         log.commit(epoch, {"newest": newest, "unmatched": unmatched})
         described.unpersist()
     return _start(files, process, checkpoint, trigger_once)
