@@ -3,11 +3,17 @@
 An ``EpochLog`` reads the commit records once when a stream starts (after a
 restart that is what tells it which epochs are done) and then keeps track of its
 own commits, so a micro-batch costs no extra pass over the records.
+
+A part can be compacted: its committed epochs are merged (with the stream's own
+associative rule) into one snapshot folder, committed with a record that names
+the last epoch it covers. Readers then take the snapshot plus later epochs.
+Nothing is deleted, so readers that started earlier keep working.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +23,37 @@ _COMMIT = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("snapshot", T.BooleanType()),
 ])
 
 
-def _load(spark: SparkSession, root: str) -> dict[int, dict[str, str]]:
-    try:
-        rows = (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
-                .json(f"{root}/_commits").collect())
-    except AnalysisException:
-        return {}
-    done: dict[int, dict[str, str]] = {}
-    for r in sorted(rows, key=lambda r: (r["epoch"], r["path"])):
-        done.setdefault(r["epoch"], {}).setdefault(r["part"], r["path"])
-    return done
-
-
 class EpochLog:
-    """Committed epochs of one output folder."""
+    """Committed epochs (and snapshots) of one output folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.done = _load(spark, root)
+        self.done: dict[int, dict[str, str]] = {}
+        self.snapshots: dict[str, tuple[int, str]] = {}
+        try:
+            rows = (spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
+                    .json(f"{root}/_commits").collect())
+        except AnalysisException:
+            rows = []
+        for r in sorted(rows, key=lambda r: (r["epoch"], r["path"])):
+            if r["snapshot"]:
+                if r["epoch"] >= self.snapshots.get(r["part"], (-1, ""))[0]:
+                    self.snapshots[r["part"]] = (r["epoch"], r["path"])
+            else:
+                self.done.setdefault(r["epoch"], {}).setdefault(r["part"], r["path"])
 
     def committed(self, epoch: int) -> bool:
         return epoch in self.done
 
+    def _record(self, rows: list[tuple], name: str) -> None:
+        (self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.root}/_commits/{name}-{uuid.uuid4().hex}"))
+
     def commit(self, epoch: int, parts: dict[str, DataFrame]) -> None:
         """Write each part of one epoch to a fresh folder, then one commit record."""
         attempt = uuid.uuid4().hex
@@ -50,18 +61,38 @@ class EpochLog:
         for name, df in parts.items():
             path = f"{self.root}/{name}/e{epoch:012d}-{attempt}"
             df.write.mode("errorifexists").parquet(path)
-            rows.append((epoch, name, path))
-        (self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("errorifexists")
-         .json(f"{self.root}/_commits/e{epoch:012d}-{attempt}"))
-        self.done[epoch] = {name: path for _, name, path in rows}
+            rows.append((epoch, name, path, False))
+        self._record(rows, f"e{epoch:012d}")
+        self.done[epoch] = {name: path for _, name, path, _ in rows}
+
+    def _paths(self, part: str) -> list[str]:
+        since, snapshot = self.snapshots.get(part, (-1, None))
+        paths = [snapshot] if snapshot else []
+        return paths + [p[part] for e, p in sorted(self.done.items()) if e > since and part in p]
 
     def read(self, part: str, schema: T.StructType) -> DataFrame:
-        """All committed epochs of one part (empty when none)."""
-        paths = [p[part] for _, p in sorted(self.done.items()) if part in p]
+        """The part's snapshot and all later committed epochs (empty when none)."""
+        paths = self._paths(part)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def pending(self, part: str) -> int:
+        """Committed epochs of ``part`` not yet in its snapshot."""
+        since = self.snapshots.get(part, (-1, None))[0]
+        return sum(1 for e, p in self.done.items() if e > since and part in p)
+
+    def compact(self, part: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the part's snapshot and later epochs into a new snapshot."""
+        covered = [e for e, p in self.done.items() if part in p]
+        if not covered:
+            return
+        upto = max(covered)
+        path = f"{self.root}/{part}/snapshot-{upto:012d}-{uuid.uuid4().hex}"
+        merge(self.read(part, schema)).select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        self._record([(upto, part, path, True)], f"s{upto:012d}")
+        self.snapshots[part] = (upto, path)
+
 
 def committed(spark: SparkSession, root: str, epoch: int) -> bool:
     return EpochLog(spark, root).committed(epoch)

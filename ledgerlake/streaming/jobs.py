@@ -30,6 +30,19 @@ def _start(stream: DataFrame, process, checkpoint: str, trigger_once: bool,
     return writer.start()
 
 
+# Merge a part's epochs into one snapshot once this many have piled up.
+COMPACT_EVERY = 20
+
+
+def _compact(log: EpochLog, parts: dict, every: int | None) -> None:
+    """``parts``: part name -> (schema, merge) with the stream's associative rule."""
+    if not every:
+        return
+    for part, (schema, merge) in parts.items():
+        if log.pending(part) >= every:
+            log.compact(part, schema, merge)
+
+
 def read_stream_table(spark: SparkSession, folder: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream, with a declared schema."""
@@ -66,8 +79,16 @@ DECIDED = T.StructType(S.EXPENSE_FIELDS + [
     T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
+def _latest_decided(rows: DataFrame) -> DataFrame:
+    """Each submission's row from its latest epoch."""
+    cols = [f.name for f in DECIDED.fields if f.name not in ("ledger_id", "request_id")]
+    latest = F.max_by(F.struct(*cols), "epoch").alias("_l")
+    return rows.groupBy("ledger_id", "request_id").agg(latest).select(
+        "ledger_id", "request_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
+
+
 def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Decide every submission exactly once, whatever the arrival order.
 
     The best delivery per (ledger_id, request_id) is a streaming aggregation kept
@@ -87,16 +108,13 @@ def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str,
         rows = (changes.as_ledger_rows(subs, keep=("batch_id", "error"))
                 .withColumn("epoch", F.lit(epoch).cast("bigint")))
         log.commit(epoch, {"submissions": rows.select(*[f.name for f in DECIDED.fields])})
+        _compact(log, {"submissions": (DECIDED, _latest_decided)}, compact_every)
     return _start(best, process, checkpoint, trigger_once, output_mode="update")
 
 
 def _decided(spark: SparkSession, output: str) -> DataFrame:
     """Each submission's latest committed row."""
-    rows = read_part(spark, output, "submissions", DECIDED)
-    cols = [f.name for f in DECIDED.fields if f.name not in ("ledger_id", "request_id", "epoch")]
-    latest = F.max_by(F.struct(*cols), "epoch").alias("_l")
-    return rows.groupBy("ledger_id", "request_id").agg(latest).select(
-        "ledger_id", "request_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
+    return _latest_decided(read_part(spark, output, "submissions", DECIDED)).drop("epoch")
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -121,8 +139,12 @@ EDIT_SEEN = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("amount", S.MONEY)])
 
 
+def _merge_resolved(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("ledger_id", "id").agg(F.max("_w").alias("_w"), F.max("_a").alias("_a"))
+
+
 def start_edit_apply(edits: DataFrame, output: str, checkpoint: str,
-                     trigger_once: bool = True) -> StreamingQuery:
+                     trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Resolve each micro-batch of edits and commit the per-expense winners; a
     lower seq arriving later never beats a higher one.
 
@@ -139,14 +161,15 @@ def start_edit_apply(edits: DataFrame, output: str, checkpoint: str,
         resolved = changes.resolve_edits(changes.usable_edits(distinct)).drop("edits")
         log.commit(epoch, {"resolved": resolved, "edits": distinct.select("seq", "ledger_id", "id", "amount")})
         distinct.unpersist()
+        _compact(log, {"resolved": (_resolved_schema(batch.sparkSession), _merge_resolved),
+                       "edits": (EDIT_SEEN, changes.distinct_edits)}, compact_every)
     return _start(edits, process, checkpoint, trigger_once)
 
 
 def read_edited_ledger(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
     """The ledger with every committed edit applied (winners merged by max seq)."""
     deltas = read_part(spark, output, "resolved", _resolved_schema(spark))
-    merged = deltas.groupBy("ledger_id", "id").agg(F.max("_w").alias("_w"), F.max("_a").alias("_a"))
-    return changes.apply_resolved(ledger, merged)
+    return changes.apply_resolved(ledger, _merge_resolved(deltas))
 
 
 def read_edit_rejects(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
@@ -165,8 +188,12 @@ def _documents_schema(spark: SparkSession) -> T.StructType:
 QUARANTINE = T.StructType(S.EXPENSE_DOCS.fields)
 
 
+def _merge_documents(docs: DataFrame) -> DataFrame:
+    return exports.latest_documents(docs, keep_origin=True)
+
+
 def start_export_import(docs: DataFrame, output: str, checkpoint: str,
-                        trigger_once: bool = True) -> StreamingQuery:
+                        trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Type each micro-batch of export lines, keep its latest version of each
     document, and quarantine unreadable lines."""
     log = EpochLog(docs.sparkSession, output)
@@ -176,6 +203,7 @@ def start_export_import(docs: DataFrame, output: str, checkpoint: str,
             return
         latest = exports.latest_documents(exports.typed_documents(batch), keep_origin=True)
         log.commit(epoch, {"documents": latest, "quarantine": exports.quarantine(batch)})
+        _compact(log, {"documents": (_documents_schema(batch.sparkSession), _merge_documents)}, compact_every)
     return _start(docs, process, checkpoint, trigger_once)
 
 
@@ -196,8 +224,12 @@ UNMATCHED = T.StructType([
     T.StructField("id", T.StringType())])
 
 
+def _merge_newest(newest: DataFrame) -> DataFrame:
+    return newest.groupBy("ledger_id", "id").agg(F.min("_w").alias("_w"))
+
+
 def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, checkpoint: str,
-                         trigger_once: bool = True) -> StreamingQuery:
+                         trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the newest supported file per expense across micro-batches; files
     without a matching expense go to a side table."""
     log = EpochLog(files.sparkSession, output)
@@ -211,13 +243,13 @@ def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, check
         unmatched = described.join(known, ["ledger_id", "id"], "left_anti").select("path", "ledger_id", "id")
         log.commit(epoch, {"newest": newest, "unmatched": unmatched})
         described.unpersist()
+        _compact(log, {"newest": (_newest_schema(batch.sparkSession), _merge_newest)}, compact_every)
     return _start(files, process, checkpoint, trigger_once)
 
 
 def read_receipted_ledger(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
     newest = read_part(spark, output, "newest", _newest_schema(spark))
-    merged = newest.groupBy("ledger_id", "id").agg(F.min("_w").alias("_w"))
-    return receipts.attach_winners(ledger, receipts.winners_from(merged))
+    return receipts.attach_winners(ledger, receipts.winners_from(_merge_newest(newest)))
 
 
 def read_unmatched_receipts(spark: SparkSession, output: str) -> DataFrame:
@@ -245,8 +277,17 @@ def _contribution(best: str, sign: int) -> list:
             (F.col(f"{best}.amount") * sign).alias("amount"), F.lit(sign).alias("n")]
 
 
+def _merge_seen(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("ledger_id", "request_id").agg(F.min("_best").alias("_best"))
+
+
+def _merge_totals(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("ledger_id", "year", "month").agg(
+        F.sum("total").cast(S.MONEY).alias("total"), F.sum("submissions").cast("bigint").alias("submissions"))
+
+
 def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
-                         trigger_once: bool = True) -> StreamingQuery:
+                         trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Running totals of accepted submissions per ledger and month.
 
     State is two epoch tables: the best delivery seen so far per submission
@@ -265,8 +306,7 @@ def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
             F.struct("batch_id", "submitted_at",
                      changes.validation_error(F.col("name"), F.col("amount")).isNotNull().alias("invalid"),
                      "amount", "date").alias("_new"))
-        prev = (log.read("seen", SEEN).groupBy("ledger_id", "request_id")
-                .agg(F.min("_best").alias("_old")))
+        prev = _merge_seen(log.read("seen", SEEN)).withColumnRenamed("_best", "_old")
         joined = subs.join(prev, ["ledger_id", "request_id"], "left")
         changed = (joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old")))
                    .persist())
@@ -278,13 +318,12 @@ def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
         seen = changed.select("ledger_id", "request_id", F.col("_new").alias("_best"))
         log.commit(epoch, {"seen": seen, "totals": deltas})
         changed.unpersist()
+        _compact(log, {"seen": (SEEN, _merge_seen), "totals": (MONTHLY, _merge_totals)}, compact_every)
     return _start(inserts, process, checkpoint, trigger_once)
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current totals: the sum of all committed deltas, months with a submission."""
-    deltas = read_part(spark, output, "totals", MONTHLY)
-    return (deltas.groupBy("ledger_id", "year", "month")
-            .agg(F.coalesce(F.sum("total"), F.lit(0)).cast(S.MONEY).alias("total"),
-                 F.sum("submissions").cast("bigint").alias("submissions"))
+    merged = _merge_totals(read_part(spark, output, "totals", MONTHLY))
+    return (merged.withColumn("total", F.coalesce(F.col("total"), F.lit(0)).cast(S.MONEY))
             .where(F.col("submissions") > 0))

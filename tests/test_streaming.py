@@ -170,3 +170,33 @@ def test_insert_stream_late_better_delivery_wins(spark, scratch):
     got = {r["request_id"]: r["amount"] for r in jobs.read_ingested(spark, out).collect()}
     assert got == {"a": Decimal("4.00"), "b": Decimal("1.00")}
     assert jobs.read_ingest_rejects(spark, out).count() == 0
+
+
+def test_compaction_keeps_results(spark, scratch):
+    utc = dt.timezone.utc
+    rows = []
+    for b in range(1, 6):
+        for r in ("a", "b", "c"):
+            rows.append({"batch_id": b, "ledger_id": 1, "request_id": f"{r}{b % 3}", "name": r.upper(),
+                         "amount": b, "date": dt.datetime(2024, b, 3, tzinfo=utc)})
+    batch = inserts(spark, rows)
+    landing = f"{scratch}/landing"
+    for b in range(1, 6):
+        land(batch.where(F.col("batch_id") == b), landing)
+    for kind in ("ingest", "monthly"):
+        out, ckpt = f"{scratch}/{kind}", f"{scratch}/{kind}-ckpt"
+        start = jobs.start_insert_ingest if kind == "ingest" else jobs.start_monthly_totals
+        stream = jobs.read_stream_table(spark, landing, S.EXPENSE_INSERTS, max_files_per_trigger=1)
+        run(start(stream, out, ckpt, compact_every=2))
+        log = epochs.EpochLog(spark, out)
+        assert log.snapshots and all(log.pending(p) < 2 for p in log.snapshots)
+    want = changes.add_expenses(golden(spark), batch).accepted
+    got = jobs.read_ingested(spark, f"{scratch}/ingest")
+    assert sorted(r["id"] for r in got.collect()) == sorted(r["id"] for r in want.collect())
+    totals = {(r["month"]): (r["total"], r["submissions"])
+              for r in jobs.read_monthly_totals(spark, f"{scratch}/monthly").collect()}
+    expected = {}
+    for r in want.collect():
+        t, n = expected.get(r["date"].month, (Decimal("0.00"), 0))
+        expected[r["date"].month] = (t + r["amount"], n + 1)
+    assert totals == expected
