@@ -256,6 +256,34 @@ def read_unmatched_receipts(spark: SparkSession, output: str) -> DataFrame:
     return read_part(spark, output, "unmatched", UNMATCHED)
 
 
+# ---- deletes ------------------------------------------------------------------
+
+DELETE_KEYS = T.StructType([T.StructField("ledger_id", T.LongType()), T.StructField("id", T.StringType())])
+
+
+def _distinct_keys(keys: DataFrame) -> DataFrame:
+    return keys.distinct()
+
+
+def start_delete_apply(deletes: DataFrame, output: str, checkpoint: str,
+                       trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Collect delete requests as they arrive; each (ledger_id, id) acts once,
+    however often it is requested or replayed."""
+    log = EpochLog(deletes.sparkSession, output)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if log.committed(epoch):
+            return
+        log.commit(epoch, {"requests": changes.delete_keys(batch)})
+        _compact(log, {"requests": (DELETE_KEYS, _distinct_keys)}, compact_every)
+    return _start(deletes, process, checkpoint, trigger_once)
+
+
+def read_after_deletes(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
+    """The ledger without the expenses named by committed requests."""
+    return changes.delete_expenses(ledger, read_part(spark, output, "requests", DELETE_KEYS))
+
+
 # ---- running monthly totals -------------------------------------------------------
 
 SEEN = T.StructType([

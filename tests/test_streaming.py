@@ -200,3 +200,22 @@ def test_compaction_keeps_results(spark, scratch):
         t, n = expected.get(r["date"].month, (Decimal("0.00"), 0))
         expected[r["date"].month] = (t + r["amount"], n + 1)
     assert totals == expected
+
+
+def test_delete_stream_acts_once_across_restarts(spark, scratch):
+    g = golden(spark)
+    t = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    requests = spark.createDataFrame(
+        [(1, "01", t), (1, "01", t), (1, "99", t), (2, "01", t), (1, "01", t), (3, "12", t)], S.EXPENSE_DELETES)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land(requests.limit(3), landing)
+    stream = jobs.read_stream_table(spark, landing, S.EXPENSE_DELETES, max_files_per_trigger=1)
+    run(jobs.start_delete_apply(stream, out, ckpt))
+    assert jobs.read_after_deletes(spark, g, out).count() == 14
+    land(requests.where("ledger_id <> 1"), landing)
+    stream = jobs.read_stream_table(spark, landing, S.EXPENSE_DELETES, max_files_per_trigger=1)
+    run(jobs.start_delete_apply(stream, out, ckpt))
+    left = jobs.read_after_deletes(spark, g, out)
+    assert sorted(r["id"] for r in changes.delete_expenses(g, requests).collect()) == sorted(
+        r["id"] for r in left.collect())
+    assert left.count() == 13
