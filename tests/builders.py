@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the tests."""
+"""Small hand-built inputs for the tests (made up, not real expenses)."""
 
 from __future__ import annotations
 
@@ -29,9 +29,9 @@ def ledger(spark, rows: list[dict]):
 
 
 def golden(spark):
-    """A ledger small enough to check by hand: a gap month and a December of the
-    year before (ledger 1), zero months (2), a tie, a NULL category and an exact
-    1.5x day (3), and a rent-only year (4)."""
+    """A ledger made up for the tests, small enough to check by hand: a gap month
+    and a December of the year before (ledger 1), zero months (2), a tie, a NULL
+    category and an exact 1.5x day (3), and a rent-only year (4)."""
     rows = [
         (1, "01", "Rent", 1000.00, "2024-01-05", "Aluguel"),
         (1, "02", "Power", 200.00, "2024-01-10", "Energia"),
