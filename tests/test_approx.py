@@ -42,3 +42,24 @@ def test_daily_quantiles_within_rank_tolerance(spark, request, tables):
             else:
                 positions = [i + 1 for i, v in enumerate(values) if v == got[col]]
                 assert positions and min(abs(p - k) for p in positions) <= 0.01 * n
+
+
+def test_estimates_on_large_groups(spark):
+    # One ledger-year with 20,000 distinct names over 60,000 rows and a full year
+    # of days, so both estimates work outside their exact range.
+    rows = (spark.range(0, 60000)
+            .select(F.lit(1).cast("long").alias("ledger_id"),
+                    F.concat(F.lit("name "), (F.col("id") % 20000).cast("string")).alias("name"),
+                    F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 366).cast("int")).alias("date"),
+                    ((F.col("id") * 7919) % 100000 / 100).cast("decimal(18,2)").alias("amount")))
+    names = approx.approx_distinct_names(rows).first()
+    assert names["rows"] == 60000
+    assert abs(names["names"] - 20000) <= 0.05 * 20000
+    q = approx.approx_daily_spend_quantiles(rows).first()
+    totals = sorted(r["t"] for r in rows.groupBy("date").agg(F.sum("amount").alias("t")).collect())
+    n = len(totals)
+    assert q["days"] == n == 366
+    for frac, col in ((0.5, "median"), (0.9, "p90")):
+        k = math.ceil(frac * n)
+        positions = [i + 1 for i, v in enumerate(totals) if v == q[col]]
+        assert positions and min(abs(p - k) for p in positions) <= 0.01 * n
