@@ -60,3 +60,9 @@ def test_period_statement_on_the_larger_tables(spark):
     # are pruned differently in the two uses of the numbered rows.
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_same(reports.period_statement(spark, base), duck(base), reports.MARCH_2024_STATEMENT_SQL)
+
+
+def test_empty_month_gives_an_empty_statement(spark, small_dir):
+    statement = reports.period_statement(spark, small_dir, month=2, year=1990)
+    assert statement.count() == 0
+    assert statement.columns[:3] == ["ledger_id", "id", "position"]
