@@ -111,3 +111,9 @@ def test_top_category_tie_goes_to_code_point_order(g):
 def test_spike_alert_has_no_row_for_rent_only_year(g):
     assert annual.daily_spike_alert(g).where("ledger_id = 4").count() == 0
     assert annual.top_category_excluding_rent(g).where("ledger_id = 4").count() == 0
+
+
+def test_annual_report_of_a_ledger_without_dates(spark, g):
+    undated = g.withColumn("date", F.lit(None).cast("date"))
+    report = annual.annual_report(undated)
+    assert report.count() == 0 and report.columns[:3] == ["ledger_id", "year", "months"]
