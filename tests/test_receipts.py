@@ -42,3 +42,16 @@ def test_folder_ingest_and_outcomes(spark, scratch):
     assert outcomes == {"old.pdf": "superseded", "NEW SCAN.JPEG": "attached", "notes.txt": "unsupported",
                         "b.png": "superseded", "a.png": "attached", "photo.heic": "unsupported",
                         "x.pdf": "no_expense"}
+
+
+def test_paths_outside_the_layout_have_no_expense(spark):
+    expenses = ledger(spark, [{"ledger_id": 1, "id": "e1", "name": "A", "amount": 1, "date": d("2024-05-01")}])
+    t = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([
+        ("file:/landing/receipts/loose.pdf", t, 1, b"x"),
+        ("file:/landing/receipts/abc/e1/scan.pdf", t, 1, b"x"),
+        ("file:/landing/receipts/1/e1/noextension", t, 1, b"x"),
+    ], "path string, modificationTime timestamp, length long, content binary")
+    got = {r["path"].rsplit("/", 1)[1]: r["outcome"] for r in receipts.receipt_outcomes(expenses, files).collect()}
+    assert got == {"loose.pdf": "no_expense", "scan.pdf": "no_expense", "noextension": "unsupported"}
+    assert receipts.attach_receipts(expenses, files).first()["attachment_name"] is None
