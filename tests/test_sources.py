@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
+from ledgerlake.session import shared_dir, warehouse_dir
 from ledgerlake.sources.tables import read_expenses
 
 
@@ -21,3 +22,13 @@ def test_scan_keeps_every_row_and_column(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/expenses.parquet")
     assert df.count() == raw.count()
     assert df.where(F.col("amount").isNull() | F.col("date").isNull() | F.col("category").isNull()).count() > 0
+
+
+def test_jobs_write_where_the_session_says(spark, scratch):
+    assert warehouse_dir(spark) == shared_dir(spark) + "/warehouse"
+    spark.conf.set("spark.ledgerlake.warehouse", scratch + "/")
+    try:
+        assert warehouse_dir(spark) == scratch
+    finally:
+        spark.conf.unset("spark.ledgerlake.warehouse")
+    assert shared_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
