@@ -147,7 +147,7 @@ def period_statement(ledger: DataFrame, month: int, year: int) -> DataFrame:
 
 
 class PeriodReport(NamedTuple):
-    """The month summary with its side outputs, all sharing one filtered scan."""
+    """The month summary with its side outputs, each read with the same pushed-down month filter."""
     summary: DataFrame
     statement: DataFrame
     category_totals: DataFrame
