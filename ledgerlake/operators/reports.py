@@ -147,7 +147,8 @@ def period_statement(ledger: DataFrame, month: int, year: int) -> DataFrame:
 
 
 class PeriodReport(NamedTuple):
-    """The month summary with its side outputs, each read with the same pushed-down month filter."""
+    """The month summary (every ledger, also those without expenses in the month) and
+    its side outputs, the statement and the breakdowns, which read only the month."""
     summary: DataFrame
     statement: DataFrame
     category_totals: DataFrame
