@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import simhash, token_counts, token_files, tokenizing
+from ledgerlake.llm import line_dedup, mixing, simhash, token_counts, token_files, tokenizing
 from ledgerlake.llm.shipping import ship_package
 from ledgerlake.session import shared_dir
 from ledgerlake.sources.tables import table_path
@@ -50,3 +51,16 @@ def write_and_index(docs: DataFrame, path: str | None = None, tokenizer_path: st
     path = path or new_folder(spark, "token-ids")
     token_files.write_token_files(docs, path, tokenizing.read_tokenizer(tokenizer_path), END_OF_DOCUMENT)
     return token_files.token_index(spark, path)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that is as large as the corpus
+    and weighs its sources 1, 2, 3, 1, ... by name."""
+    return mixing.mix_sources(read_corpus(spark, base_dir))
+
+
+def lines_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of lines, how many of them other documents have
+    first, and the SHA-256 of the text without those."""
+    cleaned = line_dedup.drop_repeated_lines(read_corpus(spark, base_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
