@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import line_dedup, mixing, simhash, token_counts, token_files, tokenizing
+from ledgerlake.llm import line_dedup, mixing, pseudonyms, quality_rules, simhash, token_counts, token_files, tokenizing
 from ledgerlake.llm.shipping import ship_package
 from ledgerlake.session import shared_dir
 from ledgerlake.sources.tables import table_path
@@ -64,3 +65,18 @@ def lines_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     first, and the SHA-256 of the text without those."""
     cleaned = line_dedup.drop_repeated_lines(read_corpus(spark, base_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rule_based_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's measures under the quality rules, and whether it stays."""
+    return quality_rules.clean_by_rules(read_corpus(spark, base_dir)).drop("text")
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms.
+
+    ``key`` defaults to the setting ``spark.ledgerlake.pseudonymKey``; without one a
+    new key is drawn, so that nobody can link the pseudonyms to known values later.
+    """
+    key = key or spark.conf.get("spark.ledgerlake.pseudonymKey", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(read_corpus(spark, base_dir).select("doc_id", "text"), key)
