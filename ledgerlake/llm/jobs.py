@@ -5,10 +5,21 @@ from __future__ import annotations
 import secrets
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import line_dedup, mixing, pseudonyms, quality_rules, simhash, token_counts, token_files, tokenizing
+from ledgerlake.llm import (
+    language_id,
+    line_dedup,
+    mixing,
+    pseudonyms,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_files,
+    tokenizing,
+)
 from ledgerlake.llm.shipping import ship_package
 from ledgerlake.session import shared_dir
 from ledgerlake.sources.tables import table_path
@@ -26,6 +37,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def fold(doc_id: Column, folds: int) -> Column:
+    """A document's fold, the same in every run and for any size of the corpus."""
+    return F.crc32(doc_id.cast("string")) % folds
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near copies."""
     return simhash.near_duplicates(read_corpus(spark, base_dir), shingle_words=3, max_bits=2)
@@ -80,3 +96,22 @@ def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None
     """
     key = key or spark.conf.get("spark.ledgerlake.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(read_corpus(spark, base_dir).select("doc_id", "text"), key)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, from models that never saw fold 1 of 3."""
+    docs = read_corpus(spark, base_dir)
+    shared_dir(spark)
+    held_out = fold(F.col("doc_id"), 3) == 1
+    models = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs, models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def learned_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's learned quality score, from labels outside fold 2 of 4."""
+    docs, labels = read_corpus(spark, base_dir), read_corpus(spark, base_dir, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = quality_classifier.learn_quality(docs, labels.where(~held_out))
+    return (quality_classifier.score_quality(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
