@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    decontamination,
     language_id,
     line_dedup,
     mixing,
@@ -115,3 +116,9 @@ def learned_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs, labels.where(~held_out))
     return (quality_classifier.score_quality(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that hold an item of the ``benchmark`` table, and where."""
+    return decontamination.find_benchmark_items(
+        read_corpus(spark, base_dir), read_corpus(spark, base_dir, "benchmark"))

@@ -125,3 +125,13 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, share: float = 1.
     return (drawn.join(last, "row", "left").withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+
+
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it (see :func:`mix_sources` for
+    the ``options``); all columns stay. Rows that share a ``doc_id``, or have none, are
+    taken as often as the one of them that is taken most."""
+    copies = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_mixed"))
+              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed"]))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_mixed", "_copies", "_copy"))
