@@ -4,7 +4,8 @@ Byte-level BPE splits a text with a fixed pattern before it merges, and that
 pattern always starts a new piece at a single space between two visible
 characters. A text can therefore be cut there, the pieces encoded one by one, and
 the ids joined, with the same result as encoding it whole. Words repeat, so each
-Python worker keeps the ids of the pieces it has met.
+Python worker keeps the ids of the pieces it has met. A word with nothing but letters
+and marks after it goes straight to the merges, since its pieces are known.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ import hashlib
 import json
 import os
 import re
-
-import numpy as np
+import string
+from array import array
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Pieces kept by one worker (about 200 bytes each), and the longest one kept.
-_KEPT_PIECES, _KEPT_LENGTH = 400_000, 64
+#: Pieces kept by one worker (about 200 bytes each) twice over, and the longest one kept.
+_KEPT_PIECES, _KEPT_LENGTH = 500_000, 64
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -44,18 +45,54 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
+def _byte_characters() -> dict[int, str]:
+    """The visible character that byte-level BPE writes for each byte: printable ones
+    stand for themselves, the others follow from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(0x100 + place) for place, byte in enumerate(others)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
+
+
+def _is_plain(piece: str) -> bool:
+    """Letters, then ASCII punctuation; either may be missing."""
+    stem = piece.rstrip(string.punctuation)
+    return not stem or stem.isalpha()
+
+
 class _Pieces(dict):
     """Ids by piece. A key is the piece without the space before it; one that
-    starts a line keeps its line feed."""
+    starts a line keeps its line feed. Pieces that haven't been used for long go."""
 
-    def __init__(self, encode):
+    def __init__(self, tokenizer):
         super().__init__()
-        self.encode = encode
+        self._tokenizer = tokenizer
+        self._older: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, text: str) -> bytes:
+        """Ids of a text that the split pattern leaves in one piece."""
+        written = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(written)]).tobytes()
+
+    def _encoded(self, piece: str) -> bytes:
+        line_feed, word = ("\n", piece[1:]) if piece[:1] == "\n" else ("", piece)
+        if not word or not _is_plain(word):
+            return self.whole(piece if line_feed else " " + piece)
+        stem = word.rstrip(string.punctuation)
+        if stem and len(stem) < len(word):  # the marks after a word are a piece of their own
+            return self[line_feed + stem] + self._merged(word[len(stem):])
+        return self._merged("\n") + self._merged(word) if line_feed else self._merged(" " + word)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece if piece[:1] == "\n" else " " + piece)
+        ids = self._older.get(piece) or self._encoded(piece)
         if len(piece) <= _KEPT_LENGTH:
             if len(self) >= _KEPT_PIECES:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -75,18 +112,15 @@ class TextEncoder:
         self._cuttable = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                           and split.get("use_regex", True) and not split.get("add_prefix_space")
                           and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"]
-                                      for t in parts.get("added_tokens", [])))
-        self._pieces = _Pieces(self._whole)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                                      or _is_plain(t["content"]) for t in parts.get("added_tokens", [])))
+        self._pieces = _Pieces(self._tokenizer)
 
     def encode(self, text: str) -> bytes:
         if not self._cuttable:
-            return self._whole(text)
+            return self._pieces.whole(text)
         if text and " ".join(text.split()) == text.replace("\n", " "):
             # Only single spaces and line feeds: a line feed is a piece of its own.
             first, *rest = text.replace("\n", " \n").split(" ")
             return self._pieces["\n" + first][4:] + b"".join(map(self._pieces.__getitem__, rest))
         first, *rest = _CUT.split(text)
-        return self._whole(first) + b"".join([self._pieces[piece[1:]] for piece in rest])
+        return self._pieces.whole(first) + b"".join([self._pieces[piece[1:]] for piece in rest])
