@@ -14,8 +14,10 @@ def utc_date(ts: Column) -> Column:
     The time of day is dropped, never rounded. Works on the instant (microseconds
     since the epoch), so a session west of UTC does not move midnight rows a day back.
     """
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(ts), F.lit(MICROS_PER_DAY)
+    # Whole numbers only: a double can't tell the last microseconds of a late day apart.
+    days = F.call_function("div", micros - F.pmod(micros, day), day)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def date_label(d: Column) -> Column:

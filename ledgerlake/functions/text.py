@@ -18,37 +18,22 @@ def money_text(amount: Column) -> Column:
     return F.concat(F.lit("R$ "), F.translate(F.format_number(amount, 2), ",.", ".,"))
 
 
-def _cents_half_away(x: Column) -> Column:
-    """``x`` (a non-negative double) times 100, rounded half away from zero on its
-    exact binary value, as a long.
-
-    ``p = x * 100`` is rounded once; Dekker's error-free product gives the exact
-    rounding error ``e`` of that multiplication (pure double arithmetic, no
-    fused multiply-add needed). Only when ``p`` lands exactly on ``k + 0.5`` does
-    the sign of ``e`` decide: above the tie, below it, or an exact tie (away
-    from zero)."""
-    p = x * F.lit(100.0)
-    c = x * F.lit(134217729.0)  # 2^27 + 1 splits x into two 26-bit halves
-    hi = c - (c - x)
-    lo = x - hi
-    err = (hi * F.lit(100.0) - p) + lo * F.lit(100.0)
-    k = F.floor(p)
-    frac = p - k
-    up = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
-    return (k + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-
-def percent_text(pct: Column) -> Column:
-    """``25.00%``: the exact binary value of a double rounded to two decimals,
-    halves away from zero, '-' only when the rounded value is below zero.
-
-    Formatting with ``%.2f`` would round the shortest decimal form of the double
-    instead (1.005 is really 1.00499..., so the right answer is ``1.00%``)."""
-    cents = _cents_half_away(F.abs(pct))
-    body = F.concat((cents / 100).cast("long").cast("string"), F.lit("."),
-                    F.lpad((cents % 100).cast("string"), 2, "0"), F.lit("%"))
-    sign = F.when((pct < 0) & (cents > 0), F.lit("-")).otherwise(F.lit(""))
-    return F.when(pct.isNotNull(), F.concat(sign, body))
+def percent_change_text(total: Column, previous: Column) -> Column:
+    """How much ``total`` differs from ``previous`` (both decimal(18,2)), as ``25.00%``.
+
+    Rounded from the exact quotient, halves away from zero; '-' only when the rounded
+    value is below zero. ``0.00%`` when there is no previous total or both are 0, NULL
+    when only the previous one is 0.
+    """
+    total, previous = (F.coalesce(x, F.lit(0)).cast("decimal(18,2)") for x in (total, previous))
+    cents_up = (F.abs(total - previous) * 100).cast("decimal(24,0)") * F.lit(20000) + F.abs(previous * 100).cast("decimal(20,0)")
+    twice = F.nullif(F.abs(previous * 200).cast("decimal(21,0)"), F.lit(0))
+    hundredths = ((cents_up - cents_up % twice) / twice).cast("decimal(28,0)")
+    digits = F.lpad(hundredths.cast("string"), 3, "0")
+    digits = F.when(hundredths < 1000, digits).otherwise(hundredths.cast("string"))
+    sign = F.when((hundredths > 0) & ((total < previous) == (previous > 0)), "-").otherwise("")
+    text = F.concat(sign, F.left(digits, F.length(digits) - 2), F.lit("."), F.right(digits, F.lit(2)), F.lit("%"))
+    return F.when((previous == 0) & (total == 0), "0.00%").otherwise(text)
 
 
 def expense_label(name: Column, amount: Column, date: Column, category: Column) -> Column:

@@ -20,16 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
-from ledgerlake.functions import day_label
+from ledgerlake.functions import day_label, percent_change_text
 from ledgerlake.operators.filters import filter_year, nonrent_categorized
 from ledgerlake.operators.reports import dated, money_sum, share
 from ledgerlake.session import shared_dir
 
-# Advice shown for the categories that have one (wording is ours).
+# The advice for the categories that have one, as the dashboard shows it.
 SAVING_TIPS = {
-    "Energia": "Desligue aparelhos da tomada e prefira lâmpadas LED para reduzir a conta de luz.",
-    "Água": "Reduza o tempo de banho e conserte vazamentos para economizar água.",
-    "Internet": "Compare planos de internet e negocie um plano mais barato com a operadora.",
+    "Energia": "Para reduzir o consumo de energia, tente desligar dispositivos quando não estiverem em uso "
+               "ou investir em aparelhos mais eficientes.",
+    "Água": "Considere o uso de redutores de fluxo em torneiras e chuveiros para economizar água.",
+    "Internet": "Verifique se está pagando por uma velocidade de internet que realmente precisa. "
+                "Em alguns casos, planos mais baratos podem atender suas necessidades.",
 }
 
 
@@ -61,6 +63,13 @@ def monthly_changes(series: DataFrame) -> DataFrame:
             .drop("_prev"))
 
 
+def monthly_percent_text(series: DataFrame) -> DataFrame:
+    """Each month's change against the previous month with rows, as percent text."""
+    previous = F.lag("total").over(Window.partitionBy("ledger_id", "year").orderBy("month"))
+    return (series.withColumn("_prev", F.coalesce(previous, F.col("total")))
+            .select("ledger_id", "year", "month", percent_change_text(F.col("total"), F.col("_prev")).alias("pct_text")))
+
+
 def monthly_totals_year(ledger: DataFrame, year: int) -> DataFrame:
     return monthly_series(filter_year(ledger, year)).select("ledger_id", "month", "total")
 
@@ -129,8 +138,8 @@ def category_share_year(ledger: DataFrame) -> DataFrame:
 
 
 def top_of(totals: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The largest total per key, ties to the smallest category: one hash
-    aggregation of ``min((-total, category))``, no sort or window."""
+    """The largest total per key, ties to the smallest category: one
+    aggregation of ``min((-total, category))``, no window."""
     keys = keys or ["ledger_id", "year"]
     best = F.min(F.struct(F.negative(F.col("total")).alias("neg"), F.col("category").alias("category")))
     return (totals.groupBy(*keys).agg(best.alias("_b"))
@@ -213,7 +222,7 @@ def annual_report(ledger: DataFrame) -> DataFrame:
     categories with and without rent, saving tip, daily spike and forecast.
 
     The ledger is scanned once, into sums per (ledger, date, category), and that
-    much smaller table is checkpointed, because its three uses (months,
+    table is checkpointed, because its three uses (months,
     categories, days) would otherwise each push their own filters into it and
     rescan the ledger. Runs the checkpoint job at call time.
     """

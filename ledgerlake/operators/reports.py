@@ -9,8 +9,6 @@ so a very large ledger is pre-summed inside each task before the shuffle.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from ledgerlake import schema as S
 from ledgerlake.functions import date_label, expense_label, money_text
 from ledgerlake.operators.filters import filter_month, in_month, nonrent_categorized
 from ledgerlake.operators.positions import ordered_positions
+from ledgerlake.session import shared_dir
 
 
 def money_sum(amount: Column | str = "amount") -> Column:
@@ -146,22 +145,15 @@ def period_statement(ledger: DataFrame, month: int, year: int) -> DataFrame:
         date_label(F.col("payment_date")).alias("payment_text"), "notes")
 
 
-class PeriodReport(NamedTuple):
-    """The month summary (every ledger, also those without expenses in the month) and
-    its side outputs, the statement and the breakdowns, which read only the month."""
-    summary: DataFrame
-    statement: DataFrame
-    category_totals: DataFrame
-    day_totals: DataFrame
-
-
-def period_report(ledger: DataFrame, month: int, year: int) -> PeriodReport:
-    return PeriodReport(
-        summary=period_totals(ledger, month, year),
-        statement=period_statement(ledger, month, year),
-        category_totals=category_totals_month(ledger, month, year),
-        day_totals=daily_totals_month(ledger, month, year),
-    )
+def write_period_details(ledger: DataFrame, month: int, year: int, path: str) -> None:
+    """Write the month's statement, category totals and day totals under ``path``. The
+    ledger is read once, for the month's rows that all three need."""
+    shared_dir(ledger.sparkSession)
+    rows = filter_month(ledger, month, year).select(
+        "ledger_id", "id", "name", "amount", "category", "date", "is_paid", "payment_date", "notes").checkpoint()
+    details = {"statement": period_statement, "category_totals": category_totals_month, "day_totals": daily_totals_month}
+    for name, report in details.items():
+        report(rows, month, year).write.mode("errorifexists").parquet(f"{path}/{name}")
 
 
 def distinct_names(ledger: DataFrame, month: int, year: int) -> DataFrame:

@@ -5,79 +5,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import percent_text
 from ledgerlake.operators import annual
+from ledgerlake.operators.filters import filter_year
 from ledgerlake.plans import DEFAULT_YEAR
 from ledgerlake.sources.tables import read_expenses
 
 
+def _expenses(spark: SparkSession, base_dir: str, year: int | None) -> DataFrame:
+    """All expenses, or only those of one year."""
+    ledger = read_expenses(spark, base_dir)
+    return ledger if year is None else filter_year(ledger, year)
+
+
 def monthly_totals_year(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's spending per ledger and month, rent included: the annual bar chart."""
     return annual.monthly_totals_year(read_expenses(spark, base_dir), year)
 
 
-def monthly_average(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_average(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Average monthly spending per ledger-year over the months that have expenses."""
-    return annual.monthly_average(annual.monthly_series(read_expenses(spark, base_dir)))
+    return annual.monthly_average(annual.monthly_series(_expenses(spark, base_dir, year)))
 
 
-def monthly_pct_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_pct_change(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Each month's total and its percent change against the previous month with
     expenses in the same year."""
-    changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
+    changes = annual.monthly_changes(annual.monthly_series(_expenses(spark, base_dir, year)))
     return changes.select("ledger_id", "year", "month", "total", "pct")
 
 
-def monthly_value_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_value_change(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Each month's change in reais against the previous month with expenses, with
     its direction and size."""
-    changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
+    changes = annual.monthly_changes(annual.monthly_series(_expenses(spark, base_dir, year)))
     return annual.monthly_value_change(changes)
 
 
-def percent_format(spark: SparkSession, base_dir: str) -> DataFrame:
+def percent_format(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Each month's percent change as text with two decimals, ``25.00%``."""
-    changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
-    return changes.select("ledger_id", "year", "month", percent_text(F.col("pct")).alias("pct_text"))
+    return annual.monthly_percent_text(annual.monthly_series(_expenses(spark, base_dir, year)))
 
 
-def next_month_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def next_month_forecast(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Forecast of the month after each ledger-year's last month with expenses, from the
     last three months and their growth, with a status."""
-    changes = annual.monthly_changes(annual.monthly_series(read_expenses(spark, base_dir)))
+    changes = annual.monthly_changes(annual.monthly_series(_expenses(spark, base_dir, year)))
     return annual.forecast(changes)
 
 
-def category_totals_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_totals_year(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Categories per ledger-year ranked by spending, rent included."""
-    return annual.category_totals_year(read_expenses(spark, base_dir))
+    return annual.category_totals_year(_expenses(spark, base_dir, year))
 
 
-def category_share_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_share_year(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Each category's percentage of a ledger-year's categorized spending: the annual pie."""
-    return annual.category_share_year(read_expenses(spark, base_dir))
+    return annual.category_share_year(_expenses(spark, base_dir, year))
 
 
-def top_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_category(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """The costliest category per ledger-year, rent included."""
-    return annual.top_category(read_expenses(spark, base_dir))
+    return annual.top_category(_expenses(spark, base_dir, year))
 
 
-def top_category_excluding_rent(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_category_excluding_rent(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """The costliest non-rent category per ledger-year, with its total."""
-    return annual.top_category_excluding_rent(read_expenses(spark, base_dir))
+    return annual.top_category_excluding_rent(_expenses(spark, base_dir, year))
 
 
-def saving_tip(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_tip(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """A saving tip for ledger-years whose costliest non-rent category is water, power or
     internet."""
-    return annual.saving_tip(read_expenses(spark, base_dir))
+    return annual.saving_tip(_expenses(spark, base_dir, year))
+
 
+def saving_tip_text(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    """The text of the saving tip for each ledger-year's costliest non-rent category."""
+    return annual.saving_tip(_expenses(spark, base_dir, year)).select("ledger_id", "year", "category", "tip")
 
-def daily_spike_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def daily_spike_alert(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Ledger-years whose costliest non-rent day exceeds 1.5 times the mean such day, with
     that day."""
-    return annual.daily_spike_alert(read_expenses(spark, base_dir))
+    return annual.daily_spike_alert(_expenses(spark, base_dir, year))
 
 
 def day_category_pivot(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -86,9 +96,9 @@ def day_category_pivot(spark: SparkSession, base_dir: str, year: int = DEFAULT_Y
     return annual.day_category_pivot(read_expenses(spark, base_dir), year)
 
 
-def annual_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def annual_report(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """The whole annual analysis, one row per ledger-year."""
-    return annual.annual_report(read_expenses(spark, base_dir))
+    return annual.annual_report(_expenses(spark, base_dir, year))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----
@@ -132,20 +142,17 @@ SELECT ledger_id, year, month, change,
 FROM ({MONTHLY_CHANGES_SQL})
 """
 
-# Exact half-away rounding of a double's binary value: x*100 is rounded once, and
-# Dekker's error-free product gives the exact error, which decides a landed tie.
+# Hundredths of a percent from whole cents, halves away from zero.
 PERCENT_TEXT_SQL = f"""
-WITH c AS (SELECT ledger_id, year, month, pct, abs(pct) AS x FROM ({MONTHLY_CHANGES_SQL})),
-s AS (SELECT *, x * 100.0 AS p, x * 134217729.0 AS cx FROM c),
-h AS (SELECT *, cx - (cx - x) AS hi FROM s),
-e AS (SELECT *, (hi * 100.0 - p) + (x - hi) * 100.0 AS err, floor(p) AS k FROM h),
-r AS (SELECT *, (k + CASE WHEN p - k > 0.5 OR (p - k = 0.5 AND err >= 0) THEN 1 ELSE 0 END)::BIGINT AS cents
-      FROM e)
+WITH m AS ({MONTHLY_SERIES_SQL}),
+l AS (SELECT ledger_id, year, month, (total * 100)::HUGEINT AS t,
+             (lag(total) OVER (PARTITION BY ledger_id, year ORDER BY month) * 100)::HUGEINT AS p FROM m),
+h AS (SELECT *, CASE WHEN p IS NULL OR (p = 0 AND t = 0) THEN 0
+                     WHEN p <> 0 THEN (20000 * abs(t - p) + abs(p)) // (2 * abs(p)) END AS h FROM l)
 SELECT ledger_id, year, month,
-       CASE WHEN pct IS NULL THEN NULL
-            ELSE CASE WHEN pct < 0 AND cents > 0 THEN '-' ELSE '' END
-                 || (cents // 100)::VARCHAR || '.' || lpad((cents % 100)::VARCHAR, 2, '0') || '%' END AS pct_text
-FROM r
+       CASE WHEN h > 0 AND (t < p) = (p > 0) THEN '-' ELSE '' END
+       || (h // 100)::VARCHAR || '.' || lpad((h % 100)::VARCHAR, 2, '0') || '%' AS pct_text
+FROM h
 """
 
 FORECAST_SQL = f"""
@@ -199,8 +206,12 @@ SELECT ledger_id, year, category, total FROM (
   FROM ({NONRENT_CATEGORY_YEAR_TOTALS_SQL})) WHERE rn = 1
 """
 
-SAVING_TIP_FLAGS_SQL = f"""
-SELECT ledger_id, year, category, category IN ('Energia', 'Água', 'Internet') AS has_tip
+SAVING_TIP_TEXT_SQL = f"""
+SELECT ledger_id, year, category, CASE category
+  WHEN 'Energia' THEN 'Para reduzir o consumo de energia, tente desligar dispositivos quando não estiverem em uso ou investir em aparelhos mais eficientes.'
+  WHEN 'Água' THEN 'Considere o uso de redutores de fluxo em torneiras e chuveiros para economizar água.'
+  WHEN 'Internet' THEN 'Verifique se está pagando por uma velocidade de internet que realmente precisa. Em alguns casos, planos mais baratos podem atender suas necessidades.'
+  END AS tip
 FROM ({TOP_NONRENT_CATEGORY_SQL})
 """
 

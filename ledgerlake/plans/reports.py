@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schema as S
 from ledgerlake.operators import filters, reports
 from ledgerlake.plans import DEFAULT_MONTH, DEFAULT_YEAR
+from ledgerlake.session import warehouse_dir
 from ledgerlake.sources.tables import read_expenses
 
 
@@ -99,10 +102,17 @@ def paid_unpaid_totals(spark: SparkSession, base_dir: str, month: int = DEFAULT_
 
 
 def period_summary(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,
-                   year: int = DEFAULT_YEAR) -> DataFrame:
-    """The month's count and total for every ledger. The statement and the
-    category and day breakdowns are in ``reports.period_report``."""
-    return reports.period_report(read_expenses(spark, base_dir), month, year).summary
+                   year: int = DEFAULT_YEAR, output: str | None = None) -> DataFrame:
+    """The month's count and total for every ledger.
+
+    The month's statement and its category and day totals are written as Parquet tables
+    ``statement``, ``category_totals`` and ``day_totals`` under ``output`` (default: a
+    new folder ``period-<year>-<month>-...`` in the session's warehouse).
+    """
+    ledger = read_expenses(spark, base_dir)
+    output = output or f"{warehouse_dir(spark)}/period-{year}-{month:02d}-{uuid.uuid4().hex}"
+    reports.write_period_details(ledger, month, year, output)
+    return reports.period_totals(ledger, month, year)
 
 
 def period_statement(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH,

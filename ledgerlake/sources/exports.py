@@ -47,8 +47,16 @@ def _is_number(kind: Column) -> Column:
 
 def parse_lines(docs: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed line or NULL) and ``valid``: a JSON object whose
-    ``_id`` holds an ``$oid`` string."""
-    parsed = docs.withColumn("_v", F.expr("try_parse_json(line)"))
+    ``_id`` holds an ``$oid`` string.
+
+    The parser stops after the first value, so a line is parsed as the first item of a
+    list with a known second one: text after the object then shows. Of a repeated key
+    the last value counts.
+    """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = docs.withColumn("_list", F.expr("try_parse_json('[' || line || ',0]')"))
+    alone = F.expr("try_variant_get(_list, '$[1]', 'int') = 0 AND variant_get(_list, '$[2]') IS NULL")
+    parsed = listed.withColumn("_v", F.when(alone, F.expr("variant_get(_list, '$[0]')"))).drop("_list")
     oid = F.expr("try_variant_get(_v, '$._id[\"$oid\"]', 'string')")
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     oid_kind = F.schema_of_variant(F.expr("variant_get(_v, '$._id[\"$oid\"]')"))
@@ -142,7 +150,8 @@ def import_ledger(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame
 # The text of a top-level JSON number value of "amount" in the raw line. A VARIANT
 # keeps a number's value but not its spelling (1232.0 comes back as 1232), so the
 # raw text of numbers is taken from the line itself. Inside JSON strings quotes are
-# escaped, so an unescaped "amount" followed by ':' is the key.
+# escaped, so an unescaped "amount" followed by ':' is a key; a nested object may have
+# one too, so the text must also have the field's value.
 _RAW_NUMBER_AMOUNT = r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
@@ -154,8 +163,10 @@ def amount_parse(docs: DataFrame) -> DataFrame:
     lines = parse_lines(docs).where(is_object)
     value = _field("amount")
     amount, _ = amount_of(value)
-    raw = F.when(_is_number(_kind(value)), F.regexp_extract(F.col("line"), _RAW_NUMBER_AMOUNT, 1)) \
-        .otherwise(F.to_json(value))
+    number = F.try_variant_get(value, "$", "double")
+    written = F.filter(F.regexp_extract_all("line", F.lit(_RAW_NUMBER_AMOUNT), 1),
+                       lambda text: text.try_cast("double") == number)
+    raw = F.when(_is_number(_kind(value)), F.get(written, F.size(written) - 1)).otherwise(F.to_json(value))
     return (lines.where(value.isNotNull())
             .select("source_file", "line_no", raw.alias("raw"), amount.alias("amount")))
 

@@ -1,8 +1,8 @@
 """Read the stored tables with their declared schemas.
 
 A declared schema means no inference pass over the files and a failure when a
-file's column types do not match (for example a DOUBLE amount where DECIMAL(18,2)
-is declared). Selecting columns after ``read_table`` prunes the Parquet scan, so a
+file lacks a column or has another type for it (for example a DOUBLE amount where
+DECIMAL(18,2) is declared). Selecting columns after ``read_table`` prunes the Parquet scan, so a
 report that never shows attachments never reads their bytes.
 """
 
@@ -20,7 +20,11 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One of the stored tables (``expenses``, ``expense_docs``, ``expense_inserts``,
     ``expense_edits``, ``expense_deletes``, ``receipt_files``) under ``base_dir``."""
-    return spark.read.schema(S.TABLES[name]).parquet(table_path(base_dir, name))
+    path, declared = table_path(base_dir, name), S.TABLES[name]
+    missing = set(declared.names) - set(spark.read.parquet(path).columns)
+    if missing:  # Spark would read them as NULL
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_expenses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import base64
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import (attachment_state, category_clean, category_position, data_uri,
                                   date_label, day_label, expense_label, is_known_category,
-                                  money_text, percent_text, utc_date)
+                                  money_text, percent_change_text, utc_date)
 from ledgerlake.operators.changes import validation_error
 
 
@@ -73,25 +74,44 @@ def test_money_text_round_trips(spark, values):
         assert Decimal(t.removeprefix("R$ ").replace(".", "").replace(",", ".")) == v
 
 
-def exact_percent(v):
-    r = Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    return f"{Decimal('0.00') if r == 0 else r}%"
+def exact_percent(total, previous):
+    if previous is None or total == previous:
+        return "0.00%"
+    if previous == 0:
+        return None
+    hundredths = (Fraction(total) / Fraction(previous) - 1) * 10000
+    size = int(abs(hundredths) + Fraction(1, 2))
+    return f"{'-' if hundredths < 0 < size else ''}{size // 100}.{size % 100:02d}%"
 
 
-def test_percent_text_rounds_exact_value(spark):
-    values = [25.0, -40.0, 0.0, -0.0, 3.125, -3.125, 1.005, 2.675, 0.125, -0.004, 99.995, None]
-    got = one_col(spark, values, "double", percent_text)
-    assert got[:4] == ["25.00%", "-40.00%", "0.00%", "0.00%"]
-    assert got[4:6] == ["3.13%", "-3.13%"]   # exact binary ties round away from zero
-    assert got[6] == "1.00%"                 # 1.005 is really 1.00499...
-    assert got[-2] == "100.00%" and got[-1] is None
-    assert got[:-1] == [exact_percent(v) for v in values[:-1]]
+def percent_texts(spark, pairs):
+    df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)],
+                               "i int, total decimal(18,2), previous decimal(18,2)")
+    previous = F.coalesce("previous", "total")
+    return [r[0] for r in df.orderBy("i").select(percent_change_text(F.col("total"), previous)).collect()]
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=1, max_size=30))
-def test_percent_text_matches_decimal_rounding(spark, values):
-    assert one_col(spark, values, "double", percent_text) == [exact_percent(v) for v in values]
+def test_percent_text_rounds_the_exact_change(spark):
+    pairs = [tuple(map(Decimal, p)) for p in [
+        ("242.97", "1400.00"), ("1314.61", "17.60"), ("801", "800"), ("799", "800"), ("5", "0"), ("0", "0"), ("0", "7"),
+        ("100000", "100001"), ("10000000", "10000001"), ("9999999999999999.99", "0.01")]] + [(Decimal(3), None)]
+    got = percent_texts(spark, pairs)
+    assert got[:7] == ["-82.65%", "7369.38%", "0.13%", "-0.13%", None, "0.00%", "-100.00%"]
+    assert got == [exact_percent(*pair) for pair in pairs]
+
+
+money = st.decimals(min_value=0, max_value=10**12, places=2, allow_nan=False)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(money, money), min_size=1, max_size=30))
+def test_percent_text_equals_exact_fractions(spark, pairs):
+    assert percent_texts(spark, pairs) == [exact_percent(*pair) for pair in pairs]
+
+
+def test_time_of_day_is_dropped_in_late_years(spark):
+    late = spark.sql("SELECT TIMESTAMP '2500-01-05 23:59:59.999999' AS t, TIMESTAMP '1901-01-05 00:00:00.000001' AS e")
+    assert late.select(utc_date(F.col("t")), utc_date(F.col("e"))).first() == (dt.date(2500, 1, 5), dt.date(1901, 1, 5))
 
 
 def test_expense_label(spark):

@@ -32,6 +32,7 @@ CASES = [
     (annual.monthly_pct_change, annual.MONTHLY_PCT_CHANGE_SQL),
     (annual.monthly_value_change, annual.MONTHLY_VALUE_CHANGE_SQL),
     (annual.percent_format, annual.PERCENT_TEXT_SQL),
+    (annual.saving_tip_text, annual.SAVING_TIP_TEXT_SQL),
     (annual.next_month_forecast, annual.FORECAST_SQL),
     (annual.category_totals_year, annual.CATEGORY_YEAR_RANKS_SQL),
     (annual.category_share_year, annual.CATEGORY_YEAR_SHARE_SQL),
