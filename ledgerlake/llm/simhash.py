@@ -103,18 +103,20 @@ def similar_prints(prints: DataFrame, max_bits: int) -> DataFrame:
               .where(_shared_bytes("a", "b") >= _BYTES - max_bits)
               .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
 
+    if not max_bits:
+        return paired
+
     crowded = shared.where(F.col("n") > _CROWDED).select("print").distinct()
-    flips = [F.lit(_signed(1 << bit)) for bit in range(_BITS)]
+    print_, flips = F.col("print"), [_signed(1 << bit) for bit in range(_BITS)]
     if max_bits == 2:    # points within one bit
-        points = F.array(F.struct(F.lit(-1).alias("bit"), F.col("print").alias("value")), *[
-            F.struct(F.lit(-1).alias("bit"), F.col("print").bitwiseXOR(flip).alias("value")) for flip in flips])
+        values = [(-1, print_), *((-1, print_.bitwiseXOR(F.lit(flip))) for flip in flips)]
     else:                # the fingerprint without one of its bits
-        points = F.array(*[F.struct(F.lit(bit).alias("bit"), F.col("print").bitwiseAND(~flip).alias("value"))
-                           for bit, flip in enumerate(flips)])
+        values = [(bit, print_.bitwiseAND(F.lit(~flip))) for bit, flip in enumerate(flips)]
+    points = F.array(*[F.struct(F.lit(bit).alias("bit"), value.alias("value")) for bit, value in values])
     around = crowded.select("print", F.explode(points).alias("point"))
     least = around.groupBy("point").agg(F.min("print").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     starred = around.join(least, "point").where("print <> b").select(F.col("print").alias("a"), "b")
-    return paired.union(starred) if max_bits else paired
+    return paired.union(starred)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
