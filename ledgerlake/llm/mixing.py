@@ -22,7 +22,7 @@ from ledgerlake.session import shared_dir
 
 #: A source's ranks fall into so many steps, whose sizes are summed first; a task
 #: then goes through the documents of one step, never of a whole source.
-_STEPS = 1 << 16
+_STEPS = 1 << 12
 #: A large document can end a run early; the next run fills the gap from the rest.
 _PASSES = 2
 
