@@ -124,7 +124,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10, filter_bits: int
 
     held = (texts.where("doc_id is not null").mapInArrow(suspects, "doc_id long, key binary").checkpoint())
     first = (held.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-             .where("first_id < last_id").select("key", "first_id"))
+             .where("first_id < last_id").select("key", "first_id").checkpoint())
+    # Written first, so that Spark can split a key that very many documents hold.
     losses = (held.join(first, "key").where("doc_id <> first_id")
               .groupBy(F.col("doc_id").alias("loser")).agg(F.collect_set("key").alias("lost")))
 
