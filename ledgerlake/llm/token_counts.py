@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tokenizing import encoder, tokenizer_digest
+from ledgerlake.session import shared_dir
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
 
@@ -36,6 +37,7 @@ def count_tokens(docs: DataFrame, definition: str, cache_path: str, limit: int =
     executors.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     tokenizer = tokenizer_digest(definition)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -57,5 +59,7 @@ def count_tokens(docs: DataFrame, definition: str, cache_path: str, limit: int =
      .write.mode("append").parquet(cache_path))
 
     sizes = texts.select("doc_id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return (sizes.join(_stored_counts(spark, cache_path, tokenizer), "content_digest")
+    # Written first, so that Spark can split the digest of a much repeated text.
+    counts = _stored_counts(spark, cache_path, tokenizer).checkpoint()
+    return (sizes.join(counts, "content_digest")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
