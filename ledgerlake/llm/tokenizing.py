@@ -14,7 +14,6 @@ import hashlib
 import json
 import os
 import re
-import string
 from array import array
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -45,21 +44,19 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
-def _byte_characters() -> dict[int, str]:
+def _byte_characters() -> str:
     """The visible character that byte-level BPE writes for each byte: printable ones
     stand for themselves, the others follow from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: chr(0x100 + place) for place, byte in enumerate(others)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
 
 
 _BYTE_CHARACTERS = _byte_characters()
-
-
-def _is_plain(piece: str) -> bool:
-    """Letters, then ASCII punctuation; either may be missing."""
-    stem = piece.rstrip(string.punctuation)
-    return not stem or stem.isalpha()
+_SPACE, _LINE_FEED = _BYTE_CHARACTERS[0x20], _BYTE_CHARACTERS[0x0A]
+#: Letters, then ASCII punctuation; either may be missing. Only Latin and Cyrillic
+#: letters, which all versions of Unicode agree on.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*)([!-/:-@\[-`{-~]*)")
 
 
 class _Pieces(dict):
@@ -68,25 +65,37 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._marks: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _merged(self, text: str) -> bytes:
-        """Ids of a text that the split pattern leaves in one piece."""
-        written = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return array("I", [token.id for token in self._tokenizer.model.tokenize(written)]).tobytes()
+    def _merged(self, written: str) -> bytes:
+        """Ids of what the split pattern leaves in one piece, written in byte characters."""
+        return array("I", [token.id for token in self._model.tokenize(written)]).tobytes()
+
+    def _after_word(self, marks: str) -> bytes:
+        """Ids of the marks after a word, which are a piece of their own."""
+        if marks not in self._marks:
+            if len(self._marks) >= _KEPT_PIECES or len(marks) > _KEPT_LENGTH:
+                return self._merged(marks)
+            self._marks[marks] = self._merged(marks)
+        return self._marks[marks]
 
     def _encoded(self, piece: str) -> bytes:
-        line_feed, word = ("\n", piece[1:]) if piece[:1] == "\n" else ("", piece)
-        if not word or not _is_plain(word):
-            return self.whole(piece if line_feed else " " + piece)
-        stem = word.rstrip(string.punctuation)
-        if stem and len(stem) < len(word):  # the marks after a word are a piece of their own
-            return self[line_feed + stem] + self._merged(word[len(stem):])
-        return self._merged("\n") + self._merged(word) if line_feed else self._merged(" " + word)
+        starts_line = piece[:1] == "\n"
+        plain = _PLAIN.fullmatch(piece, int(starts_line))
+        if not plain or len(piece) == starts_line:
+            return self.whole(piece if starts_line else " " + piece)
+        letters, marks = plain.groups()
+        if letters and marks:
+            return self["\n" + letters if starts_line else letters] + self._after_word(marks)
+        written = letters or marks
+        if not written.isascii():
+            written = written.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return self._after_word(_LINE_FEED) + self._merged(written) if starts_line else self._merged(_SPACE + written)
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece) or self._encoded(piece)
@@ -112,7 +121,7 @@ class TextEncoder:
         self._cuttable = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                           and split.get("use_regex", True) and not split.get("add_prefix_space")
                           and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"]
-                                      or _is_plain(t["content"]) for t in parts.get("added_tokens", [])))
+                                      or _PLAIN.fullmatch(t["content"]) for t in parts.get("added_tokens", [])))
         self._pieces = _Pieces(self._tokenizer)
 
     def encode(self, text: str) -> bytes:
