@@ -66,12 +66,12 @@ def _take_in_order(docs: DataFrame) -> DataFrame:
     fit into what is ``missing``, and update ``missing``."""
     able = ~F.col("sampled") & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
     docs = docs.withColumn("fitting", F.when(able, F.col("size")).otherwise(0))
-    steps = docs.groupBy("source_key", "step").agg(F.sum("fitting").alias("step_size"))
+    steps = docs.groupBy("place").agg(F.sum("fitting").alias("step_size")).select("place", "place.*", "step_size")
     earlier = Window.partitionBy("source_key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.select("source_key", "step", F.coalesce(F.sum("step_size").over(earlier), F.lit(0)).alias("before"))
-    within = (Window.partitionBy("source_key", "step").orderBy("rank", "row")
+    steps = steps.select("place", F.coalesce(F.sum("step_size").over(earlier), F.lit(0)).alias("before"))
+    within = (Window.partitionBy("place").orderBy("rank", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    docs = (docs.join(steps, ["source_key", "step"])
+    docs = (docs.join(steps, "place")
             .withColumn("upto", F.col("before") + F.sum("fitting").over(within))
             .withColumn("chosen", (F.col("fitting") > 0) & (F.col("upto") <= F.col("missing")))
             .drop("before", "upto", "fitting").checkpoint())
@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, share: float = 1.
              .withColumn("u", (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12)
                                + 0.5) / float(1 << 52))
              .withColumn("rank", F.try_divide(F.col("u") * (1 - F.col("chance")), (1 - F.col("u")) * F.col("chance")))
-             .withColumn("step", F.floor(F.col("u") * _STEPS))
+             # One column, so that rows are dealt by both and never by the source alone.
+             .withColumn("place", F.struct("source_key", F.floor(F.col("u") * _STEPS).alias("step")))
              .withColumn("sampled", F.lit(False)))
     for _ in range(_PASSES):
         drawn = _take_in_order(drawn)
