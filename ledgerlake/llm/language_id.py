@@ -169,11 +169,12 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     spark = labelled.sparkSession
     usable = labelled.where("lang is not null and text is not null")
     # A language may have most of the corpus, so its texts are thinned out by their hash
-    # to about twice the number before they are put in order.
+    # to about twice the number before they are put in order. The numbers of texts are
+    # broadcast: one row per language, far less than the models that follow.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     per_language = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    chosen = (usable.select("doc_id", "lang", draw.alias("draw")).join(per_language, "lang")
+    chosen = (usable.select("doc_id", "lang", draw.alias("draw")).join(F.broadcast(per_language), "lang")
               .where(F.col("draw") / float(1 << 52) * F.col("texts") < 2 * texts_per_language)
               .withColumn("place", place)
               .where(F.col("place") <= texts_per_language).select(F.col("doc_id").alias("_id"), "place"))
