@@ -3,7 +3,7 @@ the odd ones (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from ledgerlake.plans import annual, changes, imports, ledger_quality, receipts, replay, reports
+from ledgerlake.plans import annual, changes, imports, ledger_quality, outlook, receipts, replay, reports
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -41,6 +41,9 @@ CASES = [
     (annual.daily_spike_alert, annual.DAILY_SPIKE_SQL),
     (annual.day_category_pivot, annual.YEAR_2024_DAY_CATEGORY_SQL),
     (annual.annual_report, annual.ANNUAL_REPORT_SQL),
+    (outlook.payables_by_month, outlook.PAYABLES_SQL),
+    (outlook.forecast_backtest, outlook.FORECAST_BACKTEST_SQL),
+    (outlook.year_dashboard_export, outlook.YEAR_2024_CHARTS_SQL),
     (ledger_quality.ledger_quality_audit, ledger_quality.QUALITY_AUDIT_SQL),
     (ledger_quality.category_resolve, ledger_quality.CATEGORY_RESOLVE_SQL),
     (ledger_quality.repeated_expenses, ledger_quality.REPEATED_EXPENSES_SQL),
