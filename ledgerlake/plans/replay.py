@@ -3,128 +3,122 @@
 Inserts only ever append, so version ``b`` is the stored ledger plus the rows
 appended by batches up to ``b``. The appended rows of all pending batches are
 written in one partitioned pass (``batch_id=<b>`` folders) instead of rewriting
-the whole ledger once per batch; then one small write commits a record per batch,
-in ascending batch order, naming the delta folders that version includes and the
-ledger size after it.
+the whole ledger once per batch; then each batch is committed by a record of its own,
+in ascending order.
 
-A stopped replay resumes after its last committed batch: committed batches are
-skipped and their running totals are taken from the last commit record.
+A stopped replay goes on after its last committed batch. A batch that arrives late
+gets its own version in its place, without the submissions that a committed batch has
+already added.
 """
 
 from __future__ import annotations
 
 import uuid
-from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import schema as S
 from ledgerlake.operators import changes
+from ledgerlake.operators.reports import money_sum
 from ledgerlake.plans.changes import FIRST_DELIVERIES_SQL
 from ledgerlake.session import warehouse_dir
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, table_state
+from ledgerlake.sources.versions import COMMITS, commit_record
 
 REPLAY_COMMIT = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("accepted", T.LongType()),
     T.StructField("rejected", T.LongType()),
-    T.StructField("rows_after", T.LongType()),
-    T.StructField("amount_after", S.MONEY),
+    T.StructField("amount", S.MONEY),          # of the accepted submissions
     T.StructField("deltas", T.StringType()),   # the delta folder this batch's rows went to
 ])
+_DELTA = T.StructType(S.EXPENSE_FIELDS + [T.StructField("batch_id", T.LongType())])
 
 
-def batch_outcomes(ledger: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def batch_outcomes(ledger: DataFrame, inserts: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(appended rows tagged with their first batch, per-batch accepted/rejected).
 
     A submission belongs to the first batch that delivers it; later deliveries
-    add nothing."""
-    subs = changes.submissions(inserts).withColumn(
-        "error", changes.validation_error(F.col("name"), F.col("amount")))
-    accepted = changes.as_ledger_rows(subs.where(F.col("error").isNull()), keep=("batch_id",))
-    appended = accepted.join(ledger.select("ledger_id", "id"), ["ledger_id", "id"], "left_anti")
+    add nothing, nor do submissions among the rows ``added`` by committed batches."""
+    subs = (changes.submissions(inserts)
+            .withColumn("error", changes.validation_error(F.col("name"), F.col("amount")))
+            .withColumn("id", changes.expense_id(F.col("ledger_id"), F.col("request_id")))
+            .join(added.select(*changes.KEY), changes.KEY, "left_anti"))
+    valid = F.col("error").isNull()
+    accepted = changes.as_ledger_rows(subs.where(valid), keep=("batch_id",))
+    appended = accepted.join(changes.existing_keys(ledger, accepted), changes.KEY, "left_anti")
     per_batch = subs.groupBy("batch_id").agg(
-        F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("accepted"),
-        F.count(F.when(F.col("error").isNotNull(), F.lit(1))).alias("rejected"),
-        F.sum(F.when(F.col("error").isNull(), F.col("amount"))).alias("amount"))
+        F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"),
+        money_sum(F.when(valid, F.col("amount"))).alias("amount"))
     every_batch = inserts.select("batch_id").distinct()
-    per_batch = every_batch.join(per_batch, "batch_id", "left").na.fill(0, ["accepted", "rejected"])
-    return appended, per_batch
+    return appended, every_batch.join(per_batch, "batch_id", "left").na.fill(0)
 
 
-def _commits(spark: SparkSession, root: str) -> list:
+def _commits(spark: SparkSession, root: str) -> DataFrame:
     try:
-        records = (spark.read.schema(REPLAY_COMMIT).option("recursiveFileLookup", "true")
-                   .json(f"{root}/_commits"))
+        return spark.read.schema(REPLAY_COMMIT).json(f"{root}/{COMMITS}")
     except AnalysisException:
-        return []
-    return records.orderBy("batch_id").collect()
+        return spark.createDataFrame([], REPLAY_COMMIT)
+
+
+def _added_rows(spark: SparkSession, commits: DataFrame) -> DataFrame:
+    """The rows that the given batches appended. A delta folder may also hold rows of
+    batches that were never committed from it."""
+    rows = spark.createDataFrame([], _DELTA)
+    for folder, in commits.select("deltas").distinct().collect():  # one for each run
+        own = commits.where(F.col("deltas") == folder).select("batch_id")
+        rows = rows.unionByName(spark.read.schema(_DELTA).parquet(folder).join(own, "batch_id", "left_semi"))
+    return rows
 
 
 def replay_batches(ledger: DataFrame, inserts: DataFrame, root: str) -> DataFrame:
-    """Commit one version per batch under ``root``; returns the commit records.
+    """Commit one version per batch under ``root``; returns each batch's accepted and
+    rejected submissions and the ledger's size and total after it.
 
-    Only per-batch summaries (one row per batch) reach the Spark driver."""
+    Batches that ``root`` has committed before are not applied again."""
     spark = ledger.sparkSession
     done = _commits(spark, root)
-    done_batches = {r["batch_id"] for r in done}
-    appended, per_batch = batch_outcomes(ledger, inserts)
-    summaries = per_batch.orderBy("batch_id").collect()
-    pending = [r for r in summaries if r["batch_id"] not in done_batches]
-    if pending:
+    appended, per_batch = batch_outcomes(ledger, inserts, _added_rows(spark, done))
+    pending = per_batch.join(done.select("batch_id"), "batch_id", "left_anti").orderBy("batch_id").collect()
+    if pending:  # one row for each batch
         deltas = f"{root}/deltas-{uuid.uuid4().hex}"
-        todo = [r["batch_id"] for r in pending]
-        (appended.where(F.col("batch_id").isin(todo)).select(*S.EXPENSE_COLUMNS, "batch_id")
+        (appended.join(done.select("batch_id"), "batch_id", "left_anti").select(*S.EXPENSE_COLUMNS, "batch_id")
          .hint("rebalance", "batch_id")
          .write.mode("errorifexists").partitionBy("batch_id").parquet(deltas))
-        if done:
-            rows, amount = done[-1]["rows_after"], done[-1]["amount_after"]
-        else:
-            base = ledger.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a")).first()
-            rows = base["n"]
-            amount = base["a"] if base["a"] is not None else Decimal("0.00")
-        records = []
-        for r in pending:
-            rows += r["accepted"]
-            amount += r["amount"] if r["amount"] is not None else Decimal("0.00")
-            records.append((r["batch_id"], r["accepted"], r["rejected"], rows, amount, deltas))
-        # One write commits the versions of every pending batch, in batch order.
-        spark.createDataFrame(records, REPLAY_COMMIT).coalesce(1).write.mode("errorifexists").json(
-            f"{root}/_commits/b{pending[0]['batch_id']:012d}-{uuid.uuid4().hex}")
-    if not pending and not done:
-        return spark.createDataFrame([], REPLAY_COMMIT).drop("deltas")
-    return (spark.read.schema(REPLAY_COMMIT).option("recursiveFileLookup", "true")
-            .json(f"{root}/_commits")
-            .dropDuplicates(["batch_id"]).drop("deltas"))
-
-
-_DELTA = T.StructType(S.EXPENSE_FIELDS + [T.StructField("batch_id", T.LongType())])
+        for batch in pending:
+            commit_record(spark, f"{root}/{COMMITS}", f"b{batch['batch_id']:012d}",
+                          batch.asDict() | {"amount": str(batch["amount"]), "deltas": deltas})
+    stored = ledger.agg(F.count(F.lit(1)).alias("n"), money_sum().alias("amount")).first()
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _commits(spark, root).select(
+        "batch_id", "accepted", "rejected",
+        (F.sum("accepted").over(so_far) + stored["n"]).alias("rows_after"),
+        (F.sum("amount").over(so_far) + F.lit(stored["amount"])).cast(S.MONEY).alias("amount_after"))
 
 
 def read_replayed_version(spark: SparkSession, ledger: DataFrame, root: str, batch_id: int) -> DataFrame:
     """The ledger as of ``batch_id``: the stored rows plus the rows appended by
-    batches up to it (a partition filter on the delta folders)."""
-    records = _commits(spark, root)
-    if batch_id not in {r["batch_id"] for r in records}:
+    batches up to it."""
+    commits = _commits(spark, root).where(F.col("batch_id") <= batch_id)
+    if commits.where(F.col("batch_id") == batch_id).isEmpty():
         raise ValueError(f"batch {batch_id} has no committed version under {root}")
-    out = ledger.select(*S.EXPENSE_COLUMNS)
-    for delta_root in sorted({r["deltas"] for r in records if r["batch_id"] <= batch_id}):
-        appended = spark.read.schema(_DELTA).parquet(delta_root).where(F.col("batch_id") <= batch_id)
-        out = out.unionByName(appended.select(*S.EXPENSE_COLUMNS))
-    return out
+    return ledger.select(*S.EXPENSE_COLUMNS).unionByName(_added_rows(spark, commits).select(*S.EXPENSE_COLUMNS))
 
 
 def ledger_batch_replay(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replay every insert batch onto the stored ledger, one committed version per
     batch; returns per batch the accepted and rejected submissions and the ledger's
-    size and total after it."""
+    size and total after it.
+
+    The versions are kept in a folder of ``warehouse`` that belongs to this stored
+    ledger, so the next run with the same warehouse only applies new batches."""
     ledger = read_table(spark, base_dir, "expenses")
     inserts = read_table(spark, base_dir, "expense_inserts")
-    root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/replay-{uuid.uuid4().hex}"
-    return replay_batches(ledger, inserts, root)
+    folder = (warehouse or warehouse_dir(spark)).rstrip("/")
+    return replay_batches(ledger, inserts, f"{folder}/replay-{table_state(spark, base_dir, 'expenses')}")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----

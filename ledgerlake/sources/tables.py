@@ -8,7 +8,10 @@ report that never shows attachments never reads their bytes.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
 
@@ -29,3 +32,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "expenses")
+
+
+def table_state(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A digest of where a stored table is and of its files' sizes and times of change."""
+    files = spark.read.parquet(table_path(base_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha256(repr((base_dir, *state)).encode()).hexdigest()[:16]

@@ -4,7 +4,8 @@ Each version is written complete to a fresh folder, ``<root>/v<version>-<attempt
 partitioned by year and month of ``date``. Only then is a one-line commit record
 added under ``<root>/_commits``. Readers follow the newest commit record, so they
 never see a half-written version, and the previous version stays readable while
-the next one is written. A job that stops before its commit record simply writes
+the next one is written. A version number has one commit record: of two writers that
+write the same version at once, the second fails and loses nothing of the first. A job that stops before its commit record simply writes
 the same version again under a new attempt folder; nothing is overwritten or
 deleted, so an emptied month has no rows in the new version even though an older
 version still holds some.
@@ -12,6 +13,7 @@ version still holds some.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,12 +27,32 @@ COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
 ])
 LEDGER_VERSION = T.StructType(
     S.EXPENSE_FIELDS + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
 
+class AlreadyCommitted(RuntimeError):
+    """Another writer has committed under this name."""
+
+
+def commit_record(spark: SparkSession, folder: str, name: str, record: dict) -> None:
+    """Add ``record`` as a JSON line under ``folder``, visible complete or not at all.
+
+    It is written under a hidden name and then renamed, which fails if there is a
+    record called ``name``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft, final = path(f"{folder}/.{name}-{uuid.uuid4().hex}"), path(f"{folder}/{name}.json")
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = files.create(draft)
+    out.write(json.dumps(record).encode())
+    out.close()
+    if files.exists(final) or not files.rename(draft, final):
+        files.delete(draft, False)
+        raise AlreadyCommitted(f"{final} was written by another job; start again from the version it committed")
+
+
 def _commit_records(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
@@ -78,8 +100,7 @@ def write_version(ledger: DataFrame, root: str, version: int,
      .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
     for name, df in (side or {}).items():
         df.write.mode("errorifexists").parquet(f"{path}/_{name}")
-    record = spark.createDataFrame([(version, path, None)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{root}/{COMMITS}/v{version:09d}-{uuid.uuid4().hex}")
+    commit_record(spark, f"{root}/{COMMITS}", f"v{version:09d}", {"version": version, "path": path})
     return path
 
 

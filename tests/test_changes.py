@@ -1,14 +1,17 @@
 """Inserts, edits, deletes and versioned writes on hand-built batches."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
 from ledgerlake.operators import changes
 from ledgerlake.plans import changes as jobs
 from ledgerlake.plans import receipts as receipt_jobs
+from ledgerlake.plans import replay
 from ledgerlake.plans.replay import read_replayed_version, replay_batches
 from ledgerlake.sources import versions
 from tests.builders import d, golden
@@ -154,6 +157,47 @@ def test_replay_resumes_after_last_committed_batch(spark, scratch):
     assert read_replayed_version(spark, g, root, 1).count() == 16
 
 
+def test_replay_goes_on_after_a_stop_between_batches(spark, small_dir, scratch, monkeypatch):
+    commit, committed = replay.commit_record, []
+
+    def stop_after_two(*record):
+        if len(committed) == 2:
+            raise KeyboardInterrupt
+        committed.append(record[2])
+        commit(*record)
+
+    whole = replay.ledger_batch_replay(spark, small_dir, f"{scratch}/whole").collect()
+    monkeypatch.setattr(replay, "commit_record", stop_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        replay.ledger_batch_replay(spark, small_dir, f"{scratch}/stopped")
+    monkeypatch.setattr(replay, "commit_record", lambda *record: committed.append(record[2]) or commit(*record))
+    resumed = replay.ledger_batch_replay(spark, small_dir, f"{scratch}/stopped").collect()
+    assert sorted(resumed) == sorted(whole) and len(set(committed)) == len(committed) == len(whole)
+    root, = glob.glob(f"{scratch}/stopped/replay-*")
+    last = max(resumed)
+    stored = spark.read.parquet(f"{small_dir}/expenses.parquet")
+    assert read_replayed_version(spark, stored, root, last["batch_id"]).count() == last["rows_after"]
+
+
+def test_late_batch_adds_no_submission_twice(spark, scratch):
+    g, root = golden(spark), f"{scratch}/replay"
+    rows = [{"batch_id": 5, "ledger_id": 1, "request_id": "a", "name": "A", "amount": 1},
+            {"batch_id": 3, "ledger_id": 1, "request_id": "a", "name": "A", "amount": 1},
+            {"batch_id": 3, "ledger_id": 1, "request_id": "b", "name": "B", "amount": 2}]
+    replay_batches(g, inserts(spark, rows[:1]), root)
+    out = {r["batch_id"]: (r["accepted"], r["rows_after"]) for r in replay_batches(g, inserts(spark, rows), root).collect()}
+    assert out == {3: (1, 16), 5: (1, 17)}
+    assert read_replayed_version(spark, g, root, 5).count() == 17
+
+
+def test_second_writer_of_a_version_fails(spark, scratch):
+    g, root = golden(spark), f"{scratch}/ledger"
+    versions.write_version(g, root, 1)
+    with pytest.raises(versions.AlreadyCommitted):
+        versions.write_version(g.limit(1), root, 1)
+    assert versions.read_latest(spark, root).count() == 15
+
+
 def test_change_jobs_commit_side_outputs_with_the_version(spark, small_dir, scratch):
     summary = jobs.ledger_change_apply(spark, small_dir, warehouse=scratch)
     assert summary.count() > 0
