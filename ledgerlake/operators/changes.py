@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
@@ -218,6 +218,37 @@ def edit_expenses(ledger: DataFrame, edits: DataFrame) -> EditResult:
     return EditResult(apply_resolved(ledger, resolved), edit_rejects(ledger, edits))
 
 
+def edit_history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """What every accepted edit really changed: ``previous_seq`` (the expense's accepted
+    edit before it), ``changed`` (names of the columns whose values differ, in table
+    order), ``amount_before`` and ``amount_after``.
+
+    An expense's stored row and its accepted edits, in seq order, are the states it went
+    through, so each edit is compared with the state before it. Receipts are compared by
+    their SHA-256, so their bytes are never shuffled or sorted.
+    """
+    receipt = F.struct("attachment_name", "attachment_type", F.sha2("attachment_data", 256).alias("attachment_data"))
+    edits = usable_edits(edits).select(
+        *KEY, "seq", "name", "amount", "date", category_clean(F.col("category")).alias("category"), "notes", "is_paid",
+        payment_status(F.col("is_paid"), F.col("payment_date")).alias("payment_date"),
+        F.when(F.col("attachment_data").isNotNull(), receipt).alias("_receipt"))
+    stored = (ledger.select(*KEY, F.lit(None).cast("bigint").alias("seq"), *_EDIT_FIELDS, receipt.alias("_receipt"))
+              .join(edits.select(*KEY).distinct(), KEY, "left_semi"))
+    in_order = Window.partitionBy(*KEY).orderBy(F.col("seq").asc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (stored.unionByName(edits)
+              .withColumn("_known", F.first(F.col("seq").isNull()).over(so_far))
+              .withColumn("_receipt", F.last("_receipt", ignorenulls=True).over(so_far))
+              .select(*KEY, "seq", "_known", F.struct(
+                  "seq", *_EDIT_FIELDS, *[F.col(f"_receipt.{c}").alias(c) for c in S.ATTACHMENT_COLUMNS]).alias("_after"))
+              .withColumn("_before", F.lag("_after").over(in_order)))
+    differing = [F.when(~F.col(f"_before.{c}").eqNullSafe(F.col(f"_after.{c}")), F.lit(c))
+                 for c in S.EXPENSE_COLUMNS if c not in KEY]
+    return states.where(F.col("_known") & F.col("seq").isNotNull()).select(
+        "seq", *KEY, F.col("_before.seq").alias("previous_seq"), F.array_compact(F.array(*differing)).alias("changed"),
+        F.col("_before.amount").alias("amount_before"), F.col("_after.amount").alias("amount_after"))
+
+
 def lookup_by_name(ledger: DataFrame, names: DataFrame, month: int | None = None,
                    year: int | None = None) -> DataFrame:
     """For each distinct (ledger_id, name) asked for, the ledger's expense with
@@ -226,15 +257,13 @@ def lookup_by_name(ledger: DataFrame, names: DataFrame, month: int | None = None
     month the name was picked from), so a recurring expense of another month is
     never chosen.
 
-    The ledger is first reduced to one candidate per (ledger_id, name) by an
-    aggregation, so a name repeated thousands of times in a large ledger is
-    combined map-side instead of landing in one join task."""
+    Only expenses with a wanted name are aggregated: a short list of names is
+    broadcast, so the rest of the ledger is scanned but never shuffled."""
     wanted = names.where(F.col("name").isNotNull()).select("ledger_id", "name").distinct()
     if month is not None and year is not None:
         ledger = filter_month(ledger, month, year)
-    first = (ledger.where(F.col("name").isNotNull())
-             .groupBy("ledger_id", "name").agg(F.min(F.struct("id", "date", "amount")).alias("_f")))
-    return (first.join(wanted, ["ledger_id", "name"], "inner")
+    return (ledger.select("ledger_id", "name", "id", "date", "amount").join(wanted, ["ledger_id", "name"], "left_semi")
+            .groupBy("ledger_id", "name").agg(F.min(F.struct("id", "date", "amount")).alias("_f"))
             .select("ledger_id", "name", F.col("_f.id").alias("id"), F.col("_f.date").alias("date"),
                     F.col("_f.amount").alias("amount")))
 

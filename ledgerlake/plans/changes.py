@@ -78,6 +78,12 @@ def latest_edit_per_expense(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.latest_edit_per_expense(ledger, edits)
 
 
+def expense_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every accepted edit, which fields it really changed and the amount before and after."""
+    ledger, edits = _inputs(spark, base_dir, "expenses", "expense_edits")
+    return changes.edit_history(ledger, edits)
+
+
 def payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each edit's payment date, kept only when the edit marks the expense as paid."""
     return changes.edit_payment_status(read_table(spark, base_dir, "expense_edits"))
@@ -208,6 +214,33 @@ LEFT JOIN w ON w.ledger_id = x.ledger_id AND w.id = x.id
 LEFT JOIN a ON a.ledger_id = x.ledger_id AND a.id = x.id
 """
 
+_AUDITED = ["name", "amount", "date", "category", "notes", "is_paid", "payment_date", *S.ATTACHMENT_COLUMNS]
+
+EDIT_HISTORY_SQL = f"""
+WITH acc AS (SELECT * FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NULL),
+steps AS (
+  SELECT NULL::BIGINT AS seq, x.* FROM expenses x
+  WHERE EXISTS (SELECT 1 FROM acc WHERE acc.ledger_id = x.ledger_id AND acc.id = x.id)
+  UNION ALL BY NAME
+  SELECT seq, ledger_id, id, name, amount, date, regexp_replace(category, {CATEGORY_TOKENS_SQL}, '', 'g') AS category,
+         notes, is_paid, CASE WHEN is_paid THEN payment_date END AS payment_date,
+         attachment_name, attachment_type, attachment_data FROM acc),
+placed AS (
+  SELECT *, row_number() OVER w AS place,
+         count(CASE WHEN seq IS NULL OR attachment_data IS NOT NULL THEN 1 END) OVER w AS receipt
+  FROM steps WINDOW w AS (PARTITION BY ledger_id, id ORDER BY seq NULLS FIRST)),
+states AS (
+  SELECT * REPLACE (first_value(attachment_name) OVER r AS attachment_name,
+                    first_value(attachment_type) OVER r AS attachment_type,
+                    first_value(attachment_data) OVER r AS attachment_data)
+  FROM placed WINDOW r AS (PARTITION BY ledger_id, id, receipt ORDER BY place))
+SELECT a.seq, a.ledger_id, a.id, b.seq AS previous_seq,
+       list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _AUDITED)}],
+                   lambda c: c IS NOT NULL) AS changed,
+       b.amount AS amount_before, a.amount AS amount_after
+FROM states a JOIN states b ON b.ledger_id = a.ledger_id AND b.id = a.id AND b.place = a.place - 1
+"""
+
 EDIT_PAYMENT_STATUS_SQL = """
 SELECT DISTINCT seq, is_paid, CASE WHEN is_paid THEN payment_date END AS payment_date FROM expense_edits
 """

@@ -7,8 +7,9 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake import schema as S
 from ledgerlake.session import warehouse_dir
-from ledgerlake.sources import exports
+from ledgerlake.sources import exports, versions
 from ledgerlake.sources.tables import read_table
 
 
@@ -39,6 +40,25 @@ def ledger_import_export(spark: SparkSession, base_dir: str, warehouse: str | No
     return spark.read.parquet(f"{root}/ledger")
 
 
+def ledger_backup_restore(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the stored ledger as a folder of JSON-lines files and rebuild it from that
+    folder alone, as a new committed version; unreadable lines are committed beside it
+    as ``quarantine``. Returns the restored ledger."""
+    root = (warehouse or warehouse_dir(spark)).rstrip("/")
+    folder = f"{root}/backup-{uuid.uuid4().hex}"
+    exports.export_lines(read_table(spark, base_dir, "expenses")).write.text(folder, lineSep="\n")
+    return restore_ledger(spark, folder, f"{root}/restored_ledger")
+
+
+def restore_ledger(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The ledger in a backup folder, written as the next version under ``root``."""
+    docs = exports.read_export_folder(spark, folder)
+    parsed = exports.parse_lines(docs)
+    restored = versions.commit_next(exports.typed_documents(docs, parsed, fill_absent=False), root,
+                                    side={"quarantine": exports.quarantine(docs, parsed)})
+    return restored.select(*S.EXPENSE_COLUMNS)
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----
 
 PARSED_LINES_SQL = """

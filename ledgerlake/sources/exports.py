@@ -18,7 +18,7 @@ Field rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
@@ -45,6 +45,46 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All JSON-lines files under ``folder`` in one batch, as (source_file, line_no,
+    exported_at, line) rows; a file's modification time stands for its export time.
+
+    Large files are read in splits by several tasks. A line's number is its place in
+    its split plus the lines of the file's earlier splits, which are counted first.
+    Blank lines count but are left out.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.col("_metadata.file_modification_time").alias("exported_at"),
+                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("source_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    return (lines.join(splits, ["source_file", "_split"]).where(F.col("line") != "")
+            .select("source_file", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+                    "exported_at", "line"))
+
+
+def export_lines(ledger: DataFrame) -> DataFrame:
+    """Each expense as one line of an export file: a JSON document without its NULL
+    fields, in a single column ``line``."""
+    def day(name: str) -> Column:
+        # The text of a date doesn't depend on the session's time zone.
+        text = F.concat(F.col(name).cast("string"), F.lit("T00:00:00Z"))
+        return F.when(F.col(name).isNotNull(), F.struct(text.alias("$date"))).alias(name)
+
+    data = F.struct(F.base64("attachment_data").alias("base64"), F.lit("00").alias("subType"))
+    written = {
+        "id": F.struct(F.col("id").alias("$oid")).alias("_id"),
+        "date": day("date"), "payment_date": day("payment_date"),
+        "attachment_data": F.when(F.col("attachment_data").isNotNull(), F.struct(data.alias("$binary")))
+        .alias("attachment_data"),
+    }
+    fields = F.struct(*[written.get(name, F.col(name)) for name in S.EXPENSE_COLUMNS])
+    return ledger.select(F.to_json(fields, {"ignoreNullFields": "true"}).alias("line"))
+
+
 def parse_lines(docs: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed line or NULL) and ``valid``: a JSON object whose
     ``_id`` holds an ``$oid`` string.
@@ -91,9 +131,13 @@ def date_of(value: Column) -> Column:
             .when(kind == F.lit("STRING"), from_text))
 
 
-def typed_documents(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def typed_documents(docs: DataFrame, parsed: DataFrame | None = None, fill_absent: bool = True) -> DataFrame:
     """Every valid line as a typed ledger row with ``errors`` and its origin
-    (source_file, line_no, exported_at). ``parsed`` reuses ``parse_lines(docs)``."""
+    (source_file, line_no, exported_at). ``parsed`` reuses ``parse_lines(docs)``.
+    Without ``fill_absent`` an absent ledger_id, notes or is_paid stays NULL."""
+    def default(value: Column, filled: Column) -> Column:
+        return F.coalesce(value, filled) if fill_absent else value
+
     lines = (parsed if parsed is not None else parse_lines(docs)).where(F.col("valid"))
     amount, bad_amount = amount_of(_field("amount"))
     date = date_of(_field("date"))
@@ -105,13 +149,13 @@ def typed_documents(docs: DataFrame, parsed: DataFrame | None = None) -> DataFra
     return lines.select(
         "source_file", "line_no", "exported_at",
         F.col("_oid").alias("id"),
-        F.coalesce(_get("$.ledger_id", "bigint"), F.lit(0).cast("bigint")).alias("ledger_id"),
+        default(_get("$.ledger_id", "bigint"), F.lit(0).cast("bigint")).alias("ledger_id"),
         _get("$.name", "string").alias("name"),
         amount.alias("amount"),
         date.alias("date"),
         _get("$.category", "string").alias("category"),
-        F.coalesce(_get("$.notes", "string"), F.lit("")).alias("notes"),
-        F.coalesce(_get("$.is_paid", "boolean"), F.lit(False)).alias("is_paid"),
+        default(_get("$.notes", "string"), F.lit("")).alias("notes"),
+        default(_get("$.is_paid", "boolean"), F.lit(False)).alias("is_paid"),
         date_of(_field("payment_date")).alias("payment_date"),
         _get("$.attachment_name", "string").alias("attachment_name"),
         _get("$.attachment_type", "string").alias("attachment_type"),

@@ -3,7 +3,7 @@ the odd ones (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from ledgerlake.plans import annual, changes, imports, ledger_quality, outlook, receipts, replay, reports
+from ledgerlake.plans import annual, changes, imports, ledger_quality, live, outlook, receipts, replay, reports
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -59,16 +59,19 @@ CASES = [
     (changes.edit_expenses_batch, changes.EDITED_LEDGER_SQL),
     (changes.edit_rejects, changes.EDIT_REJECTS_SQL),
     (changes.latest_edit_per_expense, changes.WINNING_EDITS_SQL),
+    (changes.expense_audit_trail, changes.EDIT_HISTORY_SQL),
     (changes.payment_status, changes.EDIT_PAYMENT_STATUS_SQL),
     (changes.lookup_by_name, changes.FIRST_EXPENSE_BY_NAME_SQL),
     (changes.delete_expenses_batch, changes.LEDGER_AFTER_DELETES_SQL),
     (changes.deleted_count, changes.DELETED_PER_LEDGER_SQL),
     (changes.ledger_change_apply, changes.CHANGE_SUMMARY_SQL),
     (changes.ledger_write, changes.LEDGER_WITH_PERIODS_SQL),
+    (live.live_ledger_cycle, live.TOTALS_AFTER_EACH_STEP_SQL),
     (replay.ledger_batch_replay, replay.BATCH_REPLAY_SQL),
     (imports.amount_parse, imports.AMOUNT_READINGS_SQL),
     (imports.import_error_summary, imports.IMPORT_ERRORS_SQL),
     (imports.ledger_import_export, imports.IMPORTED_LEDGER_SQL),
+    (imports.ledger_backup_restore, reports.LEDGER_SCAN_SQL),
     (receipts.receipt_folder_ingest, receipts.LEDGER_WITH_RECEIPTS_SQL),
     (receipts.receipt_ingest_report, receipts.RECEIPT_OUTCOMES_SQL),
 ]
