@@ -7,6 +7,10 @@ if two fingerprints differ in at most 23 bits, some byte differs in at most two.
 candidates are verified by the exact similarity of their shingles, each counted as
 often as it occurs.
 
+A document with fewer words than an item is one window by itself. It is compared with
+every longer item that it could be similar to, without fingerprints: an item is a
+candidate if enough of its shingles occur in the document.
+
 Windows that can't reach the similarity are passed over first: a similar window holds
 most of an item's shingles, so it must have that many shingles that occur in the
 benchmark at all.
@@ -75,13 +79,14 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]], min_similarity: float):
         self.min_similarity = min_similarity
         self.numbers: dict[bytes, int] = {}
-        by_size, hashes = defaultdict(list), [np.zeros(0, np.uint64)]
+        by_size, by_hashes, hashes = defaultdict(list), defaultdict(list), [np.zeros(0, np.uint64)]
         for item_id, text in items:
             numbers = np.array([self.numbers.setdefault(word, len(self.numbers) + 1) for word in _words(text)], np.int32)
             if len(numbers) >= SHINGLE_WORDS:
                 hashes.append(_shingle_hashes(numbers))
                 mark = _window_prints(hashes[-1], np.zeros(1, np.int64), len(hashes[-1]))[0]
                 by_size[len(hashes[-1])].append((item_id, _shingles(numbers), mark))
+                by_hashes[len(hashes[-1])].append(hashes[-1])
         self.hashes = np.unique(np.concatenate(hashes))
         near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= _NEAR_BYTE_BITS
         self.sizes = []
@@ -89,11 +94,29 @@ class ItemIndex:
             marks = np.array([mark for _, _, mark in group], np.uint64)
             # near_items[byte][value]: the items whose byte differs from the value in two bits at most
             near_items = np.stack([near[:, own] for own in marks.view(np.uint8).reshape(-1, 8).T])
-            self.sizes.append((size, group, marks, near_items))
-
-    def _needed(self, size: int) -> int:
-        """Shingles that two windows of this size share if they are similar enough."""
-        return int(np.ceil(2 * size * self.min_similarity / (1 + self.min_similarity) - 1e-9))
+            places = np.stack([np.searchsorted(self.hashes, own) for own in by_hashes[size]]).astype(np.int32)
+            self.sizes.append((size, group, marks, near_items, places))
+
+    def _needed(self, size: int, other_size: int) -> int:
+        """Shingles that two windows of these sizes share if they are similar enough."""
+        return int(np.ceil((size + other_size) * self.min_similarity / (1 + self.min_similarity) - 1e-9))
+
+    def _in_longer_items(self, numbers: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, float]]:
+        """The items longer than a text that are similar to all of it. ``known`` has the
+        place in ``self.hashes`` of each shingle of the text that is there."""
+        own_size = len(numbers) - SHINGLE_WORDS + 1
+        if len(known) < self._needed(own_size, own_size + 1):
+            return
+        able = [(group, places, needed) for size, group, _, _, places in self.sizes
+                if size > own_size and (needed := self._needed(own_size, size)) <= len(known)]
+        if not able:
+            return
+        own, held = _shingles(numbers), np.zeros(len(self.hashes), bool)
+        held[known] = True
+        for group, places, needed in able:
+            for item in np.flatnonzero(held[places].sum(axis=1) >= needed):
+                item_id, shingles, _ = group[item]
+                yield item_id, _similarity(own, shingles)
 
     def find(self, text: bytes) -> dict[int, tuple[float, int, int]]:
         """The best window for each item that the text holds: similarity, first word, words."""
@@ -103,12 +126,13 @@ class ItemIndex:
         numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
         hashes = _shingle_hashes(numbers)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        met = np.concatenate([[0], np.cumsum(self.hashes[at] == hashes)])
+        is_known = self.hashes[at] == hashes
+        met = np.concatenate([[0], np.cumsum(is_known)])
         found: dict[int, tuple[float, int, int]] = {}
-        for size, group, marks, near_items in self.sizes:
-            if size > len(hashes) or met[-1] < self._needed(size):
+        for size, group, marks, near_items, _ in self.sizes:
+            if size > len(hashes) or met[-1] < self._needed(size, size):
                 continue
-            starts = np.flatnonzero(met[size:] - met[:-size] >= self._needed(size))
+            starts = np.flatnonzero(met[size:] - met[:-size] >= self._needed(size, size))
             if not len(starts):
                 continue
             prints = _window_prints(hashes, starts, size)
@@ -120,6 +144,9 @@ class ItemIndex:
                 similarity = _similarity(_shingles(numbers[start:start + size + SHINGLE_WORDS - 1]), shingles)
                 if similarity >= self.min_similarity and similarity > found.get(item_id, (0.0,))[0]:
                     found[item_id] = (similarity, start, size + SHINGLE_WORDS - 1)
+        for item_id, similarity in self._in_longer_items(numbers, at[is_known]):
+            if similarity >= self.min_similarity and similarity > found.get(item_id, (0.0,))[0]:
+                found[item_id] = (similarity, 0, len(words))
         return found
 
 

@@ -249,3 +249,14 @@ def test_benchmark_items_are_found(spark, odd):
     assert next(r for r in found if r["doc_id"] == 1)["start_word"] == 50
     assert decontamination.drop_contaminated(odd, benchmark).count() == odd.count()
     assert decontamination.find_benchmark_items(odd, benchmark.limit(0)).count() == 0
+
+
+def test_documents_shorter_than_an_item_are_found(spark):
+    items = [prose(2000 + i, 38) for i in range(20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    words = items[4].split(" ")
+    texts = [" ".join(words[:-1]), " ".join(words[1:]), " ".join(words[:35]), " ".join(words[:20]), " ".join(words[:3])]
+    found = decontamination.find_benchmark_items(table(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start_word"], r["n_words"]) for r in found} == {
+        (0, 4, 0, 37), (1, 4, 0, 37), (2, 4, 0, 35)}
+    assert {r["doc_id"]: r["similarity"] for r in found} == pytest.approx({0: 33 / 34, 1: 33 / 34, 2: 31 / 34})
