@@ -22,14 +22,20 @@ _DIGITS, _HEX = "0123456789", "0123456789abcdef"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])[12]\d{3}-\d\d-\d\d(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d/])\d\d/\d\d/[12]\d{3}(?![\d/])"
 #: A hexadecimal secret of 32 digits or more.
 SECRET = r"(?<![0-9a-zA-Z])[0-9a-f]{32,128}(?![0-9a-zA-Z])"
-_ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, ADDRESS, SECRET, PHONE, CARD])
+#: Numbers that follow each other, with 13 digits or more; card numbers are looked for within.
+NUMBERS = (r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++"
+           rf"(?:[ -](?!{ISO_DATE}|{DAY_FIRST_DATE}|{ADDRESS})\d++)*+")
+#: Card numbers as they are usually written, from each number on, then any 13 to 19 digits.
+CARDS = (r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))",
+         r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}[ -]\d{3})(?!\d))",
+         r"(?<![\d.-])(\d(?:[ -]?\d){12,18})(?![\d-])")
+_ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, ADDRESS, SECRET, PHONE, NUMBERS])
 
 #: The calendar repeats after 400 years of 189 x 773 days.
 _FIRST_DAY, _HIGH_DAYS, _LOW_DAYS = "1700-01-01", 189, 773
@@ -105,15 +111,43 @@ def _like(digits: Column, pattern: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """Another card number with a right check digit; no card number stays as it is."""
+    """Another card number with a right check digit."""
     def replaced(digits: Column) -> Column:
         payload = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-        valid = let(payload, lambda own: _like(
+        return let(payload, lambda own: _like(
             F.concat(own, ((10 - _check_sum(own, 0) % 10) % 10).cast("string")), found))
-        return F.when(_check_sum(digits, 1) % 10 == 0, valid).otherwise(found)
     return let(F.regexp_replace(found, "[^0-9]", ""), replaced)
 
 
+def _is_card(found: Column) -> Column:
+    return _check_sum(F.regexp_replace(found, "[^0-9]", ""), 1) % 10 == 0
+
+
+def _in_numbers(found: Column, key: str) -> Column:
+    """Numbers with the card numbers among them replaced, and how many were.
+
+    Until all are found, letters stand for the digits of pseudonyms, so that no later
+    pattern takes them for a part of another number.
+    """
+    letters = "abcdefghij"
+
+    def replace(state: Column, old: Column, new: Column) -> Column:
+        times = (F.length(state["text"]) - F.length(F.replace(state["text"], old, F.lit("")))) / F.length(old)
+        return F.struct(F.replace(state["text"], old, F.translate(new, _DIGITS, letters)).alias("text"),
+                        (state["n"] + times.cast("int")).alias("n"))
+
+    def search(state: Column, pattern: str) -> Column:
+        values = F.filter(F.array_distinct(F.regexp_extract_all(state["text"], F.lit(pattern), 1)), _is_card)
+        return F.aggregate(values, state, lambda now, value: replace(now, value, _card(value, f"{key}|card")))
+
+    def search_all(state: Column, patterns: tuple[str, ...]) -> Column:
+        if not patterns:
+            return F.struct(F.translate(state["text"], letters, _DIGITS).alias("text"), state["n"].alias("n"))
+        return let(search(state, patterns[0]), lambda now: search_all(now, patterns[1:]))
+
+    return let(F.struct(found.alias("text"), F.lit(0).alias("n")), lambda state: search_all(state, CARDS))
+
+
 def _address(found: Column, key: str) -> Column:
     """Another IPv4 address; four numbers with one above 255 stay as they are."""
     def replaced(parts: Column) -> Column:
@@ -137,18 +171,20 @@ def _date(found: Column, pattern: str, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one found value, or the value itself if it doesn't pass its check."""
+    """``text``, the pseudonym of one found value, or the value itself if it doesn't pass
+    its check, and ``n``, how many values were replaced."""
     def whole(pattern: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
-    return (F.when(found.contains("@"), F.concat(
-                permuted_text(found, f"{key}|email"), F.lit(".invalid")))
-            .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", f"{key}|date"))
-            .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", f"{key}|date"))
-            .when(whole(ADDRESS), _address(found, f"{key}|address"))
-            .when(whole(SECRET), permuted_text(found, f"{key}|secret", (_HEX,)))
-            .when(found.startswith("+"), permuted_text(found, f"{key}|phone"))
-            .otherwise(_card(found, f"{key}|card")))
+    single = (
+        F.when(found.contains("@"), F.concat(permuted_text(found, f"{key}|email"), F.lit(".invalid")))
+        .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", f"{key}|date"))
+        .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", f"{key}|date"))
+        .when(whole(ADDRESS), _address(found, f"{key}|address"))
+        .when(whole(SECRET), permuted_text(found, f"{key}|secret", (_HEX,)))
+        .when(found.startswith("+"), permuted_text(found, f"{key}|phone")))
+    return let(single, lambda new: F.when(new.isNull(), _in_numbers(found, key)).otherwise(
+        F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -162,9 +198,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     def replaced(found: Column) -> Column:
         return let(F.transform(found, lambda value: pseudonym(value, key)), lambda new: F.struct(
             F.array_join(F.zip_with(F.split(F.col("text"), _ANY, -1), new, lambda before, name: F.concat(
-                before, F.coalesce(name, F.lit("")))), "").alias("text"),
-            F.size(F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda pair: pair["old"] != pair["new"]))
-            .alias("n_replaced")))
+                before, F.coalesce(name["text"], F.lit("")))), "").alias("text"),
+            F.aggregate(new, F.lit(0), lambda total, one: total + one["n"]).alias("n_replaced")))
 
     result = let(F.regexp_extract_all("text", F.lit(_ANY), 0), lambda found: F.when(
         F.size(found) > 0, replaced(found)).otherwise(F.struct(F.col("text"), F.lit(0).alias("n_replaced"))))

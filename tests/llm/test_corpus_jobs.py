@@ -177,6 +177,23 @@ def test_pseudonyms_keep_the_format_and_the_links(spark, odd):
     assert pseudonyms.pseudonymise(odd, "key").agg(F.sum("n_replaced")).first()[0] == 0
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    # made-up card numbers
+    card, other = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = ["{} 123", "{} 12/27", "12 {}", "1234 5678 {} 99", "{} 2024-02-30", "{} {}", "{}-month"]
+    docs = table(spark, [t.replace("{}", c) for c in (card, other) for t in texts] + ["6200 0000 0000 0000 003"])
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    for i, old in enumerate((card, other)):
+        new = rows[i * len(texts)]["text"][:len(old)]
+        assert new != old and luhn(re.sub(r"\D", "", new))
+        own = rows[i * len(texts):(i + 1) * len(texts)]
+        assert [r["text"] for r in own] == [t.replace("{}", new) for t in texts]
+        assert [r["n_replaced"] for r in own] == [t.count("{}") for t in texts]
+    assert luhn("6200000000000000003") == (rows[-1]["n_replaced"] == 1)
+    dated = pseudonyms.pseudonymise(table(spark, [f"{card} 2024-02-29", f"{card} 31/12/1999", f"{card} 10.0.0.254"]), "key")
+    assert [r["n_replaced"] for r in dated.collect()] == [2, 2, 2]
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(21 * 10).select(pseudonyms.permuted_number(F.col("id"), 21, 10, "k").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(210))
