@@ -26,8 +26,8 @@ PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])[12]\d{3}-\d\d-\d\d(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d/])\d\d/\d\d/[12]\d{3}(?![\d/])"
-#: A hexadecimal secret of 32 digits or more.
-SECRET = r"(?<![0-9a-zA-Z])[0-9a-f]{32,128}(?![0-9a-zA-Z])"
+#: A hexadecimal secret of 32 digits or more, in small letters or capitals.
+SECRET = r"(?<![0-9a-zA-Z])[0-9a-fA-F]{32,128}(?![0-9a-zA-Z])"
 #: Numbers that follow each other, with 13 digits or more; card numbers are looked for within.
 NUMBERS = (r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++"
            rf"(?:[ -](?!{ISO_DATE}|{DAY_FIRST_DATE}|{ADDRESS})\d++)*+")
@@ -148,6 +148,12 @@ def _in_numbers(found: Column, key: str) -> Column:
     return let(F.struct(found.alias("text"), F.lit(0).alias("n")), lambda state: search_all(state, CARDS))
 
 
+def _secret(found: Column, key: str) -> Column:
+    """Another hexadecimal number, the same for either case; in capitals if ``found`` has any."""
+    return let(permuted_text(F.lower(found), key, (_HEX,)),
+               lambda new: F.when(found.rlike("[A-F]"), F.upper(new)).otherwise(new))
+
+
 def _address(found: Column, key: str) -> Column:
     """Another IPv4 address; four numbers with one above 255 stay as they are."""
     def replaced(parts: Column) -> Column:
@@ -181,7 +187,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", f"{key}|date"))
         .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", f"{key}|date"))
         .when(whole(ADDRESS), _address(found, f"{key}|address"))
-        .when(whole(SECRET), permuted_text(found, f"{key}|secret", (_HEX,)))
+        .when(whole(SECRET), _secret(found, f"{key}|secret"))
         .when(found.startswith("+"), permuted_text(found, f"{key}|phone")))
     return let(single, lambda new: F.when(new.isNull(), _in_numbers(found, key)).otherwise(
         F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))

@@ -194,6 +194,14 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
     assert [r["n_replaced"] for r in dated.collect()] == [2, 2, 2]
 
 
+def test_secrets_in_capitals_are_replaced(spark):
+    secret = "9233a8ec" * 5  # made up
+    texts = [secret, secret.upper(), secret[:20] + secret[20:].upper()]
+    small, capitals, mixed = [r["text"] for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    assert small != secret and re.fullmatch("[0-9a-f]{40}", small)
+    assert capitals == mixed == small.upper()
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(21 * 10).select(pseudonyms.permuted_number(F.col("id"), 21, 10, "k").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(210))
