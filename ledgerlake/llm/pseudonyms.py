@@ -23,19 +23,27 @@ _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+#: A national number: area code in brackets or from 0 on, three groups as in North
+#: America, pairs as in France, or a Brazilian mobile number. Groups of four from the
+#: start on are left to card numbers.
+LOCAL_PHONE = (r"(?:(?<!\w)\((?:0\d{1,4}\)[ .-]?\d{3,5}[ .-]\d{3,5}|[1-9]\d{1,2}\)[ .-]?\d{3,5}[ .-]\d{4}"
+               r"|\d{2,5}\)[ .-]?\d{7,9})"
+               r"|(?<![\w.,+-])(?:(?!\d{4}[ -]\d{4}[ -])0\d{1,4}[ .-](?:\d{3,4}[ .-]\d{3,4}|\d{6,8})|0\d(?:[ .-]\d\d){4}"
+               r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|\d\d 9\d{4}-\d{4}))(?!\d)")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])[12]\d{3}-\d\d-\d\d(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d/])\d\d/\d\d/[12]\d{3}(?![\d/])"
 #: A hexadecimal secret of 32 digits or more, in small letters or capitals.
 SECRET = r"(?<![0-9a-zA-Z])[0-9a-fA-F]{32,128}(?![0-9a-zA-Z])"
-#: Numbers that follow each other, with 13 digits or more; card numbers are looked for within.
+#: Numbers that follow each other, with 13 digits or more; card and phone numbers are
+#: looked for within.
 NUMBERS = (r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++"
-           rf"(?:[ -](?!{ISO_DATE}|{DAY_FIRST_DATE}|{ADDRESS})\d++)*+")
+           rf"(?:[ -](?!{ISO_DATE}|{DAY_FIRST_DATE}|\d+\.\d+\.\d)\d++)*+")
 #: Card numbers as they are usually written, from each number on, then any 13 to 19 digits.
 CARDS = (r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))",
          r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}[ -]\d{3})(?!\d))",
          r"(?<![\d.-])(\d(?:[ -]?\d){12,18})(?![\d-])")
-_ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, ADDRESS, SECRET, PHONE, NUMBERS])
+_ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, ADDRESS, SECRET, PHONE, NUMBERS, LOCAL_PHONE])
 
 #: The calendar repeats after 400 years of 189 x 773 days.
 _FIRST_DAY, _HIGH_DAYS, _LOW_DAYS = "1700-01-01", 189, 773
@@ -124,7 +132,7 @@ def _is_card(found: Column) -> Column:
 
 
 def _in_numbers(found: Column, key: str) -> Column:
-    """Numbers with the card numbers among them replaced, and how many were.
+    """Numbers with the card and phone numbers among them replaced, and how many were.
 
     Until all are found, letters stand for the digits of pseudonyms, so that no later
     pattern takes them for a part of another number.
@@ -140,9 +148,14 @@ def _in_numbers(found: Column, key: str) -> Column:
         values = F.filter(F.array_distinct(F.regexp_extract_all(state["text"], F.lit(pattern), 1)), _is_card)
         return F.aggregate(values, state, lambda now, value: replace(now, value, _card(value, f"{key}|card")))
 
+    def search_phones(state: Column) -> Column:
+        values = F.array_distinct(F.regexp_extract_all(state["text"], F.lit(LOCAL_PHONE), 0))
+        return F.aggregate(values, state, lambda now, value: replace(now, value, permuted_text(value, f"{key}|phone")))
+
     def search_all(state: Column, patterns: tuple[str, ...]) -> Column:
         if not patterns:
-            return F.struct(F.translate(state["text"], letters, _DIGITS).alias("text"), state["n"].alias("n"))
+            return let(search_phones(state), lambda now: F.struct(
+                F.translate(now["text"], letters, _DIGITS).alias("text"), now["n"].alias("n")))
         return let(search(state, patterns[0]), lambda now: search_all(now, patterns[1:]))
 
     return let(F.struct(found.alias("text"), F.lit(0).alias("n")), lambda state: search_all(state, CARDS))
@@ -188,7 +201,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", f"{key}|date"))
         .when(whole(ADDRESS), _address(found, f"{key}|address"))
         .when(whole(SECRET), _secret(found, f"{key}|secret"))
-        .when(found.startswith("+"), permuted_text(found, f"{key}|phone")))
+        .when(found.startswith("+") | whole(LOCAL_PHONE), permuted_text(found, f"{key}|phone")))
     return let(single, lambda new: F.when(new.isNull(), _in_numbers(found, key)).otherwise(
         F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))
 

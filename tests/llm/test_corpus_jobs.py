@@ -202,6 +202,20 @@ def test_secrets_in_capitals_are_replaced(spark):
     assert capitals == mixed == small.upper()
 
 
+def test_national_phone_numbers_are_replaced(spark):
+    # made-up phone numbers
+    phones = ["(017) 555-7713", "017-555-7713", "017.555.7713", "415-555-2670", "1-800-555-0199", "(11) 91234-5678",
+              "01 23 45 67 89", "(030) 1234567"]
+    kept = ["01.02.2024 12:30", "45 (1999) 345-367", "0.123 0.456 0.789", "12 34 56", "1990-1995", "978-3-16-148410-0"]
+    docs = table(spark, [f"Call {p} 123, {p}." for p in phones] + [f"See {k}." for k in kept])
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    for phone, row in zip(phones, rows):
+        first, second = re.fullmatch(r"Call (.*) 123, (.*)\.", row["text"]).groups()
+        assert first == second != phone and re.sub(r"\d", "9", first) == re.sub(r"\d", "9", phone)
+        assert row["n_replaced"] == 2
+    assert [r["text"] for r in rows[len(phones):]] == [f"See {k}." for k in kept]
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(21 * 10).select(pseudonyms.permuted_number(F.col("id"), 21, 10, "k").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(210))
