@@ -1,7 +1,7 @@
 """Rule-based cleaning of texts, line by line, in built-in functions only.
 
-Lines go first: one fails if it has no sentence, is a row of links or cells, or is a
-known piece of boilerplate. The failed lines are removed, and a document that loses
+Lines go first: one fails if it has no sentence, is a row of links or cells, or is
+mostly a known piece of boilerplate. The failed lines are removed, and a document that loses
 too much of its text that way is rejected. Documents that are too short or repeat
 themselves too much are rejected whatever their lines are like.
 """
@@ -18,6 +18,8 @@ _WINDOW = 5
 
 #: A sentence mark at the end of a word, maybe within quotes or brackets.
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*(\s|$)"""
+#: Where one sentence of a line ends and the next begins.
+SENTENCE_GAP = r"""(?<=[.!?…]["'”’»)\]]{0,3})\s+|(?<=[。！？])"""
 #: Four or more cells, or three steps of a path, in one line.
 NAVIGATION = r"(\|[^|\n]*){4}| [>»›] [^>»›\n]+ [>»›] |^\s*(home|menu|log ?in|sign (in|up)|next|previous|skip to \w+)\s*$"
 #: Notices that pages repeat under texts by many authors.
@@ -65,8 +67,17 @@ def _visible_chars(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[{_SPACE}]+", ""))
 
 
+def _is_notice(line: Column) -> Column:
+    """Whether sentences with a boilerplate phrase make up half of the line or more."""
+    def has_phrase(text: Column) -> Column:
+        return text.rlike(f"(?i){BOILERPLATE}")
+
+    notices = F.filter(F.split(line, SENTENCE_GAP), has_phrase)
+    return has_phrase(line) & (_visible_chars(F.array_join(notices, "")) * 2 >= _visible_chars(line))
+
+
 def _good_line(line: Column) -> Column:
-    return line.rlike(SENTENCE_END) & ~line.rlike(f"(?i){NAVIGATION}") & ~line.rlike(f"(?i){BOILERPLATE}")
+    return line.rlike(SENTENCE_END) & ~line.rlike(f"(?i){NAVIGATION}") & ~_is_notice(line)
 
 
 def clean_by_rules(docs: DataFrame, min_words: int = 10, max_repeated: float = 0.2,

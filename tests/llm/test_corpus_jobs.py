@@ -157,6 +157,14 @@ def test_quality_rules_measure_and_clean(spark, odd):
     assert quality_rules.clean_by_rules(odd.limit(0)).count() == 0
 
 
+def test_an_article_may_mention_a_notice(spark):
+    article = " ".join([prose(1), prose(2), "Their privacy policy was praised.", prose(3)])
+    texts = [article, prose(1) + "\nRead our privacy policy. All rights reserved.\n" + prose(2), "Thanks. " + "Click here to read on and on. " * 2]
+    rows = quality_rules.clean_by_rules(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [article, prose(1) + "\n" + prose(2), ""]
+    assert [r["kept"] for r in rows] == [True, True, False]
+
+
 def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
