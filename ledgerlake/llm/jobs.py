@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 import uuid
 
@@ -9,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    collocations,
     decontamination,
+    filter_audit,
     language_id,
     line_dedup,
     mixing,
+    packing,
     pseudonyms,
     quality_classifier,
     quality_rules,
@@ -122,3 +126,25 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents that hold an item of the ``benchmark`` table, and where."""
     return decontamination.find_benchmark_items(
         read_corpus(spark, base_dir), read_corpus(spark, base_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_corpus(spark, base_dir))
+
+
+def packed_corpus(spark: SparkSession, base_dir: str, path: str | None = None,
+                  tokenizer_path: str | None = None) -> DataFrame:
+    """Write all documents' token ids under ``path`` (default: a new shared folder) and
+    return where each piece of a document lies in sequences of 2,048 tokens, with the
+    CRC-32 of its written ids."""
+    path = path or new_folder(spark, "packed-ids")
+    definition = tokenizing.read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    places = packing.pack_documents(read_corpus(spark, base_dir), definition, path)
+    return (places.join(packing.piece_checksums(packing.read_pieces(spark, path)), "piece_id")
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove in each order, source by source."""
+    return filter_audit.audit_document_filters(read_corpus(spark, base_dir), read_corpus(spark, base_dir, "labels"))
