@@ -9,7 +9,6 @@ stage, so a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontamination, jobs, language_id, mixing, simhash
 from ledgerlake.llm.shipping import ship_package
@@ -19,9 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Drop documents without text and those in none of the corpus's languages."""
     ship_package(spark)
     jobs.shared_dir(spark)
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    rejected = found.where("rejected and doc_id is not null").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti").where("text is not null")
+    return language_id.keep_identified(docs, language_id.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -51,18 +51,26 @@ class _Numbers(dict):
 class Block:
     """Some texts as one row of word numbers, with 0 wherever a piece of text ends."""
 
-    def __init__(self, texts: list[tuple[str, list[bytes]]]):
+    def __init__(self):
         self.words: list[tuple[str, bytes]] = []
-        known: dict[str, _Numbers] = {}
-        rows = [np.zeros(1, np.int64)]
-        for language, words in texts:
-            numbers = known.setdefault(language, _Numbers(language, self.words))
-            rows += [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.zeros(1, np.int64)]
-        self.numbers = np.concatenate(rows)
-        seeds = {language: xxhash.xxh64_intdigest(language.encode()) for language in known}
+        self._known: dict[str, _Numbers] = {}
+        self._rows = [np.zeros(1, np.int32)]
+        self.size = 0
+
+    def add(self, language: str, words: list[bytes]) -> None:
+        if language not in self._known:
+            self._known[language] = _Numbers(language, self.words)
+        self._rows += [np.fromiter(map(self._known[language].__getitem__, words), np.int32, len(words)), self._rows[0]]
+        self.size += len(words)
+
+    def finish(self) -> Block:
+        self.numbers = np.concatenate(self._rows).astype(np.int64)
+        seeds = {language: xxhash.xxh64_intdigest(language.encode()) for language in self._known}
+        self._rows = self._known = None
         self._hashes = np.fromiter((xxhash.xxh64_intdigest(word, seeds[language]) for language, word in self.words),
                                    np.uint64, len(self.words))
         self._hashes = np.concatenate([np.zeros(1, np.uint64), self._hashes])
+        return self
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where runs of one, two, ... words start, and their hashes."""
@@ -79,18 +87,16 @@ class Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    held, size = [], 0
+    block = Block()
     for batch in batches:
         for language, text in zip(batch.column("lang").to_pylist(), utf8_texts(batch.column("text")), strict=True):
             for at in _cuts(text):
-                words = text[at].translate(_PREPARED).replace(b".", b" . ").split()
-                held.append((language, words))
-                size += len(words)
-                if size >= _BLOCK_WORDS:
-                    yield Block(held)
-                    held, size = [], 0
-    if held:
-        yield Block(held)
+                block.add(language, text[at].translate(_PREPARED).replace(b".", b" . ").split())
+                if block.size >= _BLOCK_WORDS:
+                    yield block.finish()
+                    block = Block()
+    if block.size:
+        yield block.finish()
 
 
 def _cuts(text: bytes) -> Iterator[slice]:

@@ -35,6 +35,8 @@ _NEAR_BYTE_BITS = 2
 RADIUS = 8 * (_NEAR_BYTE_BITS + 1) - 1
 #: Items, and bytes of their texts, that are compared with the documents in one pass.
 _BLOCK_ITEMS, _BLOCK_BYTES = 5000, 8 << 20
+#: Windows of a text compared at once: so many pairs with items, within so many shingles.
+_BLOCK_PAIRS, _BLOCK_SHINGLES = 1 << 20, 1 << 15
 _PUNCTUATION = b".,;:!?\"'()[]{}#*$%&|<>~_"
 _SCHEMA = "doc_id long, item_id long, start_word long, n_words long, similarity double"
 
@@ -64,6 +66,13 @@ def _window_prints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
     return np.packbits(ones * 2 > size, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
+def _in_blocks(starts: np.ndarray, items: int) -> Iterator[np.ndarray]:
+    """Window starts in blocks that take a bounded amount of memory to compare."""
+    for near in np.split(starts, np.flatnonzero(np.diff(starts // _BLOCK_SHINGLES)) + 1):
+        step = max(1, _BLOCK_PAIRS // items)
+        yield from (near[at:at + step] for at in range(0, len(near), step))
+
+
 def _similarity(a: Counter, b: Counter) -> float:
     shared = sum((a & b).values())
     return shared / (a.total() + b.total() - shared)
@@ -133,17 +142,18 @@ class ItemIndex:
             if size > len(hashes) or met[-1] < self._needed(size, size):
                 continue
             starts = np.flatnonzero(met[size:] - met[:-size] >= self._needed(size, size))
-            if not len(starts):
-                continue
-            prints = _window_prints(hashes, starts, size)
-            own_bytes = prints.view(np.uint8).reshape(-1, 8)
-            candidates = np.logical_or.reduce([near_items[byte][own_bytes[:, byte]] for byte in range(8)])
-            candidates &= np.bitwise_count(prints[:, None] ^ marks) <= RADIUS
-            for window, item in np.argwhere(candidates):
-                start, (item_id, shingles, _) = int(starts[window]), group[item]
-                similarity = _similarity(_shingles(numbers[start:start + size + SHINGLE_WORDS - 1]), shingles)
-                if similarity >= self.min_similarity and similarity > found.get(item_id, (0.0,))[0]:
-                    found[item_id] = (similarity, start, size + SHINGLE_WORDS - 1)
+            for some in _in_blocks(starts, len(group)):
+                prints = _window_prints(hashes, some, size)
+                own_bytes = prints.view(np.uint8).reshape(-1, 8)
+                candidates = np.zeros((len(some), len(group)), bool)
+                for byte in range(8):
+                    candidates |= near_items[byte][own_bytes[:, byte]]
+                candidates &= np.bitwise_count(prints[:, None] ^ marks) <= RADIUS
+                for window, item in np.argwhere(candidates):
+                    start, (item_id, shingles, _) = int(some[window]), group[item]
+                    similarity = _similarity(_shingles(numbers[start:start + size + SHINGLE_WORDS - 1]), shingles)
+                    if similarity >= self.min_similarity and similarity > found.get(item_id, (0.0,))[0]:
+                        found[item_id] = (similarity, start, size + SHINGLE_WORDS - 1)
         for item_id, similarity in self._in_longer_items(numbers, at[is_known]):
             if similarity >= self.min_similarity and similarity > found.get(item_id, (0.0,))[0]:
                 found[item_id] = (similarity, 0, len(words))
@@ -196,7 +206,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_similarity:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay.
-    Rows without a ``doc_id`` stay."""
-    found = find_benchmark_items(docs, benchmark, min_similarity).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_leak"], "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item; all columns stay.
+
+    Texts are judged row by row in the one pass that reads them, so ``doc_id`` may be NULL
+    or repeated, and nothing is shuffled.
+    """
+    indexes = [docs.sparkSession.sparkContext.broadcast(ItemIndex(block, min_similarity)) for block in _blocks(benchmark)]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not any(index.value.find(text) for index in indexes)
+                                         for text in utf8_texts(batch.column("text"))], pa.bool_()))
+    return docs.mapInArrow(clean, docs.schema) if indexes else docs

@@ -206,6 +206,17 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     return models
 
 
+def _predict(known: LanguageModels | None, text: str | None) -> tuple[str, float, bool]:
+    """The language, its score, and whether the text is rejected."""
+    bits, chars = known.cost(text) if known and text else (None, 0)
+    if not chars:
+        return UNKNOWN, 0.0, True
+    best = int(np.argmin(bits))
+    score = 1.0 / np.exp2((bits[best] - bits) * min(chars, 50)).sum()
+    too_hard = bits[best] > known.usual[best] + known.spread[best] / np.sqrt(chars)
+    return known.languages[best], float(score), bool(too_hard)
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every row of ``docs``.
 
@@ -217,22 +228,26 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def predict(text: str | None) -> tuple[str, float, bool]:
-        known = shared.value
-        bits, chars = known.cost(text) if known and text else (None, 0)
-        if not chars:
-            return UNKNOWN, 0.0, True
-        best = int(np.argmin(bits))
-        score = 1.0 / np.exp2((bits[best] - bits) * min(chars, 50)).sum()
-        too_hard = bits[best] > known.usual[best] + known.spread[best] / np.sqrt(chars)
-        return known.languages[best], float(score), bool(too_hard)
-
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [predict(text.as_py()) for text in batch.column("text")]
+            found = [_predict(shared.value, text.as_py()) for text in batch.column("text")]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "lang_pred": pa.array([x[0] for x in found], pa.string()),
                 "score": pa.array([x[1] for x in found], pa.float64()), "rejected": pa.array([x[2] for x in found], pa.bool_())})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(identify, "doc_id long, lang_pred string, score double, rejected boolean"))
+
+
+def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+    """``docs`` without the rows that :func:`identify_languages` rejects; all columns stay.
+
+    Texts are judged row by row in the one pass that reads them, so ``doc_id`` may be NULL
+    or repeated, and nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not _predict(shared.value, text.as_py())[2] for text in batch.column("text")], pa.bool_()))
+    return docs.mapInArrow(keep, docs.schema)

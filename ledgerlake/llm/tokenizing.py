@@ -18,7 +18,7 @@ from array import array
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Pieces kept by one worker (about 200 bytes each) twice over, and the longest one kept.
-_KEPT_PIECES, _KEPT_LENGTH = 500_000, 64
+_KEPT_PIECES, _KEPT_LENGTH = 300_000, 64
 _encoders: dict[str, TextEncoder] = {}
 
 
