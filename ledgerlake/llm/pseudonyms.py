@@ -21,7 +21,7 @@ _ROUNDS = 8  # even, so that both halves end where they began
 _DIGITS, _HEX = "0123456789", "0123456789abcdef"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 #: A national number: area code in brackets or from 0 on, three groups as in North
 #: America, pairs as in France, or a Brazilian mobile number. Groups of four from the
@@ -34,15 +34,14 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])[12]\d{3}-\d\d-\d\d(?![\d-])"
 DAY_FIRST_DATE = r"(?<![\d/])\d\d/\d\d/[12]\d{3}(?![\d/])"
 #: A hexadecimal secret of 32 digits or more, in small letters or capitals.
-SECRET = r"(?<![0-9a-zA-Z])[0-9a-fA-F]{32,128}(?![0-9a-zA-Z])"
+SECRET = r"(?<![0-9a-zA-Z])[0-9a-fA-F]{32,}+(?![0-9a-zA-Z])"
 #: Numbers that follow each other, with 13 digits or more; card and phone numbers are
 #: looked for within.
 NUMBERS = (r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++"
            rf"(?:[ -](?!{ISO_DATE}|{DAY_FIRST_DATE}|\d+\.\d+\.\d)\d++)*+")
-#: Card numbers as they are usually written, from each number on, then any 13 to 19 digits.
-CARDS = (r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))",
-         r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}[ -]\d{3})(?!\d))",
-         r"(?<![\d.-])(\d(?:[ -]?\d){12,18})(?![\d-])")
+#: Card numbers as they are usually written, from each number on. They start with 2 to 6.
+CARDS = (r"(?<!\d)(?=([2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}|[2-6]\d{12,18})(?!\d))",
+         r"(?<!\d)(?=([2-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3})(?!\d))")
 _ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, ADDRESS, SECRET, PHONE, NUMBERS, LOCAL_PHONE])
 
 #: The calendar repeats after 400 years of 189 x 773 days.
@@ -131,6 +130,11 @@ def _is_card(found: Column) -> Column:
     return _check_sum(F.regexp_replace(found, "[^0-9]", ""), 1) % 10 == 0
 
 
+def _phone(found: Column, key: str) -> Column:
+    """Another phone number in the same notation; the digits alone decide which one."""
+    return let(F.regexp_replace(found, "[^0-9]", ""), lambda digits: _like(permuted_text(digits, f"{key}|phone"), found))
+
+
 def _in_numbers(found: Column, key: str) -> Column:
     """Numbers with the card and phone numbers among them replaced, and how many were.
 
@@ -150,7 +154,7 @@ def _in_numbers(found: Column, key: str) -> Column:
 
     def search_phones(state: Column) -> Column:
         values = F.array_distinct(F.regexp_extract_all(state["text"], F.lit(LOCAL_PHONE), 0))
-        return F.aggregate(values, state, lambda now, value: replace(now, value, permuted_text(value, f"{key}|phone")))
+        return F.aggregate(values, state, lambda now, value: replace(now, value, _phone(value, key)))
 
     def search_all(state: Column, patterns: tuple[str, ...]) -> Column:
         if not patterns:
@@ -196,12 +200,12 @@ def pseudonym(found: Column, key: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
     single = (
-        F.when(found.contains("@"), F.concat(permuted_text(found, f"{key}|email"), F.lit(".invalid")))
+        F.when(found.contains("@"), F.concat(permuted_text(F.lower(found), f"{key}|email"), F.lit(".invalid")))
         .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", f"{key}|date"))
         .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", f"{key}|date"))
         .when(whole(ADDRESS), _address(found, f"{key}|address"))
         .when(whole(SECRET), _secret(found, f"{key}|secret"))
-        .when(found.startswith("+") | whole(LOCAL_PHONE), permuted_text(found, f"{key}|phone")))
+        .when(found.startswith("+") | whole(LOCAL_PHONE), _phone(found, key)))
     return let(single, lambda new: F.when(new.isNull(), _in_numbers(found, key)).otherwise(
         F.struct(new.alias("text"), (new != found).cast("int").alias("n"))))
 
@@ -210,7 +214,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, how many
     values were.
 
-    All other columns stay. A NULL text stays NULL with 0 replaced; a text without
+    All other columns stay, but for one named ``n_replaced``. A NULL text stays NULL with 0 replaced; a text without
     personal data stays as it is. ``key`` chooses the permutations: the same key gives
     the same pseudonyms in every run.
     """
@@ -222,6 +226,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     result = let(F.regexp_extract_all("text", F.lit(_ANY), 0), lambda found: F.when(
         F.size(found) > 0, replaced(found)).otherwise(F.struct(F.col("text"), F.lit(0).alias("n_replaced"))))
-    return (docs.withColumn("_result", result)
-            .withColumn("text", F.col("_result.text"))
-            .withColumn("n_replaced", F.coalesce("_result.n_replaced", F.lit(0))).drop("_result"))
+    made = "_".join(["result", *docs.columns])  # no column has this name
+    return (docs.withColumn(made, result)
+            .withColumn("text", F.col(f"`{made}`.text"))
+            .withColumn("n_replaced", F.coalesce(F.col(f"`{made}`.n_replaced"), F.lit(0))).drop(made))

@@ -224,6 +224,23 @@ def test_national_phone_numbers_are_replaced(spark):
     assert [r["text"] for r in rows[len(phones):]] == [f"See {k}." for k in kept]
 
 
+def test_notations_of_one_value_stay_linked(spark):
+    # made-up phone numbers and addresses
+    texts = ["017-555-7713", "(017) 555-7713", "017.555.7713", "Jo.Lee@x.com", "jo.lee@x.com"]
+    new = [r["text"] for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    assert len({re.sub(r"\D", "", text) for text in new[:3]}) == 1 and new[0] != texts[0] and new[3] == new[4]
+
+
+def test_long_and_harmless_texts_are_safe(spark):
+    # made-up address and secret
+    address, secret = "a@b" + ".c" * 50_000, "9a" * 100
+    digits = " ".join(str(i * i % 10) for i in range(3000))
+    docs = table(spark, [address, secret, digits]).withColumn("_result", F.lit(1))
+    rows = pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in rows] == [1, 1, 0] and rows[2]["text"] == digits and rows[0]["_result"] == 1
+    assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0
+
+
 def test_numbers_and_texts_are_permuted(spark):
     numbers = spark.range(21 * 10).select(pseudonyms.permuted_number(F.col("id"), 21, 10, "k").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(210))
