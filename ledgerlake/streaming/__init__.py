@@ -1,12 +1,5 @@
 """Structured Streaming versions of the ingest jobs.
 
-Every stream writes through ``foreachBatch`` into an epoch table (see
-``epochs``): an epoch's output goes to a fresh folder and becomes visible only
-through its commit record, and an epoch that was already committed is skipped
-when Spark replays it after a restart. With the file source's own checkpoint
-(no file is read twice) this gives exactly-once results.
-
-Results merge by the same associative rules as the batch jobs (highest seq,
-newest file, latest export), so the order in which files arrive never changes
-the final table.
+Streams append what arrives to Parquet tables with Spark's own exactly-once file sink;
+readers apply the batch rules (highest seq, newest file, latest export) to all of it.
 """

@@ -1,46 +1,47 @@
 """Streaming ingest jobs.
 
-Each ``start_*`` function takes a streaming DataFrame (and, where needed, the
-stored ledger as a static DataFrame), an output folder and a checkpoint folder,
-both on storage shared by the cluster, and returns the running query. Each
-``read_*`` function returns the current result from the committed epochs.
-``trigger_once=True`` processes what is available and stops (``availableNow``),
-which is how a scheduled job or a test drives a stream to completion.
+Each ``start_*`` function takes a streaming DataFrame, an output folder and a checkpoint
+folder, both on storage shared by the cluster, and returns the running query. It appends
+what arrives to a Parquet table with Spark's own file sink, which writes every row exactly
+once across restarts. The ``read_*`` functions apply the rules of the batch jobs to that
+table, so the order in which rows arrive never changes a result.
+
+``trigger_once=True`` processes what is available and stops (``availableNow``), which is how
+a scheduled job or a test drives a stream to completion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake import schema as S
 from ledgerlake.functions import utc_date
 from ledgerlake.operators import changes
 from ledgerlake.sources import exports, receipts
-from ledgerlake.streaming.epochs import EpochLog, read_part
 
 
-def _start(stream: DataFrame, process, checkpoint: str, trigger_once: bool,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
+def _append(stream: DataFrame, output: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    writer = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-# Merge a part's epochs into one snapshot once this many have piled up.
-COMPACT_EVERY = 20
-
-
-def _compact(log: EpochLog, parts: dict, every: int | None) -> None:
-    """``parts``: part name -> (schema, merge) with the stream's associative rule."""
-    if not every:
-        return
-    for part, (schema, merge) in parts.items():
-        if log.pending(part) >= every:
-            log.compact(part, schema, merge)
+def _appended(spark: SparkSession, output: str, schema: T.StructType | str) -> DataFrame:
+    """What a stream has written so far; nothing if it hasn't begun."""
+    try:
+        return spark.read.schema(schema).parquet(output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_stream_table(spark: SparkSession, folder: str, schema: T.StructType,
@@ -74,284 +75,149 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- inserts ------------------------------------------------------------------
 
-DECIDED = T.StructType(S.EXPENSE_FIELDS + [
-    T.StructField("request_id", T.StringType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
-
-
-def _latest_decided(rows: DataFrame) -> DataFrame:
-    """Each submission's row from its latest epoch."""
-    cols = [f.name for f in DECIDED.fields if f.name not in ("ledger_id", "request_id")]
-    latest = F.max_by(F.struct(*cols), "epoch").alias("_l")
-    return rows.groupBy("ledger_id", "request_id").agg(latest).select(
-        "ledger_id", "request_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
-
-
-def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str,
-                        trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Decide every submission exactly once, whatever the arrival order.
-
-    The best delivery per (ledger_id, request_id) is a streaming aggregation kept
-    in Spark's state store, so a micro-batch costs work in proportion to its own
-    size. Each epoch commits the submissions it touched, as ledger rows with their
-    verdict; readers take each submission's latest committed row. Retries and
-    replays after a restart therefore never append a submission twice, and a late
-    delivery that ranks first replaces the earlier choice."""
-    log = EpochLog(inserts.sparkSession, output)
-    best = changes.best_delivery(inserts)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        subs = changes.flatten_delivery(batch).withColumn(
-            "error", changes.validation_error(F.col("name"), F.col("amount")))
-        rows = (changes.as_ledger_rows(subs, keep=("batch_id", "error"))
-                .withColumn("epoch", F.lit(epoch).cast("bigint")))
-        log.commit(epoch, {"submissions": rows.select(*[f.name for f in DECIDED.fields])})
-        _compact(log, {"submissions": (DECIDED, _latest_decided)}, compact_every)
-    return _start(best, process, checkpoint, trigger_once, output_mode="update")
+def start_insert_ingest(inserts: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every delivery of a submission as it arrives."""
+    return _append(inserts, output, checkpoint, trigger_once)
 
 
-def _decided(spark: SparkSession, output: str) -> DataFrame:
-    """Each submission's latest committed row."""
-    return _latest_decided(read_part(spark, output, "submissions", DECIDED)).drop("epoch")
+def _submissions(spark: SparkSession, output: str) -> DataFrame:
+    return changes.submissions(_appended(spark, output, S.EXPENSE_INSERTS)).withColumn(
+        "error", changes.validation_error(F.col("name"), F.col("amount")))
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """Accepted submissions as ledger rows, with request_id."""
-    return _decided(spark, output).where(F.col("error").isNull()).select(*S.EXPENSE_COLUMNS, "request_id")
+    """Accepted submissions as ledger rows, with request_id. Retries count once, and a late
+    delivery that ranks first replaces the earlier choice."""
+    return changes.as_ledger_rows(_submissions(spark, output).where("error is null"))
 
 
 def read_ingest_rejects(spark: SparkSession, output: str) -> DataFrame:
-    return (_decided(spark, output).where(F.col("error").isNotNull())
-            .select("ledger_id", "request_id", "batch_id", "error"))
+    return _submissions(spark, output).where("error is not null").select("ledger_id", "request_id", "batch_id", "error")
 
 
 # ---- edits --------------------------------------------------------------------
 
-def _resolved_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], S.EXPENSE_EDITS)
-    return changes.resolve_edits(empty).drop("edits").schema
-
-
-EDIT_SEEN = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("ledger_id", T.LongType()),
-    T.StructField("id", T.StringType()), T.StructField("amount", S.MONEY)])
-
-
-def _merge_resolved(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("ledger_id", "id").agg(F.max("_w").alias("_w"), F.max("_a").alias("_a"))
-
-
-def start_edit_apply(edits: DataFrame, output: str, checkpoint: str,
-                     trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Resolve each micro-batch of edits and commit the per-expense winners; a
-    lower seq arriving later never beats a higher one.
-
-    A micro-batch costs work in proportion to its own size: winners come from the
-    edits alone (an edit of an unknown expense matches nothing when the ledger is
-    read), and the edits' keys are kept so that the rejects report can check them
-    against the ledger when it is read."""
-    log = EpochLog(edits.sparkSession, output)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        distinct = changes.distinct_edits(batch).persist()
-        resolved = changes.resolve_edits(changes.usable_edits(distinct)).drop("edits")
-        log.commit(epoch, {"resolved": resolved, "edits": distinct.select("seq", "ledger_id", "id", "amount")})
-        distinct.unpersist()
-        _compact(log, {"resolved": (_resolved_schema(batch.sparkSession), _merge_resolved),
-                       "edits": (EDIT_SEEN, changes.distinct_edits)}, compact_every)
-    return _start(edits, process, checkpoint, trigger_once)
+def start_edit_apply(edits: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every edit as it arrives."""
+    return _append(edits, output, checkpoint, trigger_once)
 
 
 def read_edited_ledger(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
-    """The ledger with every committed edit applied (winners merged by max seq)."""
-    deltas = read_part(spark, output, "resolved", _resolved_schema(spark))
-    return changes.apply_resolved(ledger, _merge_resolved(deltas))
+    """The ledger with all edits so far applied: the highest seq wins, however late it came."""
+    return changes.edit_expenses(ledger, _appended(spark, output, S.EXPENSE_EDITS)).ledger
 
 
 def read_edit_rejects(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
-    """Every committed edit that changes nothing, with its reason."""
-    seen = read_part(spark, output, "edits", EDIT_SEEN)
-    return changes.edit_rejects(ledger, seen)
+    """Every edit so far that changes nothing, with its reason."""
+    return changes.edit_rejects(ledger, _appended(spark, output, S.EXPENSE_EDITS))
 
 
 # ---- export documents -----------------------------------------------------------
 
-def _documents_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], S.EXPENSE_DOCS)
-    return exports.latest_documents(exports.typed_documents(empty), keep_origin=True).schema
+def _read_lines(docs: DataFrame) -> DataFrame:
+    """Readable lines as typed documents; of the others only the ``line`` itself."""
+    return exports.typed_documents(docs).unionByName(exports.quarantine(docs), allowMissingColumns=True)
 
 
-QUARANTINE = T.StructType(S.EXPENSE_DOCS.fields)
+def _imported(spark: SparkSession, output: str) -> DataFrame:
+    return _appended(spark, output, _read_lines(spark.createDataFrame([], S.EXPENSE_DOCS)).schema)
 
 
-def _merge_documents(docs: DataFrame) -> DataFrame:
-    return exports.latest_documents(docs, keep_origin=True)
-
-
-def start_export_import(docs: DataFrame, output: str, checkpoint: str,
-                        trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Type each micro-batch of export lines, keep its latest version of each
-    document, and quarantine unreadable lines."""
-    log = EpochLog(docs.sparkSession, output)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        latest = exports.latest_documents(exports.typed_documents(batch), keep_origin=True)
-        log.commit(epoch, {"documents": latest, "quarantine": exports.quarantine(batch)})
-        _compact(log, {"documents": (_documents_schema(batch.sparkSession), _merge_documents)}, compact_every)
-    return _start(docs, process, checkpoint, trigger_once)
+def start_export_import(docs: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every export line as a typed document, or as it is if it can't be read."""
+    return _append(_read_lines(docs), output, checkpoint, trigger_once)
 
 
 def read_imported_ledger(spark: SparkSession, output: str) -> DataFrame:
-    docs = read_part(spark, output, "documents", _documents_schema(spark))
-    return exports.latest_documents(docs).select(*S.EXPENSE_COLUMNS, "errors")
-
-
-# ---- receipts -----------------------------------------------------------------
-
-def _newest_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], S.RECEIPT_FILES)
-    return receipts.newest_supported(receipts.describe_files(empty)).schema
-
-
-UNMATCHED = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("ledger_id", T.LongType()),
-    T.StructField("id", T.StringType())])
+    """The latest version of each document so far, with its ``errors``."""
+    return exports.latest_documents(_imported(spark, output).where("line is null")).select(*S.EXPENSE_COLUMNS, "errors")
 
 
-def _merge_newest(newest: DataFrame) -> DataFrame:
-    return newest.groupBy("ledger_id", "id").agg(F.min("_w").alias("_w"))
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Lines that couldn't be read, with file and line number."""
+    return _imported(spark, output).where("line is not null").select(*S.EXPENSE_DOCS.names)
 
 
-def start_receipt_ingest(files: DataFrame, ledger: DataFrame, output: str, checkpoint: str,
-                         trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Keep the newest supported file per expense across micro-batches; files
-    without a matching expense go to a side table."""
-    log = EpochLog(files.sparkSession, output)
+# ---- receipts -----------------------------------------------------------------
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        described = receipts.describe_files(batch).persist()
-        newest = receipts.newest_supported(described)
-        known = changes.existing_keys(ledger, described)
-        unmatched = described.join(known, ["ledger_id", "id"], "left_anti").select("path", "ledger_id", "id")
-        log.commit(epoch, {"newest": newest, "unmatched": unmatched})
-        described.unpersist()
-        _compact(log, {"newest": (_newest_schema(batch.sparkSession), _merge_newest)}, compact_every)
-    return _start(files, process, checkpoint, trigger_once)
+def start_receipt_ingest(files: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every file of the receipt folder as it lands."""
+    return _append(files, output, checkpoint, trigger_once)
 
 
 def read_receipted_ledger(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
-    newest = read_part(spark, output, "newest", _newest_schema(spark))
-    return receipts.attach_winners(ledger, receipts.winners_from(_merge_newest(newest)))
+    """The ledger with the newest supported file so far attached to each expense."""
+    return receipts.attach_receipts(ledger, _appended(spark, output, S.RECEIPT_FILES))
 
 
-def read_unmatched_receipts(spark: SparkSession, output: str) -> DataFrame:
-    return read_part(spark, output, "unmatched", UNMATCHED)
+def read_unmatched_receipts(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
+    """Files so far that no expense of the ledger belongs to."""
+    outcomes = receipts.receipt_outcomes(ledger, _appended(spark, output, S.RECEIPT_FILES))
+    return outcomes.where("outcome = 'no_expense'").drop("outcome")
 
 
 # ---- deletes ------------------------------------------------------------------
 
-DELETE_KEYS = T.StructType([T.StructField("ledger_id", T.LongType()), T.StructField("id", T.StringType())])
-
-
-def _distinct_keys(keys: DataFrame) -> DataFrame:
-    return keys.distinct()
-
-
-def start_delete_apply(deletes: DataFrame, output: str, checkpoint: str,
-                       trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Collect delete requests as they arrive; each (ledger_id, id) acts once,
-    however often it is requested or replayed."""
-    log = EpochLog(deletes.sparkSession, output)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        log.commit(epoch, {"requests": changes.delete_keys(batch)})
-        _compact(log, {"requests": (DELETE_KEYS, _distinct_keys)}, compact_every)
-    return _start(deletes, process, checkpoint, trigger_once)
+def start_delete_apply(deletes: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every delete request as it arrives."""
+    return _append(deletes, output, checkpoint, trigger_once)
 
 
 def read_after_deletes(spark: SparkSession, ledger: DataFrame, output: str) -> DataFrame:
-    """The ledger without the expenses named by committed requests."""
-    return changes.delete_expenses(ledger, read_part(spark, output, "requests", DELETE_KEYS))
+    """The ledger without the expenses named by requests so far, however often."""
+    return changes.delete_expenses(ledger, _appended(spark, output, S.EXPENSE_DELETES))
 
 
 # ---- running monthly totals -------------------------------------------------------
 
-SEEN = T.StructType([
-    T.StructField("ledger_id", T.LongType()), T.StructField("request_id", T.StringType()),
-    T.StructField("_best", T.StructType([
-        T.StructField("batch_id", T.LongType()), T.StructField("submitted_at", T.TimestampType()),
-        T.StructField("invalid", T.BooleanType()), T.StructField("amount", S.MONEY),
-        T.StructField("date", T.TimestampType())]))])
-
-MONTHLY = T.StructType([
-    T.StructField("ledger_id", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("total", S.MONEY),
-    T.StructField("submissions", T.LongType())])
-
-
-def _contribution(best: str, sign: int) -> list:
-    day = utc_date(F.col(f"{best}.date"))
-    return [F.col("ledger_id"), F.year(day).alias("year"), F.month(day).alias("month"),
-            (F.col(f"{best}.amount") * sign).alias("amount"), F.lit(sign).alias("n")]
+#: A delivery as it ranks among those of its submission: times in microseconds, money in cents.
+_DELIVERY = ["batch_id", "submitted_at", "invalid", "name", "cents", "date"]
+_DELIVERY_SCHEMA = "batch_id long, submitted_at long, invalid boolean, name string, cents long, date long"
+_CHANGES = "ledger_id long, date long, cents long, submissions int"
 
 
-def _merge_seen(seen: DataFrame) -> DataFrame:
-    return seen.groupBy("ledger_id", "request_id").agg(F.min("_best").alias("_best"))
+def _ranked(delivery: tuple) -> tuple:
+    return tuple((value is not None, value) for value in delivery)
 
 
-def _merge_totals(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("ledger_id", "year", "month").agg(
-        F.sum("total").cast(S.MONEY).alias("total"), F.sum("submissions").cast("bigint").alias("submissions"))
+def _count_best(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a submission's first-ranking delivery. When it changes, take back what the old
+    one added to its month and add the new one."""
+    old = state.getOption
+    best = old
+    for rows in deliveries:
+        for row in rows[_DELIVERY].astype(object).itertuples(index=False, name=None):
+            row = tuple(None if pd.isna(value) else value for value in row)
+            if best is None or _ranked(row) < _ranked(best):
+                best = row
+    if best is not None and best != old:
+        state.update(best)
+        counted = [(key[0], each[5], sign * each[4], sign) for each, sign in ((old, -1), (best, 1)) if each and not each[2]]
+        yield pd.DataFrame(counted, columns=["ledger_id", "date", "cents", "submissions"])
 
 
-def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str,
-                         trigger_once: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Running totals of accepted submissions per ledger and month.
 
-    State is two epoch tables: the best delivery seen so far per submission
-    (lowest batch_id, then submitted_at, valid first) and signed per-month deltas.
-    When a delivery that ranks before an already counted one arrives late, the old
-    contribution is taken back and the new one added, so the totals always equal
-    the rule applied to everything seen, whatever the arrival order. No watermark
-    is set: no row is ever dropped for lateness."""
-    log = EpochLog(inserts.sparkSession, output)
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        if log.committed(epoch):
-            return
-        subs = changes.submissions(batch).select(
-            "ledger_id", "request_id",
-            F.struct("batch_id", "submitted_at",
-                     changes.validation_error(F.col("name"), F.col("amount")).isNotNull().alias("invalid"),
-                     "amount", "date").alias("_new"))
-        prev = _merge_seen(log.read("seen", SEEN)).withColumnRenamed("_best", "_old")
-        joined = subs.join(prev, ["ledger_id", "request_id"], "left")
-        changed = (joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old")))
-                   .persist())
-        added = changed.where(~F.col("_new.invalid")).select(*_contribution("_new", 1))
-        removed = changed.where(F.col("_old").isNotNull() & ~F.col("_old.invalid")).select(
-            *_contribution("_old", -1))
-        deltas = added.unionByName(removed).groupBy("ledger_id", "year", "month").agg(
-            F.sum("amount").cast(S.MONEY).alias("total"), F.sum("n").cast("bigint").alias("submissions"))
-        seen = changed.select("ledger_id", "request_id", F.col("_new").alias("_best"))
-        log.commit(epoch, {"seen": seen, "totals": deltas})
-        changed.unpersist()
-        _compact(log, {"seen": (SEEN, _merge_seen), "totals": (MONTHLY, _merge_totals)}, compact_every)
-    return _start(inserts, process, checkpoint, trigger_once)
+    Spark's state store keeps the delivery of each submission that counts: lowest batch_id,
+    then earliest, valid first, then by the remaining columns. One that ranks before it may
+    arrive at any time; the table gets the difference. No watermark is set, so no row is
+    ever dropped for lateness.
+    """
+    invalid = changes.validation_error(F.col("name"), F.col("amount")).isNotNull()
+    deliveries = inserts.select(
+        "ledger_id", "request_id", "batch_id", F.unix_micros("submitted_at").alias("submitted_at"), invalid.alias("invalid"),
+        "name", (F.col("amount") * 100).cast("long").alias("cents"), F.unix_micros("date").alias("date"))
+    counted = deliveries.groupBy("ledger_id", "request_id").applyInPandasWithState(
+        _count_best, _CHANGES, _DELIVERY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return _append(counted, output, checkpoint, trigger_once)
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: the sum of all committed deltas, months with a submission."""
-    merged = _merge_totals(read_part(spark, output, "totals", MONTHLY))
-    return (merged.withColumn("total", F.coalesce(F.col("total"), F.lit(0)).cast(S.MONEY))
-            .where(F.col("submissions") > 0))
+    """``total`` and number of ``submissions`` of every ledger and month that has any."""
+    day = utc_date(F.timestamp_micros("date"))
+    total = F.sum(F.col("cents").cast("decimal(20,0)")) * F.lit("0.01").cast("decimal(3,2)")
+    return (_appended(spark, output, _CHANGES)
+            .groupBy("ledger_id", F.year(day).alias("year"), F.month(day).alias("month"))
+            .agg(total.cast(S.MONEY).alias("total"), F.sum("submissions").alias("submissions"))
+            .where("submissions > 0"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
 from ledgerlake.operators import changes
-from ledgerlake.streaming import epochs, jobs
+from ledgerlake.streaming import jobs
 from tests.builders import golden
 from tests.test_changes import edits, inserts
 from tests.test_receipts import write
@@ -50,13 +50,6 @@ def test_insert_stream_survives_restart(spark, scratch):
         ("x", "name_required")]
 
 
-def test_replayed_epoch_is_not_applied_twice(spark, scratch):
-    part = spark.createDataFrame([(1,)], "x int")
-    epochs.commit_epoch(scratch, 0, {"p": part})
-    assert epochs.committed(spark, scratch, 0) and not epochs.committed(spark, scratch, 1)
-    assert epochs.read_part(spark, scratch, "p", part.schema).count() == 1
-
-
 def test_edit_stream_out_of_order(spark, scratch):
     g = golden(spark)
     batch = edits(spark, [
@@ -118,10 +111,10 @@ def test_receipt_stream_keeps_newest_file(spark, scratch):
     for name in ("new.pdf", "old.png", "orphan.pdf"):
         land(files.where(F.col("path").endswith(name)), landing)
     stream = jobs.read_stream_table(spark, landing, S.RECEIPT_FILES, max_files_per_trigger=1)
-    run(jobs.start_receipt_ingest(stream, g, out, ckpt))
+    run(jobs.start_receipt_ingest(stream, out, ckpt))
     row = jobs.read_receipted_ledger(spark, g, out).where("id = '02'").first()
     assert (row["attachment_name"], bytes(row["attachment_data"])) == ("new.pdf", b"%new")
-    assert [r["id"] for r in jobs.read_unmatched_receipts(spark, out).collect()] == ["zz"]
+    assert [r["id"] for r in jobs.read_unmatched_receipts(spark, g, out).collect()] == ["zz"]
 
 
 def test_export_stream_reads_json_lines_files(spark, scratch):
@@ -134,7 +127,7 @@ def test_export_stream_reads_json_lines_files(spark, scratch):
     run(jobs.start_export_import(docs, f"{scratch}/out", f"{scratch}/ckpt"))
     got = jobs.read_imported_ledger(spark, f"{scratch}/out").collect()
     assert [(r["id"], r["amount"]) for r in got] == [("c1", Decimal("3.50"))]
-    q = epochs.read_part(spark, f"{scratch}/out", "quarantine", jobs.QUARANTINE).collect()
+    q = jobs.read_quarantine(spark, f"{scratch}/out").collect()
     assert [r["line_no"] for r in q] == [2]
 
 
@@ -145,7 +138,7 @@ def test_receipt_stream_from_a_real_folder(spark, scratch):
     write(folder, "1/02/first.PDF", b"%PDF-1", t0)
     write(folder, "1/02/second.png", b"\x89PNG", t0 + 10)
     stream = jobs.read_receipt_stream(spark, folder)
-    run(jobs.start_receipt_ingest(stream, g, f"{scratch}/out", f"{scratch}/ckpt"))
+    run(jobs.start_receipt_ingest(stream, f"{scratch}/out", f"{scratch}/ckpt"))
     rows = {r["id"]: r for r in jobs.read_receipted_ledger(spark, g, f"{scratch}/out").collect()}
     assert (rows["02"]["attachment_name"], rows["02"]["attachment_type"]) == ("second.png", "image/png")
     assert bytes(rows["02"]["attachment_data"]) == b"\x89PNG"
@@ -172,34 +165,27 @@ def test_insert_stream_late_better_delivery_wins(spark, scratch):
     assert jobs.read_ingest_rejects(spark, out).count() == 0
 
 
-def test_compaction_keeps_results(spark, scratch):
-    utc = dt.timezone.utc
-    rows = []
-    for b in range(1, 6):
-        for r in ("a", "b", "c"):
-            rows.append({"batch_id": b, "ledger_id": 1, "request_id": f"{r}{b % 3}", "name": r.upper(),
-                         "amount": b, "date": dt.datetime(2024, b, 3, tzinfo=utc)})
-    batch = inserts(spark, rows)
-    landing = f"{scratch}/landing"
-    for b in range(1, 6):
-        land(batch.where(F.col("batch_id") == b), landing)
-    for kind in ("ingest", "monthly"):
-        out, ckpt = f"{scratch}/{kind}", f"{scratch}/{kind}-ckpt"
-        start = jobs.start_insert_ingest if kind == "ingest" else jobs.start_monthly_totals
-        stream = jobs.read_stream_table(spark, landing, S.EXPENSE_INSERTS, max_files_per_trigger=1)
-        run(start(stream, out, ckpt, compact_every=2))
-        log = epochs.EpochLog(spark, out)
-        assert log.snapshots and all(log.pending(p) < 2 for p in log.snapshots)
-    want = changes.add_expenses(golden(spark), batch).accepted
-    got = jobs.read_ingested(spark, f"{scratch}/ingest")
-    assert sorted(r["id"] for r in got.collect()) == sorted(r["id"] for r in want.collect())
-    totals = {(r["month"]): (r["total"], r["submissions"])
-              for r in jobs.read_monthly_totals(spark, f"{scratch}/monthly").collect()}
-    expected = {}
-    for r in want.collect():
-        t, n = expected.get(r["date"].month, (Decimal("0.00"), 0))
-        expected[r["date"].month] = (t + r["amount"], n + 1)
-    assert totals == expected
+def test_monthly_totals_of_tied_deliveries_in_any_order(spark, scratch):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    tied = [{"batch_id": 1, "submitted_at": at, "date": at, "ledger_id": 1, "request_id": "r", "name": name, "amount": amount}
+            for name, amount in (("b", 5), ("a", 100), ("", 1), ("a", 200), ("a", None))]
+    batch = inserts(spark, tied)
+    for order in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [1, 0, 3, 4, 2]):
+        run_dir = f"{scratch}/{''.join(map(str, order))}"
+        for step, at_once in enumerate((order[:2], order[2:])):  # a restart in between
+            for place in at_once:
+                name, amount = tied[place]["name"], tied[place]["amount"]
+                land(batch.where(F.col("name").eqNullSafe(name) & F.col("amount").eqNullSafe(F.lit(amount))), f"{run_dir}/landing")
+            stream = jobs.read_stream_table(spark, f"{run_dir}/landing", S.EXPENSE_INSERTS, max_files_per_trigger=1)
+            run(jobs.start_monthly_totals(stream, f"{run_dir}/out", f"{run_dir}/ckpt"))
+        got = jobs.read_monthly_totals(spark, f"{run_dir}/out").collect()
+        assert [tuple(r) for r in got] == [(1, 2024, 3, Decimal("100.00"), 1)]
+
+
+def test_nothing_has_arrived(spark, scratch):
+    g = golden(spark)
+    assert jobs.read_ingested(spark, f"{scratch}/none").count() == jobs.read_monthly_totals(spark, f"{scratch}/none").count() == 0
+    assert jobs.read_after_deletes(spark, g, f"{scratch}/none").count() == g.count()
 
 
 def test_delete_stream_acts_once_across_restarts(spark, scratch):
