@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
-from ledgerlake.operators.changes import existing_keys
+from ledgerlake.operators.changes import KEY, existing_keys
 
 # File extension (lower case) -> MIME type stored with the attachment.
 MIME_TYPES = {"pdf": "application/pdf", "png": "image/png", "jpg": "image/jpeg", "jpeg": "image/jpeg"}
@@ -46,51 +46,37 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def newest_supported(described: DataFrame) -> DataFrame:
-    """Per (ledger_id, id), ``_w``: the newest supported file as a struct ordered
-    by (-modified, path). ``min`` of it is associative, so partial results (per
-    task, or per micro-batch of a stream) merge by taking ``min`` again."""
-    newest = F.min(F.struct(F.negative(F.unix_micros("modificationTime")).alias("neg"),
-                            F.col("path"), F.col("file_name"), F.col("mime"), F.col("content")))
-    return described.where(F.col("supported")).groupBy("ledger_id", "id").agg(newest.alias("_w"))
-
-
-def winners_from(newest: DataFrame) -> DataFrame:
-    return newest.select("ledger_id", "id", F.col("_w.path").alias("path"),
-                         F.col("_w.file_name").alias("attachment_name"),
-                         F.col("_w.mime").alias("attachment_type"),
-                         F.col("_w.content").alias("attachment_data"))
-
-
-def winning_files(described: DataFrame) -> DataFrame:
-    """Per (ledger_id, id), the newest supported file; ties to the smallest path."""
-    return winners_from(newest_supported(described))
-
-
-def attach_winners(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """Overlay winning files on the ledger; rows without one are unchanged."""
-    won = winners.select("ledger_id", "id", *[F.col(c).alias(f"_{c}") for c in S.ATTACHMENT_COLUMNS])
-    joined = ledger.join(won, ["ledger_id", "id"], "left")
-    hit = F.col("_attachment_name").isNotNull()
-    cols = [F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in S.ATTACHMENT_COLUMNS
-            else F.col(c) for c in S.EXPENSE_COLUMNS]
-    return joined.select(*cols)
+    """Per (ledger_id, id) the newest supported file's ``path``, name and type; ties go to
+    the smallest path."""
+    newest = F.min(F.struct(F.negative(F.unix_micros("modificationTime")).alias("neg"), "path", "file_name", "mime"))
+    return (described.where(F.col("supported")).groupBy("ledger_id", "id").agg(newest.alias("_w"))
+            .select("ledger_id", "id", "_w.path", F.col("_w.file_name").alias("attachment_name"),
+                    F.col("_w.mime").alias("attachment_type")))
 
 
 def attach_receipts(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The ledger with each expense's winning receipt attached; other rows and
-    files without an expense change nothing."""
-    return attach_winners(ledger, winning_files(describe_files(files)))
+    """The ledger with each expense's newest supported receipt attached; other rows and
+    files without an expense change nothing.
+
+    Winners are found without file contents. Only then are the winners' bytes fetched by
+    path: the narrow side of each join is kept in memory, a part at a time, while rows with
+    bytes stream past it, so no sort or aggregation carries a file.
+    """
+    winners = newest_supported(describe_files(files.drop("content", "length")))
+    matched = ledger.drop(*S.ATTACHMENT_COLUMNS).join(winners, KEY)
+    replaced = (files.select("path", F.col("content").alias("attachment_data"))
+                .join(matched.hint("shuffle_hash"), "path"))
+    others = ledger.join(winners.select(*KEY).hint("shuffle_hash"), KEY, "left_anti")
+    return others.select(*S.EXPENSE_COLUMNS).union(replaced.select(*S.EXPENSE_COLUMNS))
 
 
 def receipt_outcomes(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Per file: ``no_expense``, ``unsupported``, ``superseded`` or ``attached``.
     File contents are never read."""
-    described = describe_files(files.select("path", "modificationTime", "length"))
+    described = describe_files(files.select("path", "modificationTime"))
     keys = existing_keys(ledger, described.where(F.col("ledger_id").isNotNull())).withColumn(
         "_exists", F.lit(True))
-    newest = F.min(F.struct(F.negative(F.unix_micros("modificationTime")).alias("neg"), F.col("path")))
-    winners = (described.where(F.col("supported")).groupBy("ledger_id", "id")
-               .agg(newest.alias("_w")).select("ledger_id", "id", F.col("_w.path").alias("_winner")))
+    winners = newest_supported(described).select(*KEY, F.col("path").alias("_winner"))
     tagged = (described.join(keys, ["ledger_id", "id"], "left")
               .join(winners, ["ledger_id", "id"], "left"))
     outcome = (F.when(F.col("_exists").isNull(), F.lit("no_expense"))

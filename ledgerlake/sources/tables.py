@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
 
@@ -35,8 +34,12 @@ def read_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_state(spark: SparkSession, base_dir: str, name: str) -> str:
-    """A digest of where a stored table is and of its files' sizes and times of change."""
-    files = spark.read.parquet(table_path(base_dir, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return hashlib.sha256(repr((base_dir, *state)).encode()).hexdigest()[:16]
+    """A digest of where a stored table is and of its files' sizes and times of change. The
+    files are listed, not read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr((base_dir, sorted(found))).encode()).hexdigest()[:16]

@@ -122,6 +122,26 @@ def commit_next(ledger: DataFrame, root: str, side: dict[str, DataFrame] | None
     return read_version(spark, path)
 
 
+def write_once(table: DataFrame, root: str, name: str) -> DataFrame:
+    """What was written as ``name`` under ``root``: ``table``, unless an earlier run has
+    written it complete. Work of a run that stopped is never read."""
+    spark = table.sparkSession
+    record = f"{root}/{COMMITS}/{name}.json"
+    try:
+        found = spark.read.schema("path string").json(record).first()
+    except AnalysisException:
+        found = None
+    if found is None:
+        path = f"{root}/{name}-{uuid.uuid4().hex}"
+        table.write.mode("errorifexists").parquet(path)
+        try:
+            commit_record(spark, f"{root}/{COMMITS}", name, {"path": path})
+        except AlreadyCommitted:  # another run was first, with the same result
+            pass
+        found = spark.read.schema("path string").json(record).first()
+    return spark.read.schema(table.schema).parquet(found["path"])
+
+
 def read_side(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """A side output of the newest committed version, or None."""
     latest = latest_commit(spark, root)

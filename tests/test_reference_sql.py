@@ -3,7 +3,8 @@ the odd ones (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from ledgerlake.plans import annual, changes, imports, ledger_quality, live, outlook, receipts, replay, reports
+from ledgerlake.plans import (annual, changes, households, imports, ledger_quality, live, outlook, receipts, replay,
+                              reports, upkeep)
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -74,6 +75,12 @@ CASES = [
     (imports.ledger_backup_restore, reports.LEDGER_SCAN_SQL),
     (receipts.receipt_folder_ingest, receipts.LEDGER_WITH_RECEIPTS_SQL),
     (receipts.receipt_ingest_report, receipts.RECEIPT_OUTCOMES_SQL),
+    (households.recurring_bills, households.RECURRING_BILLS_SQL),
+    (households.peer_comparison, households.PEER_COMPARISON_SQL),
+    (upkeep.ledger_repair, upkeep.REPAIRED_LEDGER_SQL),
+    (upkeep.monthly_totals_upkeep, upkeep.CHANGED_MONTHS_SQL),
+    (upkeep.receipt_archive, upkeep.ARCHIVED_RECEIPTS_SQL),
+    (upkeep.ledger_erase, upkeep.ERASED_ROWS_SQL),
 ]
 
 
