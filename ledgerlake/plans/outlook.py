@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import annual, outlook
+from ledgerlake.operators import annual, learned_forecast as learned, outlook
 from ledgerlake.operators.filters import filter_year
 from ledgerlake.plans import DEFAULT_YEAR
 from ledgerlake.plans.annual import CATEGORY_YEAR_TOTALS_SQL, MONTHLY_CHANGES_SQL
@@ -26,6 +26,17 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return outlook.forecast_backtest(read_expenses(spark, base_dir))
 
 
+def learned_forecast(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, model: str | None = None) -> DataFrame:
+    """One year's months forecast from what all ledgers' earlier histories teach.
+
+    The learned model is written to the folder ``model`` (default: a new one in the session's
+    warehouse); ``load_model`` and ``forecast_months`` forecast later months with it."""
+    ledger = read_expenses(spark, base_dir)
+    weights = learned.learn_forecast(ledger, year)
+    learned.save_model(spark, weights, model or f"{warehouse_dir(spark)}/forecast-model-{year}-{uuid.uuid4().hex}")
+    return learned.forecast_months(ledger, weights, year)
+
+
 def category_suggest(spark: SparkSession, base_dir: str) -> DataFrame:
     """A suggested category for every expense that has none."""
     return outlook.suggest_categories(read_expenses(spark, base_dir))

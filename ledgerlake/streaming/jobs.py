@@ -193,7 +193,8 @@ def _count_best(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupStat
     if best is not None and best != old:
         state.update(best)
         counted = [(key[0], each[5], sign * each[4], sign) for each, sign in ((old, -1), (best, 1)) if each and not each[2]]
-        yield pd.DataFrame(counted, columns=["ledger_id", "date", "cents", "submissions"])
+        if counted:
+            yield pd.DataFrame(counted, columns=["ledger_id", "date", "cents", "submissions"])
 
 
 def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
