@@ -7,9 +7,11 @@ copies, and one more to a sample of its documents.
 
 The sample is a Pareto order sample: each document gets a random number ``u`` and an
 inclusion probability ``p``, documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``,
-and the first ones are taken until the sample has its size. The size is counted in
-words, since that is what the shares are in. Documents larger than the whole sample
-have no chance; the last place goes to the document that fits the missing words best.
+and the first ones are taken until the sample has its size. Longer documents are likelier
+to be repeated, since they lose less where texts are cut or joined; the probabilities are
+such that the sample is expected to have its size. The size is counted in words, since that
+is what the shares are in. A document of more words than the sample misses would overshoot
+it; the last place goes to the one that fits the missing words best.
 The random numbers are hashes of the documents, so a rerun takes the same ones.
 """
 
@@ -61,6 +63,21 @@ def source_targets(sources: DataFrame, weight: Column, share: float = 1.0, max_c
     return sources.withColumn("target", target).drop("number", "weight")
 
 
+def inclusion_chance(share: Column, size: Column, mean_size: Column, mean_length: Column) -> Column:
+    """A document's chance to be in a sample of ``share`` of its source's words.
+
+    A document's length counts as ``size / (size + mean_size)``, and ``mean_length`` is the
+    source's mean of that over its words. Chances therefore differ by length around the
+    share, stay between 0 and 1, and add up to the share over all words.
+    """
+    return share + F.least(share, 1 - share) * (length_of(size, mean_size) - mean_length)
+
+
+def length_of(size: Column, mean_size: Column) -> Column:
+    """0 for an empty document, a half for one of mean size, towards 1 for longer ones."""
+    return F.coalesce(F.try_divide(size.cast("double"), size + mean_size), F.lit(0.0))
+
+
 def _take_in_order(docs: DataFrame) -> DataFrame:
     """Add to the sample the first documents of each source, by ``rank``, whose sizes
     fit into what is ``missing``, and update ``missing``."""
@@ -98,21 +115,30 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, share: float = 1.
     # The number of the row within this written table tells repeated rows apart.
     sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     targets = source_targets(sources, weight, share, max_copies).withColumn(
         "source_key", F.monotonically_increasing_id()).checkpoint()
+    # One row per source; NULL is a source too.
+    lengths = (sized.join(targets.select(F.col("source").alias("_source"), "source_key", "mean_size"),
+                          F.col("source").eqNullSafe(F.col("_source")))
+               .groupBy("source_key").agg(F.try_divide(F.sum(F.col("size") * length_of(F.col("size"), F.col("mean_size"))),
+                                                       F.sum("size")).alias("mean_length")))
+    targets = targets.join(lengths, "source_key").checkpoint()
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     drawn = (sized.withColumnRenamed("source", "_source")
              .join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
              .withColumn("certain", F.floor(ratio + 1e-12))
-             .withColumn("chance", F.greatest(ratio - F.col("certain"), F.lit(0.0)))
-             .withColumn("missing", F.round(F.col("chance") * F.col("source_size")).cast("long"))
+             .withColumn("share", F.greatest(ratio - F.col("certain"), F.lit(0.0)))
+             .withColumn("missing", F.round(F.col("share") * F.col("source_size")).cast("long"))
+             .withColumn("chance", inclusion_chance(F.col("share"), F.col("size"), F.col("mean_size"),
+                                                    F.coalesce("mean_length", F.lit(0.0))))
              # 52 random bits, never 0 or 1
              .withColumn("u", (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12)
                                + 0.5) / float(1 << 52))
              .withColumn("rank", F.try_divide(F.col("u") * (1 - F.col("chance")), (1 - F.col("u")) * F.col("chance")))
              # One column, so that rows are dealt by both and never by the source alone.
-             .withColumn("place", F.struct("source_key", F.floor(F.col("u") * _STEPS).alias("step")))
+             .withColumn("place", F.struct("source_key", F.coalesce(
+                 F.floor(F.col("rank") / (1 + F.col("rank")) * _STEPS), F.lit(_STEPS)).alias("step")))
              .withColumn("sampled", F.lit(False)))
     for _ in range(_PASSES):
         drawn = _take_in_order(drawn)

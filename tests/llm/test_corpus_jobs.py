@@ -120,6 +120,22 @@ def test_mix_meets_its_targets(spark):
         assert taken == pytest.approx(target, rel=0.02)
 
 
+def test_documents_are_included_by_their_chance(spark):
+    # One source of 1.5 times its size: every document once for certain, and half of the words again.
+    sizes = [10, 20, 40, 80] * 60
+    docs = table(spark, [prose(i, size) for i, size in enumerate(sizes)], sources=["a"] * 240)
+    mean = sum(sizes) / len(sizes)
+    length = {size: size / (size + mean) for size in set(sizes)}
+    mean_length = sum(size * length[size] for size in sizes) / sum(sizes)
+    again = Counter()
+    for seed in range(6):
+        for r in mixing.mix_sources(docs, share=1.5, seed=seed).collect():
+            assert r["copies"] in (1, 2)
+            again[r["size"]] += r["copies"] - 1
+    for size in length:
+        assert again[size] / 360 == pytest.approx(0.5 + 0.5 * (length[size] - mean_length), abs=0.08)
+
+
 def test_mix_of_odd_rows(spark, odd):
     assert mixing.mix_sources(odd).count() == odd.count()
     assert mixing.mix_sources(odd.limit(0)).count() == 0
