@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import date_label
@@ -18,22 +18,29 @@ def money_text(amount: Column) -> Column:
     return F.concat(F.lit("R$ "), F.translate(F.format_number(amount, 2), ",.", ".,"))
 
 
-def percent_change_text(total: Column, previous: Column) -> Column:
-    """How much ``total`` differs from ``previous`` (both decimal(18,2)), as ``25.00%``.
+def with_percent_text(df: DataFrame, name: str, total: Column, previous: Column) -> DataFrame:
+    """Add ``name``: how much ``total`` differs from ``previous`` (both decimal(18,2)), as
+    ``25.00%``.
 
     Rounded from the exact quotient, halves away from zero; '-' only when the rounded
     value is below zero. ``0.00%`` when there is no previous total or both are 0, NULL
-    when only the previous one is 0.
+    when only the previous one is 0. Each step is a column, so it is computed once.
     """
-    total, previous = (F.coalesce(x, F.lit(0)).cast("decimal(18,2)") for x in (total, previous))
-    cents_up = (F.abs(total - previous) * 100).cast("decimal(24,0)") * F.lit(20000) + F.abs(previous * 100).cast("decimal(20,0)")
-    twice = F.nullif(F.abs(previous * 200).cast("decimal(21,0)"), F.lit(0))
-    hundredths = ((cents_up - cents_up % twice) / twice).cast("decimal(28,0)")
-    digits = F.lpad(hundredths.cast("string"), 3, "0")
-    digits = F.when(hundredths < 1000, digits).otherwise(hundredths.cast("string"))
-    sign = F.when((hundredths > 0) & ((total < previous) == (previous > 0)), "-").otherwise("")
-    text = F.concat(sign, F.left(digits, F.length(digits) - 2), F.lit("."), F.right(digits, F.lit(2)), F.lit("%"))
-    return F.when((previous == 0) & (total == 0), "0.00%").otherwise(text)
+    now, old = (F.coalesce(x, F.lit(0)).cast("decimal(18,2)") for x in (total, previous))
+    wide = "decimal(25,0)"
+    steps = df.withColumns({"_now": (now * 100).cast("long"), "_old": (old * 100).cast("long")})
+    steps = steps.withColumns({
+        # Twice the change in hundredths of a percent, plus the divisor for rounding.
+        "_up": F.abs(F.col("_now").cast(wide) - F.col("_old")).cast(wide) * F.lit(20000) + F.abs("_old"),
+        "_twice": F.nullif(F.abs("_old").cast(wide) * 2, F.lit(0))})
+    steps = steps.withColumn("_hundredths", ((F.col("_up") - F.col("_up") % F.col("_twice")) / F.col("_twice")).cast("decimal(28,0)"))
+    steps = steps.withColumn("_digits", F.col("_hundredths").cast("string"))
+    size, digits = F.col("_hundredths"), F.when(F.col("_hundredths") < 100, F.lpad("_digits", 3, "0")).otherwise(F.col("_digits"))
+    sign = F.when((size > 0) & ((F.col("_now") < F.col("_old")) == (F.col("_old") > 0)), "-").otherwise("")
+    text = F.concat(sign, F.regexp_replace(digits, "(..)$", ".$1%"))
+    unchanged = (F.col("_old") == 0) & (F.col("_now") == 0)
+    return (steps.withColumn(name, F.when(unchanged, "0.00%").otherwise(text))
+            .drop("_now", "_old", "_up", "_twice", "_hundredths", "_digits"))
 
 
 def expense_label(name: Column, amount: Column, date: Column, category: Column) -> Column:

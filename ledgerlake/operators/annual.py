@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema as S
-from ledgerlake.functions import day_label, percent_change_text
+from ledgerlake.functions import day_label, with_percent_text
 from ledgerlake.operators.filters import filter_year, nonrent_categorized
 from ledgerlake.operators.reports import dated, money_sum, share
 from ledgerlake.session import shared_dir
@@ -67,7 +67,8 @@ def monthly_percent_text(series: DataFrame) -> DataFrame:
     """Each month's change against the previous month with rows, as percent text."""
     previous = F.lag("total").over(Window.partitionBy("ledger_id", "year").orderBy("month"))
     return (series.withColumn("_prev", F.coalesce(previous, F.col("total")))
-            .select("ledger_id", "year", "month", percent_change_text(F.col("total"), F.col("_prev")).alias("pct_text")))
+            .transform(with_percent_text, "pct_text", F.col("total"), F.col("_prev"))
+            .select("ledger_id", "year", "month", "pct_text"))
 
 
 def monthly_totals_year(ledger: DataFrame, year: int) -> DataFrame:

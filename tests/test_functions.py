@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import (attachment_state, category_clean, category_position, data_uri,
                                   date_label, day_label, expense_label, is_known_category,
-                                  money_text, percent_change_text, utc_date)
+                                  money_text, utc_date, with_percent_text)
 from ledgerlake.operators.changes import validation_error
 
 
@@ -88,7 +88,7 @@ def percent_texts(spark, pairs):
     df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)],
                                "i int, total decimal(18,2), previous decimal(18,2)")
     previous = F.coalesce("previous", "total")
-    return [r[0] for r in df.orderBy("i").select(percent_change_text(F.col("total"), previous)).collect()]
+    return [r[0] for r in with_percent_text(df, "text", F.col("total"), previous).orderBy("i").select("text").collect()]
 
 
 def test_percent_text_rounds_the_exact_change(spark):
