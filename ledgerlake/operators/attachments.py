@@ -15,6 +15,10 @@ def _state(df: DataFrame) -> DataFrame:
 
 
 def attachment_classify(ledger: DataFrame) -> DataFrame:
+    """``state`` and size in ``bytes`` of every expense's attachment. What ``read_attachments``
+    gives of a written ledger version has both, so no file is read."""
+    if "attachment_state" in ledger.columns:
+        return ledger.select("id", "ledger_id", F.col("attachment_state").alias("state"), F.col("attachment_bytes").alias("bytes"))
     return _state(ledger).select(
         "id", "ledger_id", "state",
         F.coalesce(F.length("attachment_data"), F.lit(0)).cast("bigint").alias("bytes"))

@@ -268,6 +268,14 @@ def lookup_by_name(ledger: DataFrame, names: DataFrame, month: int | None = None
                     F.col("_f.amount").alias("amount")))
 
 
+def find_by_name(ledger: DataFrame, ledger_id: int, name: str) -> DataFrame:
+    """One ledger's expense with exactly this name and the lowest id, if there is any. Both
+    values reach the scan, which skips the files and row groups without them."""
+    found = ledger.where((F.col("ledger_id") == ledger_id) & (F.col("name") == name))
+    return found.groupBy("ledger_id", "name").agg(F.min(F.struct("id", "date", "amount")).alias("_f")).select(
+        "ledger_id", "name", "_f.id", "_f.date", "_f.amount")
+
+
 # ---- deletes ------------------------------------------------------------------
 
 def delete_keys(deletes: DataFrame) -> DataFrame:

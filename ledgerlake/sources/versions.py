@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import schema as S
+from ledgerlake.functions import attachment_state
 
 COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([
@@ -32,6 +33,12 @@ LEDGER_VERSION = T.StructType(
     S.EXPENSE_FIELDS + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
 
+#: What a version also says about each receipt, so that reports needn't read its bytes.
+ATTACHMENTS = "id string, ledger_id bigint, attachment_state string, attachment_bytes bigint"
+#: Lets a search for one id or name skip the files without it.
+_SEARCHED = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("id", "name")}
+
+
 class AlreadyCommitted(RuntimeError):
     """Another writer has committed under this name."""
 
@@ -94,10 +101,12 @@ def write_version(ledger: DataFrame, root: str, version: int,
     """
     spark = ledger.sparkSession
     path = f"{root}/v{version:09d}-{uuid.uuid4().hex}"
-    keyed = with_period_columns(ledger.select(*S.EXPENSE_COLUMNS))
+    keyed = with_period_columns(ledger.select(*S.EXPENSE_COLUMNS)).withColumns({
+        "attachment_state": attachment_state(F.col("attachment_data"), F.col("attachment_type")),
+        "attachment_bytes": F.coalesce(F.length("attachment_data"), F.lit(0)).cast("bigint")})
     order = ["year", "month", "ledger_id", "id"]
     (keyed.hint("rebalance", "year", "month").sortWithinPartitions(*order)
-     .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
+     .write.options(**_SEARCHED).mode("errorifexists").partitionBy("year", "month").parquet(path))
     for name, df in (side or {}).items():
         df.write.mode("errorifexists").parquet(f"{path}/_{name}")
     commit_record(spark, f"{root}/{COMMITS}", f"v{version:09d}", {"version": version, "path": path})
@@ -109,6 +118,11 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_VERSION).parquet(path)
 
 
+def read_attachments(spark: SparkSession, path: str) -> DataFrame:
+    """The state and size of every receipt in a written version, without its bytes."""
+    return spark.read.schema(ATTACHMENTS).parquet(path)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     latest = latest_commit(spark, root)
     return None if latest is None else read_version(spark, latest[1])
