@@ -1,5 +1,5 @@
-"""Streams over landing folders the tests fill themselves: restarts, repeated
-epochs and out-of-order arrival must give the batch result."""
+"""Streams over landing folders the tests fill themselves: restarts and
+out-of-order arrival must give the batch result."""
 
 import datetime as dt
 import os
