@@ -16,7 +16,8 @@ from ledgerlake import schema as S
 from ledgerlake.operators import changes
 from ledgerlake.session import warehouse_dir
 from ledgerlake.sources import versions
-from ledgerlake.sources.tables import read_expenses, read_table
+from ledgerlake.sources.buckets import bucketed_ledger
+from ledgerlake.sources.tables import read_expenses, read_table, table_state
 
 
 def _root(spark: SparkSession, warehouse: str | None, table: str) -> str:
@@ -123,6 +124,17 @@ def ledger_change_apply(spark: SparkSession, base_dir: str, warehouse: str | Non
     return versions.read_side(spark, _root(spark, warehouse, "ledger_changes"), "summary")
 
 
+def current_ledger(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every expense as it stands with all pending edits, deletes and inserts, worked out on
+    reading: no new version is written. The stored expenses are bucketed once, so that
+    only the pending changes are shuffled."""
+    ledger, inserts, edits, deletes = _inputs(
+        spark, base_dir, "expenses", "expense_inserts", "expense_edits", "expense_deletes")
+    table = f"ledger_{table_state(spark, base_dir, 'expenses')}"
+    stored = bucketed_ledger(ledger, table, (warehouse or warehouse_dir(spark)).rstrip("/"))
+    return changes.apply_changes(stored, inserts, edits, deletes).ledger
+
+
 def ledger_write(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the stored ledger as a new version and return it read back."""
     return versions.commit_next(read_expenses(spark, base_dir), _root(spark, warehouse, "ledger"))
@@ -265,6 +277,13 @@ SELECT l.ledger_id, (SELECT COUNT(*) FROM m WHERE m.ledger_id = l.ledger_id)::BI
 FROM (SELECT DISTINCT ledger_id FROM expense_deletes) l
 """
 
+CURRENT_LEDGER_SQL = f"""
+SELECT x.* FROM ({EDITED_LEDGER_SQL}) x
+WHERE NOT EXISTS (SELECT 1 FROM expense_deletes d WHERE d.ledger_id = x.ledger_id AND d.id = x.id)
+UNION ALL BY NAME
+SELECT * EXCLUDE (request_id) FROM ({ACCEPTED_SUBMISSIONS_SQL})
+"""
+
 CHANGE_SUMMARY_SQL = f"""
 WITH acc AS (SELECT * FROM ({CLASSIFIED_EDITS_SQL}) WHERE reason IS NULL),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_id, id ORDER BY seq DESC) AS r FROM acc)

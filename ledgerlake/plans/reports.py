@@ -10,7 +10,8 @@ from ledgerlake import schema as S
 from ledgerlake.operators import filters, reports
 from ledgerlake.plans import DEFAULT_MONTH, DEFAULT_YEAR
 from ledgerlake.session import warehouse_dir
-from ledgerlake.sources.tables import read_expenses
+from ledgerlake.sources import pages
+from ledgerlake.sources.tables import read_expenses, table_state
 
 
 def ledger_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,6 +133,14 @@ def expenses_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.expenses_newest_first(read_expenses(spark, base_dir))
 
 
+def newest_expenses_page(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The first page of every ledger's expense list, read from lists that are stored in
+    their order once for each state of the ledger."""
+    root = f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/expense_lists"
+    return pages.first_pages(pages.store_pages(
+        read_expenses(spark, base_dir), root, table_state(spark, base_dir, "expenses")))
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----
 
 MONEY_TEXT_SQL = (
@@ -262,6 +271,14 @@ SELECT ledger_id, name, last_date,
 FROM n
 """
 
+FIRST_PAGES_SQL = """
+SELECT * FROM (
+  SELECT ledger_id, id, date, name, amount, category, is_paid,
+         (row_number() OVER (PARTITION BY ledger_id ORDER BY date DESC NULLS LAST, id ASC))::BIGINT AS position
+  FROM expenses)
+WHERE position <= 20
+"""
+
 NEWEST_FIRST_POSITIONS_SQL = """
 SELECT ledger_id, id, date,
        (row_number() OVER (PARTITION BY ledger_id ORDER BY date DESC NULLS LAST, id ASC))::BIGINT AS position

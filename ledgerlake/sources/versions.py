@@ -136,9 +136,10 @@ def commit_next(ledger: DataFrame, root: str, side: dict[str, DataFrame] | None
     return read_version(spark, path)
 
 
-def write_once(table: DataFrame, root: str, name: str) -> DataFrame:
+def write_once(table: DataFrame, root: str, name: str, **options: str) -> DataFrame:
     """What was written as ``name`` under ``root``: ``table``, unless an earlier run has
-    written it complete. Work of a run that stopped is never read."""
+    written it complete. Work of a run that stopped is never read. ``options`` are those of
+    Spark's Parquet writer."""
     spark = table.sparkSession
     record = f"{root}/{COMMITS}/{name}.json"
     try:
@@ -147,7 +148,7 @@ def write_once(table: DataFrame, root: str, name: str) -> DataFrame:
         found = None
     if found is None:
         path = f"{root}/{name}-{uuid.uuid4().hex}"
-        table.write.mode("errorifexists").parquet(path)
+        table.write.options(**options).mode("errorifexists").parquet(path)
         try:
             commit_record(spark, f"{root}/{COMMITS}", name, {"path": path})
         except AlreadyCommitted:  # another run was first, with the same result

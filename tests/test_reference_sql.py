@@ -28,6 +28,7 @@ CASES = [
     (reports.period_statement, reports.MARCH_2024_STATEMENT_SQL),
     (reports.distinct_names, reports.MARCH_2024_DISTINCT_NAMES_SQL),
     (reports.expenses_newest_first, reports.NEWEST_FIRST_POSITIONS_SQL),
+    (reports.newest_expenses_page, reports.FIRST_PAGES_SQL),
     (annual.monthly_totals_year, annual.YEAR_2024_MONTHLY_TOTALS_SQL),
     (annual.monthly_average, annual.MONTHLY_AVERAGE_SQL),
     (annual.monthly_pct_change, annual.MONTHLY_PCT_CHANGE_SQL),
@@ -66,6 +67,7 @@ CASES = [
     (changes.delete_expenses_batch, changes.LEDGER_AFTER_DELETES_SQL),
     (changes.deleted_count, changes.DELETED_PER_LEDGER_SQL),
     (changes.ledger_change_apply, changes.CHANGE_SUMMARY_SQL),
+    (changes.current_ledger, changes.CURRENT_LEDGER_SQL),
     (changes.ledger_write, changes.LEDGER_WITH_PERIODS_SQL),
     (live.live_ledger_cycle, live.TOTALS_AFTER_EACH_STEP_SQL),
     (replay.ledger_batch_replay, replay.BATCH_REPLAY_SQL),
