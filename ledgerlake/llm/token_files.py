@@ -90,6 +90,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).orc(path)
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The written rows of a few documents. Stripes and groups of rows without them are
+    skipped by their smallest and largest ids and their Bloom filters."""
+    return read_token_files(spark, path).where(F.col("doc_id").isin(doc_ids))
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document's ids lie in the whole stream: ``doc_id``, ``start`` (ids
     of all documents before it), ``n_tokens``, and ``ids_crc32`` over the ids read."""
