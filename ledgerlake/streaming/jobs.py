@@ -12,6 +12,7 @@ a scheduled job or a test drives a stream to completion.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -170,31 +171,37 @@ def read_after_deletes(spark: SparkSession, ledger: DataFrame, output: str) -> D
 
 # ---- running monthly totals -------------------------------------------------------
 
-#: A delivery as it ranks among those of its submission: times in microseconds, money in cents.
-_DELIVERY = ["batch_id", "submitted_at", "invalid", "name", "cents", "date"]
-_DELIVERY_SCHEMA = "batch_id long, submitted_at long, invalid boolean, name string, cents long, date long"
+#: Submissions are spread over this many groups by hash, and a group's state is read and
+#: written as a whole: one call of Python serves many submissions, however many there are.
+_STATE_GROUPS = 1 << 14
+#: A submission's key, then a delivery as it ranks among those of its submission: times in
+#: microseconds, money in cents.
+_DELIVERY = ["ledger_id", "request_id", "batch_id", "submitted_at", "invalid", "name", "cents", "date"]
 _CHANGES = "ledger_id long, date long, cents long, submissions int"
 
 
-def _ranked(delivery: tuple) -> tuple:
-    return tuple((value is not None, value) for value in delivery)
+def _ranked(delivery: list) -> tuple:
+    return tuple((value is not None, value) for value in delivery[2:])
 
 
 def _count_best(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a submission's first-ranking delivery. When it changes, take back what the old
-    one added to its month and add the new one."""
-    old = state.getOption
-    best = old
+    """Keep the first-ranking delivery of each of the group's submissions. Where it changes,
+    take back what the old one added to its month and add the new one."""
+    old = {(each[0], each[1]): each for each in json.loads(state.get[0])} if state.exists else {}
+    better: dict[tuple, list] = {}
     for rows in deliveries:
-        for row in rows[_DELIVERY].astype(object).itertuples(index=False, name=None):
-            row = tuple(None if pd.isna(value) else value for value in row)
-            if best is None or _ranked(row) < _ranked(best):
-                best = row
-    if best is not None and best != old:
-        state.update(best)
-        counted = [(key[0], each[5], sign * each[4], sign) for each, sign in ((old, -1), (best, 1)) if each and not each[2]]
+        for row in map(json.loads, rows["delivery"]):
+            submission = row["ledger_id"], row["request_id"]
+            delivery, best = [row[name] for name in _DELIVERY], better.get(submission) or old.get(submission)
+            if best is None or _ranked(delivery) < _ranked(best):
+                better[submission] = delivery
+    if better:
+        state.update((json.dumps([*(old | better).values()], ensure_ascii=False, separators=(",", ":")),))
+        counted = [(each[0], each[7], sign * each[6], sign) for submission, new in better.items()
+                   for each, sign in ((old.get(submission), -1), (new, 1)) if each and not each[4]]
         if counted:
-            yield pd.DataFrame(counted, columns=["ledger_id", "date", "cents", "submissions"])
+            columns = zip(["ledger_id", "date", "cents", "submissions"], zip(*counted, strict=True), strict=True)
+            yield pd.DataFrame({name: pd.array(values, "Int64") for name, values in columns})
 
 
 def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -206,11 +213,15 @@ def start_monthly_totals(inserts: DataFrame, output: str, checkpoint: str, trigg
     ever dropped for lateness.
     """
     invalid = changes.validation_error(F.col("name"), F.col("amount")).isNotNull()
-    deliveries = inserts.select(
+    delivery = inserts.select(
         "ledger_id", "request_id", "batch_id", F.unix_micros("submitted_at").alias("submitted_at"), invalid.alias("invalid"),
         "name", (F.col("amount") * 100).cast("long").alias("cents"), F.unix_micros("date").alias("date"))
-    counted = deliveries.groupBy("ledger_id", "request_id").applyInPandasWithState(
-        _count_best, _CHANGES, _DELIVERY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # As JSON text, since pandas would round large numbers in a column that also has NULLs.
+    deliveries = delivery.select(
+        F.pmod(F.xxhash64("ledger_id", "request_id"), F.lit(_STATE_GROUPS)).alias("state_group"),
+        F.to_json(F.struct(*_DELIVERY), {"ignoreNullFields": "false"}).alias("delivery"))
+    counted = deliveries.groupBy("state_group").applyInPandasWithState(
+        _count_best, _CHANGES, "deliveries string", "append", GroupStateTimeout.NoTimeout)
     return _append(counted, output, checkpoint, trigger_once)
 
 

@@ -182,6 +182,24 @@ def test_monthly_totals_of_tied_deliveries_in_any_order(spark, scratch):
         assert [tuple(r) for r in got] == [(1, 2024, 3, Decimal("100.00"), 1)]
 
 
+def test_monthly_totals_share_state_among_submissions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "_STATE_GROUPS", 3)
+    at, large = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), Decimal("9007199254740993.01")
+    amounts = [large, None, *range(1, 39)]
+    batches = [inserts(spark, [{"batch_id": batch, "submitted_at": at, "date": at, "ledger_id": i % 2, "request_id": f"é{i}",
+                                "name": "A", "amount": amount} for i, amount in enumerate(amounts) if i % batch == 0])
+               for batch in (3, 1, 2)]  # the second delivery of a submission ranks before the first
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for batch in batches:
+        land(batch, landing)
+        query = jobs.start_monthly_totals(
+            jobs.read_stream_table(spark, landing, S.EXPENSE_INSERTS, max_files_per_trigger=1), out, ckpt)
+        run(query)
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 3
+    got = {r["ledger_id"]: (r["total"], r["submissions"]) for r in jobs.read_monthly_totals(spark, out).collect()}
+    assert got == {0: (large + sum(range(1, 39, 2)), 20), 1: (Decimal(sum(range(2, 39, 2))), 19)}
+
+
 def test_nothing_has_arrived(spark, scratch):
     g = golden(spark)
     assert jobs.read_ingested(spark, f"{scratch}/none").count() == jobs.read_monthly_totals(spark, f"{scratch}/none").count() == 0
