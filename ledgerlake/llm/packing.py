@@ -149,7 +149,7 @@ def write_pieces(docs: DataFrame, path: str, definition: str, end_id: int, capac
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard = word_encoder(definition).encode, TaskContext.get().partitionId()
+        encode_all, shard = word_encoder(definition).encode_all, TaskContext.get().partitionId()
         numbers, row = [0] * (capacity + 1), 0
         rows: list[tuple] = []
 
@@ -165,8 +165,9 @@ def write_pieces(docs: DataFrame, path: str, definition: str, end_id: int, capac
 
         for batch in batches:
             held = 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(texts), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     chunk = ids[at:at + 4 * capacity]
                     length = len(chunk) // 4

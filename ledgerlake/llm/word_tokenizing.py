@@ -11,9 +11,17 @@ import hashlib
 import json
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words kept by one worker (about 200 bytes each) twice over, and the longest one kept.
 _KEPT_WORDS, _KEPT_LENGTH = 250_000, 48
+#: Characters of text whose words are looked up together; bounds a worker's memory.
+_BLOCK_LENGTH = 2 << 20
 #: Lower-case Latin and Cyrillic letters, then ASCII punctuation; either may be missing.
 _PLAIN = re.compile(r"([a-zß-öø-ɏа-џ]*)([!-/:-@\[-`{-~]*)")
 #: Marks that may stand alone, and one of them after something that it forms a piece with.
@@ -92,12 +100,45 @@ class WordEncoder(dict):
             self[word] = ids
         return ids
 
+    def _spaced(self, text: str) -> str:
+        """The text with one space between any two words that may be encoded alone."""
+        lower = text.lower()
+        if "\u03a3" in text or any(token in lower for token in self._added):
+            return text.replace("\n", " ")
+        # The tokenizer would do the same, and fewer different words are left.
+        return " ".join(map(_parted, lower.split("\n")))
+
     def encode(self, text: str) -> bytes:
         if not self._by_word:
             return self._whole(text)
-        lower = text.lower()
-        if "\u03a3" in text or any(token in lower for token in self._added):
-            words = text.replace("\n", " ").split(" ")
-        else:  # the tokenizer would do the same, and fewer different words are left
-            words = " ".join(map(_parted, lower.split("\n"))).split(" ")
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, self._spaced(text).split(" ")))
+
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        words = pc.split_pattern(pa.array(map(self._spaced, texts), pa.string()), " ")
+        coded = words.values.dictionary_encode()
+        known = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        ids, size = np.frombuffer(b"".join(known), "<u4"), np.array([len(own) // 4 for own in known])
+        word = coded.indices.to_numpy()
+        ends = np.cumsum(size[word])
+        # An id's place among the known ones: where its word begins there, and how far it is into the word.
+        shift = (np.cumsum(size) - size)[word] - (ends - size[word])
+        ids = ids[np.arange(ends[-1]) + np.repeat(shift, size[word])]
+        for start, end in pairwise(np.concatenate([[0], ends])[words.offsets.to_numpy()].tolist()):
+            yield ids[start:end].tobytes()
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """``encode`` of each text, looking up each different word of neighbouring texts once."""
+        block, held = [], 0
+        for text in texts:
+            if not self._by_word or len(text) > _BLOCK_LENGTH:
+                yield from self._encode_block(block) if block else ()
+                block, held = [], 0
+                yield self.encode(text)
+                continue
+            block.append(text)
+            held += len(text)
+            if held >= _BLOCK_LENGTH:
+                yield from self._encode_block(block)
+                block, held = [], 0
+        if block:
+            yield from self._encode_block(block)

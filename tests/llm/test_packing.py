@@ -33,6 +33,23 @@ def test_word_ids_equal_the_library(definition):
     assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == encoded(definition, texts)
 
 
+def test_texts_encoded_together_look_up_each_word_once(definition, monkeypatch):
+    class Counting(WordEncoder):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    texts = ["", "One two\ntwo, three.", " ", "<|endoftext|> a Σ", *["two three two"] * 50, "x " * 300]
+    encoder = Counting(definition)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == encoded(definition, texts)
+    assert encoder.looked_up < 30
+    monkeypatch.setattr("ledgerlake.llm.word_tokenizing._BLOCK_LENGTH", 20)  # several blocks, and a text beyond one
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == encoded(definition, texts)
+    assert list(encoder.encode_all([])) == [] and list(encoder.encode_all([""])) == [b""]
+
+
 @pytest.mark.parametrize("capacity", [16, 2048])
 def test_packed_documents_can_be_put_back(spark, definition, scratch, capacity):
     docs = odd_documents(spark).repartition(3)
