@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tokenizing import encoder
+from ledgerlake.llm.tokenizing import encoder, release_encoders
 
 FILE_SCHEMA = "shard int, doc_id long, shard_start long, n_tokens long, ids array<int>"
 _ORC_OPTIONS = {
@@ -76,6 +76,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_encoders()  # Spark reuses the workers that wrote the files
     for batch in batches:
         ids = batch.column("ids")
         offsets = ids.offsets.to_numpy()

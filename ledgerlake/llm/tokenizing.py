@@ -44,6 +44,11 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
+def release_encoders() -> None:
+    """Free this worker's encoders with all the pieces they keep. A later text builds them anew."""
+    _encoders.clear()
+
+
 def _byte_characters() -> str:
     """The visible character that byte-level BPE writes for each byte: printable ones
     stand for themselves, the others follow from U+0100 on."""

@@ -340,3 +340,10 @@ def test_documents_shorter_than_an_item_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["start_word"], r["n_words"]) for r in found} == {
         (0, 4, 0, 37), (1, 4, 0, 37), (2, 4, 0, 35)}
     assert {r["doc_id"]: r["similarity"] for r in found} == pytest.approx({0: 33 / 34, 1: 33 / 34, 2: 31 / 34})
+
+
+def test_reading_token_files_frees_the_encoders():
+    tokenizing.encoder(tokenizing.read_tokenizer())
+    assert tokenizing._encoders
+    assert list(token_files._checksums(iter([]))) == []
+    assert not tokenizing._encoders
